@@ -1,0 +1,158 @@
+"""Period comparisons: paired daily counts, the paired t-test and the alert statuses.
+
+One plan serves all five alerts (and any number of run dates):
+
+1. aggregate shipments to (company, day) once, reading only the days some period covers;
+2. equi-join the days to the broadcast period calendar (one row per day of each period);
+3. group by (run, alert, company, day offset) to pair previous and recent counts;
+4. group by (run, alert, company) to the two sums of the differences, from which t and p
+   are column expressions (``shiplens.functions.stats``).
+
+No step collects a customer's rows: every shuffle carries partial aggregates.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shiplens.functions.stats import paired_t_from_sums
+from shiplens.operators.periods import RECENCY_DAYS, period_calendar, pair_calendar
+from shiplens.operators.volume import company_lifespan, daily_volume
+
+ALPHA = 0.01
+
+# Status labels of the alert report.
+MORE = "Significantly More"
+LESS = "Significantly Less"
+NO_DIFFERENCE = "No Significant Difference"
+NOT_ENOUGH_DATA = "Not Enough Data"
+NO_P_VALUE = "No p-value"
+ERROR = "Error"
+
+RUN_KEYS = ["as_of", "alert", "company"]
+
+
+def _span(periods_rows) -> tuple:
+    starts = [r[7] for r in periods_rows]
+    ends = [r[6] for r in periods_rows]
+    return min(starts), max(ends)
+
+
+def tagged_days(shipments: DataFrame, periods: DataFrame, span) -> DataFrame:
+    """Daily counts of each company tagged with every (run, alert, period, day offset) holding the day.
+
+    ``span`` is the (first, last) calendar day of all periods; it becomes a pushed-down filter.
+    """
+    daily = daily_volume(shipments, span[0], span[1])
+    return daily.join(F.broadcast(period_calendar(periods)), on="day")
+
+
+def period_totals(tagged: DataFrame) -> DataFrame:
+    """Count and charge of each company in the recent and previous period of each run and alert."""
+    is_recent = F.col("period") == "recent"
+    return tagged.groupBy(*RUN_KEYS).agg(
+        F.sum(F.when(is_recent, F.col("shipment_count")).otherwise(0)).alias("recent_count"),
+        F.sum(F.when(~is_recent, F.col("shipment_count")).otherwise(0)).alias("previous_count"),
+        F.sum(F.when(is_recent, F.col("total_charge")).otherwise(0.0)).alias("recent_charge"),
+        F.sum(F.when(~is_recent, F.col("total_charge")).otherwise(0.0)).alias("previous_charge"),
+    )
+
+
+def paired_differences(tagged: DataFrame) -> DataFrame:
+    """Previous and recent count per day offset, only for offsets where either is non-zero."""
+    is_recent = F.col("period") == "recent"
+    return tagged.groupBy(*RUN_KEYS, "day_offset").agg(
+        F.sum(F.when(~is_recent, F.col("shipment_count")).otherwise(0)).alias("previous_count"),
+        F.sum(F.when(is_recent, F.col("shipment_count")).otherwise(0)).alias("recent_count"),
+    )
+
+
+def difference_sums(pairs: DataFrame) -> DataFrame:
+    """S1 = sum of (previous - recent) and S2 = sum of its squares, exact, per run, alert and company."""
+    d = (F.col("previous_count") - F.col("recent_count")).cast("decimal(38,0)")
+    return pairs.groupBy(*RUN_KEYS).agg(
+        F.sum("recent_count").alias("recent_count"),
+        F.sum("previous_count").alias("previous_count"),
+        F.sum(d).alias("sum_d"),
+        F.sum(d * d).alias("sum_d2"),
+    )
+
+
+def alert_results(shipments: DataFrame, periods: DataFrame, period_rows: list[tuple], lifespan: DataFrame | None = None) -> DataFrame:
+    """Test result of every non-null company for every (run, alert) of ``periods``.
+
+    Columns: as_of, alert, company, n_days, gated, first_date, last_date, testable,
+    recent_count, previous_count, raw_t, raw_p (ignoring the gate), t_stat, p_value (null when the
+    gate fails) and status.  ``period_rows`` are the rows ``periods`` was built from.
+    """
+    if lifespan is None:
+        lifespan = company_lifespan(shipments)
+    sums = difference_sums(paired_differences(tagged_days(shipments, periods, _span(period_rows))))
+    grid = lifespan.crossJoin(F.broadcast(periods))
+    joined = grid.join(sums, on=RUN_KEYS, how="left")
+    zero = F.lit(0).cast("decimal(38,0)")
+    raw_t, raw_p = paired_t_from_sums(
+        F.col("n_days"), F.coalesce(F.col("sum_d"), zero), F.coalesce(F.col("sum_d2"), zero)
+    )
+    testable = F.coalesce(
+        (F.to_date("first_date") <= F.col("previous_start"))
+        & (F.to_date("last_date") >= F.date_sub(F.col("recent_end"), RECENCY_DAYS)),
+        F.lit(False),
+    )
+    recent = F.coalesce(F.col("recent_count"), F.lit(0)).cast("bigint")
+    previous = F.coalesce(F.col("previous_count"), F.lit(0)).cast("bigint")
+    out = joined.select(
+        "as_of", "alert", "company", "n_days", "gated", "first_date", "last_date",
+        "previous_start", "recent_end",
+        testable.alias("testable"),
+        recent.alias("recent_count"),
+        previous.alias("previous_count"),
+        raw_t.alias("raw_t"),
+        raw_p.alias("raw_p"),
+    )
+    gate_failed = F.col("gated") & ~F.col("testable")
+    significant = F.col("raw_p") < ALPHA
+    status = (
+        F.when(gate_failed, NOT_ENOUGH_DATA)
+        .when(F.col("raw_p").isNull(), F.when(F.col("gated"), NO_P_VALUE).otherwise(NOT_ENOUGH_DATA))
+        .when(significant & (F.col("recent_count") > F.col("previous_count")), MORE)
+        .when(significant & (F.col("recent_count") < F.col("previous_count")), LESS)
+        .when(significant, ERROR)
+        .otherwise(NO_DIFFERENCE)
+    )
+    return out.select(
+        "*",
+        F.when(~gate_failed, F.col("raw_t")).alias("t_stat"),
+        F.when(~gate_failed, F.col("raw_p")).alias("p_value"),
+        status.alias("status"),
+    )
+
+
+def daily_pairs(shipments: DataFrame, periods: DataFrame, period_rows: list[tuple], companies: DataFrame) -> DataFrame:
+    """One row per company, run, alert and day offset with the previous and recent day's counts."""
+    counts = paired_differences(tagged_days(shipments, periods, _span(period_rows)))
+    grid = companies.select("company").crossJoin(F.broadcast(pair_calendar(periods)))
+    j = grid.join(counts, on=[*RUN_KEYS, "day_offset"], how="left")
+    prev = F.coalesce(F.col("previous_count"), F.lit(0)).cast("bigint")
+    rec = F.coalesce(F.col("recent_count"), F.lit(0)).cast("bigint")
+    return j.select(
+        "as_of", "company", "alert", F.col("day_offset").cast("int").alias("day_offset"),
+        "previous_day", "recent_day",
+        prev.alias("previous_count"), rec.alias("recent_count"), (prev - rec).alias("diff"),
+    )
+
+
+def zero_filled_series(shipments: DataFrame, periods: DataFrame, period_rows: list[tuple], companies: DataFrame) -> DataFrame:
+    """Complete daily series (count and charge, 0 on empty days) per company, run, alert and period."""
+    tagged = tagged_days(shipments, periods, _span(period_rows)).select(
+        "as_of", "alert", "period", "day", "company", "shipment_count", "total_charge"
+    )
+    calendar = period_calendar(periods).select("as_of", "alert", "period", "day")
+    grid = companies.select("company").crossJoin(F.broadcast(calendar))
+    j = grid.join(tagged, on=["as_of", "alert", "period", "day", "company"], how="left")
+    return j.select(
+        "as_of", "company", "alert", "period", "day",
+        F.coalesce(F.col("shipment_count"), F.lit(0)).cast("bigint").alias("shipment_count"),
+        F.coalesce(F.col("total_charge"), F.lit(0.0)).alias("charge"),
+    )
