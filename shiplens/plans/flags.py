@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiplens.operators import flags as FL
 from shiplens.sources import tables
-from shiplens.sources.files import write_csv
+from shiplens.session import run_folder
+from shiplens.sources.files import read_csv, write_csv
 
 
 def account_tenure_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +46,14 @@ def margin_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_flag_report(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The flag job: tiers, new-tier flag and outlier margin, reporting rows that just reached Tier 2 or 3.
 
-    Fences come from all rows before the tier filter.  With ``output_path`` the report is written
-    there as CSV with a header.
+    Fences come from all rows before the tier filter.  The report is written as CSV with a header
+    to ``output_path`` (default: a new run folder under the session's checkpoint folder) and read
+    back; the outlier count, largest and smallest are :func:`margin_outlier_summary`.
     """
     acc = tables.accounts(spark, data_dir)
     fences = FL.iqr_fences(acc, "margin")
     flagged = FL.outlier_column(FL.with_tiers(acc), "margin", fences, "margin_outlier")
     report = FL.new_tier_rows(flagged)
-    if output_path:
-        write_csv(report, output_path)
-    return report
+    output_path = output_path or run_folder(spark, "account-flag-report")
+    write_csv(report, output_path)
+    return read_csv(spark, output_path, report.schema)

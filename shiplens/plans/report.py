@@ -21,7 +21,8 @@ from shiplens.operators import volume as V
 from shiplens.plans import DEFAULT_AS_OF
 from shiplens.plans.shipments import unassigned_active_companies_from
 from shiplens.sources import tables
-from shiplens.sources.files import write_csv
+from shiplens.session import run_folder
+from shiplens.sources.files import read_csv, write_csv
 
 # Report column of each alert's status, in report order.
 STATUS_COLUMNS = [
@@ -77,39 +78,37 @@ def period_extracts(shipments: DataFrame, periods: DataFrame, lifespan: DataFram
 def company_alert_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
     """The whole alert job at ``as_of``.
 
-    With ``output_dir`` it writes ``company_alerts`` (the report, CSV), ``date_intervals`` (the
-    five-row period table, CSV) and ``period_extracts`` (raw rows of both periods of each alert,
-    CSV partitioned by alert and period: ten extracts), and returns the report read back.
+    Writes ``company_alerts`` (the report, CSV), ``date_intervals`` (the five-row period table,
+    CSV) and ``period_extracts`` (raw rows of both periods of each alert, CSV partitioned by alert
+    and period: ten extracts) below ``output_dir`` (default: a new run folder under the session's
+    checkpoint folder) and returns the report read back from its file.
     """
     rows = P.period_rows([as_date(as_of)])
     periods = spark.createDataFrame(rows, P.PERIOD_TABLE_SCHEMA)
     ship = tables.shipments(spark, data_dir)
     report = build_alert_report(ship, _sales_reps(spark, data_dir), periods, rows)
-    if not output_dir:
-        return report
+    output_dir = output_dir or run_folder(spark, "company-alert-report")
     report_path = os.path.join(output_dir, "company_alerts")
     write_csv(report.orderBy("company"), report_path)
     write_csv(periods.drop("as_of"), os.path.join(output_dir, "date_intervals"), single_file=True)
     extracts = period_extracts(ship, periods, V.company_lifespan(ship))
-    extracts.write.mode("overwrite").partitionBy("alert", "period").options(header="true", escape='"').csv(
-        os.path.join(output_dir, "period_extracts")
-    )
-    schema = report.schema
-    return spark.read.schema(schema).options(header="true", escape='"').csv(report_path)
+    write_csv(extracts, os.path.join(output_dir, "period_extracts"), partition_by=["alert", "period"])
+    return read_csv(spark, report_path, report.schema)
 
 
 def alert_period_extracts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
     """Raw rows in each alert's recent and previous period, tagged for audit.
 
-    With ``output_dir`` one CSV extract per alert and period is written (``alert=.../period=...``).
+    One CSV extract per alert and period is written below ``output_dir`` (``alert=.../period=...``;
+    default: a new run folder under the session's checkpoint folder).
     """
     rows = P.period_rows([as_date(as_of)])
     periods = spark.createDataFrame(rows, P.PERIOD_TABLE_SCHEMA)
     ship = tables.shipments(spark, data_dir)
     out = period_extracts(ship, periods, V.company_lifespan(ship))
-    if output_dir:
-        out.write.mode("overwrite").partitionBy("alert", "period").options(header="true", escape='"').csv(output_dir)
-    return out
+    output_dir = output_dir or run_folder(spark, "alert-period-extracts")
+    write_csv(out, output_dir, partition_by=["alert", "period"])
+    return read_csv(spark, output_dir, out.schema)
 
 
 def _report(spark: SparkSession, data_dir: str, as_of) -> DataFrame:

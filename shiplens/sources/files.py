@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "false", "mode": "PERMISSIVE"}
+# Written timestamps keep microseconds, so a report read back equals the one written.
+TIMESTAMP_FORMATS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read CSV with a header; every column as text unless a schema is given."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).options(**TIMESTAMP_FORMATS)
     if schema:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -59,10 +61,14 @@ def _first_lines(spark: SparkSession, glob: str) -> list[tuple[str, str]]:
     return [(r["path"], r["header"]) for r in first.collect()]
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, partition_by=None) -> None:
     """Write ``df`` as CSV with a header, replacing ``path``.
 
-    ``single_file`` coalesces to one part file; use it only for small reports.
+    ``single_file`` coalesces to one part file; use it only for small reports.  ``partition_by``
+    writes one sub-folder per value combination.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(header="true", quote='"', escape='"').csv(path)
+    w = out.write.mode("overwrite").options(header="true", quote='"', escape='"').options(**TIMESTAMP_FORMATS)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.csv(path)
