@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiplens.functions.stats import paired_t_from_sums
+from shiplens.functions.stats import paired_t_from_sums, with_student_t_p
 from shiplens.operators.periods import RECENCY_DAYS, period_calendar, pair_calendar
 from shiplens.operators.volume import company_lifespan, daily_volume
 
@@ -92,9 +92,9 @@ def alert_results(shipments: DataFrame, periods: DataFrame, period_rows: list[tu
     grid = lifespan.crossJoin(F.broadcast(periods))
     joined = grid.join(sums, on=RUN_KEYS, how="left")
     zero = F.lit(0).cast("decimal(38,0)")
-    raw_t, raw_p = paired_t_from_sums(
-        F.col("n_days"), F.coalesce(F.col("sum_d"), zero), F.coalesce(F.col("sum_d2"), zero)
-    )
+    sum_d = F.coalesce(F.col("sum_d"), zero)
+    sum_d2 = F.coalesce(F.col("sum_d2"), zero)
+    raw_t, kind = paired_t_from_sums(F.col("n_days"), sum_d, sum_d2)
     testable = F.coalesce(
         (F.to_date("first_date") <= F.col("previous_start"))
         & (F.to_date("last_date") >= F.date_sub(F.col("recent_end"), RECENCY_DAYS)),
@@ -102,15 +102,18 @@ def alert_results(shipments: DataFrame, periods: DataFrame, period_rows: list[tu
     )
     recent = F.coalesce(F.col("recent_count"), F.lit(0)).cast("bigint")
     previous = F.coalesce(F.col("previous_count"), F.lit(0)).cast("bigint")
-    out = joined.select(
+    with_t = joined.select(
         "as_of", "alert", "company", "n_days", "gated", "first_date", "last_date",
         "previous_start", "recent_end",
+        kind.alias("_kind"),
         testable.alias("testable"),
         recent.alias("recent_count"),
         previous.alias("previous_count"),
         raw_t.alias("raw_t"),
-        raw_p.alias("raw_p"),
     )
+    tail = with_student_t_p(with_t, "raw_t", F.col("n_days") - 1, "_tail")
+    raw_p = F.when(F.col("_kind") == "none", F.lit(None).cast("double")).when(F.col("_kind") == "zero", F.lit(0.0)).otherwise(F.col("_tail"))
+    out = tail.select("*", raw_p.alias("raw_p")).drop("_kind", "_tail")
     gate_failed = F.col("gated") & ~F.col("testable")
     significant = F.col("raw_p") < ALPHA
     status = (

@@ -62,11 +62,23 @@ def period_rows(as_of_dates: Iterable, alerts: Iterable[AlertSpec] = ALERTS) ->
     return rows
 
 
+def rows_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small literal table built from JVM literals (no Python worker is needed to read it)."""
+    struct_type = spark.createDataFrame([], schema).schema
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct_type.fields)])
+        for row in rows
+    ]
+    if not structs:
+        return spark.createDataFrame([], schema)
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def period_table(spark: SparkSession, as_of_dates, alerts: Iterable[AlertSpec] = ALERTS) -> DataFrame:
     """One row per run date and alert with the four period bounds (a small literal table)."""
     if not isinstance(as_of_dates, (list, tuple)):
         as_of_dates = [as_of_dates]
-    return spark.createDataFrame(period_rows(as_of_dates, alerts), PERIOD_TABLE_SCHEMA)
+    return rows_frame(spark, period_rows(as_of_dates, alerts), PERIOD_TABLE_SCHEMA)
 
 
 def date_span(as_of_dates, alerts: Iterable[AlertSpec] = ALERTS) -> tuple[_dt.date, _dt.date]:

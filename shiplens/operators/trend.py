@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiplens.functions.dates import as_date
-from shiplens.functions.stats import student_t_two_sided_p
+from shiplens.functions.stats import with_student_t_p
 from shiplens.operators.volume import daily_volume, within_days
 
 # Trend labels.
@@ -56,15 +56,19 @@ def fit(sums: DataFrame, n_days: int = 365) -> DataFrame:
     sse = F.greatest((dy.cast("double") - cov.cast("double") * cov.cast("double") / float(dx)) / n, F.lit(0.0))
     se = F.sqrt(sse / (n - 2) / (dx / n))
     t = F.when(se > 0, slope / se)
-    p = F.when(dy == 0, F.lit(None).cast("double")).when(se == 0, F.lit(0.0)).otherwise(student_t_two_sided_p(t, n - 2))
-    return sums.select(
+    kind = F.when(dy == 0, "none").when(se == 0, "zero").otherwise("tail")
+    fitted = sums.select(
         "company",
         slope.alias("slope"),
         intercept.alias("intercept"),
         r2.alias("r2"),
         (sy.cast("double") / n).alias("mean_daily"),
-        p.alias("slope_p_value"),
+        t.alias("_t"),
+        kind.alias("_kind"),
     )
+    tail = with_student_t_p(fitted, "_t", n - 2, "_tail")
+    p = F.when(F.col("_kind") == "none", F.lit(None).cast("double")).when(F.col("_kind") == "zero", F.lit(0.0)).otherwise(F.col("_tail"))
+    return tail.select("company", "slope", "intercept", "r2", "mean_daily", p.alias("slope_p_value"))
 
 
 def trend_label(fitted: DataFrame, alpha: float = 0.01) -> DataFrame:

@@ -22,7 +22,7 @@ def alert_period_table(spark: SparkSession, data_dir: str | None = None, as_of=D
 
 def _results(spark: SparkSession, data_dir: str, as_of_dates, alerts=P.ALERTS) -> DataFrame:
     rows = P.period_rows([as_date(d) for d in as_of_dates], alerts)
-    periods = spark.createDataFrame(rows, P.PERIOD_TABLE_SCHEMA)
+    periods = P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA)
     return ops.alert_results(tables.shipments(spark, data_dir), periods, rows)
 
 
@@ -82,7 +82,7 @@ def alert_history_gate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 def alert_period_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Count and charge of every company in each alert's recent and previous period (0 when empty)."""
     rows = P.period_rows([as_date(as_of)])
-    periods = spark.createDataFrame(rows, P.PERIOD_TABLE_SCHEMA)
+    periods = P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA)
     ship = tables.shipments(spark, data_dir)
     totals = ops.period_totals(ops.tagged_days(ship, periods, ops._span(rows)))
     grid = distinct_companies(ship).crossJoin(F.broadcast(periods.select("as_of", "alert")))
@@ -99,7 +99,7 @@ def alert_period_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 def paired_daily_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Day-by-day previous and recent counts per company and alert: the input of the paired test."""
     rows = P.period_rows([as_date(as_of)])
-    periods = spark.createDataFrame(rows, P.PERIOD_TABLE_SCHEMA)
+    periods = P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA)
     ship = tables.shipments(spark, data_dir)
     return ops.daily_pairs(ship, periods, rows, distinct_companies(ship)).drop("as_of")
 
@@ -107,7 +107,7 @@ def paired_daily_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 def zero_filled_daily_series(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Complete daily series per company, alert and period with zeros on days without shipments."""
     rows = P.period_rows([as_date(as_of)])
-    periods = spark.createDataFrame(rows, P.PERIOD_TABLE_SCHEMA)
+    periods = P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA)
     ship = tables.shipments(spark, data_dir)
     return ops.zero_filled_series(ship, periods, rows, distinct_companies(ship)).drop("as_of")
 

@@ -84,7 +84,7 @@ def company_alert_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     checkpoint folder) and returns the report read back from its file.
     """
     rows = P.period_rows([as_date(as_of)])
-    periods = spark.createDataFrame(rows, P.PERIOD_TABLE_SCHEMA)
+    periods = P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA)
     ship = tables.shipments(spark, data_dir)
     report = build_alert_report(ship, _sales_reps(spark, data_dir), periods, rows)
     output_dir = output_dir or run_folder(spark, "company-alert-report")
@@ -103,7 +103,7 @@ def alert_period_extracts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     default: a new run folder under the session's checkpoint folder).
     """
     rows = P.period_rows([as_date(as_of)])
-    periods = spark.createDataFrame(rows, P.PERIOD_TABLE_SCHEMA)
+    periods = P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA)
     ship = tables.shipments(spark, data_dir)
     out = period_extracts(ship, periods, V.company_lifespan(ship))
     output_dir = output_dir or run_folder(spark, "alert-period-extracts")
@@ -113,7 +113,7 @@ def alert_period_extracts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 
 def _report(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
     rows = P.period_rows([as_date(as_of)])
-    periods = spark.createDataFrame(rows, P.PERIOD_TABLE_SCHEMA)
+    periods = P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA)
     return build_alert_report(tables.shipments(spark, data_dir), _sales_reps(spark, data_dir), periods, rows)
 
 
