@@ -62,16 +62,28 @@ def period_rows(as_of_dates: Iterable, alerts: Iterable[AlertSpec] = ALERTS) ->
     return rows
 
 
+def _sql_literal(v) -> str:
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, (int, float)):
+        return repr(v)
+    if isinstance(v, _dt.date):
+        return f"DATE '{v.isoformat()}'"
+    text = str(v).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 def rows_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small literal table built from JVM literals (no Python worker is needed to read it)."""
-    struct_type = spark.createDataFrame([], schema).schema
-    structs = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct_type.fields)])
-        for row in rows
-    ]
-    if not structs:
+    """A small literal table as a ``VALUES`` relation: one compact plan node, read without Python."""
+    fields = spark.createDataFrame([], schema).schema.fields
+    if not rows:
         return spark.createDataFrame([], schema)
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    values = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
+    names = ", ".join(f.name for f in fields)
+    raw = spark.sql(f"SELECT * FROM VALUES {values} AS t({names})")
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
 
 def period_table(spark: SparkSession, as_of_dates, alerts: Iterable[AlertSpec] = ALERTS) -> DataFrame:

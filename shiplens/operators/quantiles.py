@@ -8,8 +8,12 @@ value of a group in one aggregation buffer; here the ranks are computed instead:
 2. range-partition the distinct values by (group, value), so one large group is spread over
    many partitions, and take running counts inside each partition;
 3. per-partition totals give each partition's rank offset (a table of at most partitions x
-   groups rows);
-4. the few wanted ranks are located in their partition and joined back on (partition, group).
+   groups rows), joined back on (partition, group);
+4. the value at rank ``r`` is the smallest value whose running count exceeds ``r``: one grouped
+   aggregation of conditional minimums picks all wanted ranks.
+
+Small inputs (by Catalyst's size estimate) skip the range partitioning and rank with one
+window per group.
 
 Quantiles are given as exact fractions ``(num, den)``: the interpolation weight is then the
 rational ``rem / den``, and :func:`at_or_above` compares integer counts with a cut point
@@ -36,7 +40,42 @@ def _valid(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value)
 
 
-def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict, group_cols=(), partitions: int | None = None) -> DataFrame:
+# Inputs whose estimated size is at most this many bytes are ranked with one window per group.
+SMALL_INPUT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (an upper bound for scans, filters and aggregates)."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def _pick(ranked: DataFrame, g: list[str], fracs: dict, n_col: str, cum_col: str) -> DataFrame:
+    """Value at each wanted rank: the smallest value whose running count passes the rank.
+
+    ``ranked`` holds one row per distinct (group, value) with ``_c`` (its count), ``cum_col``
+    (count of values up to and including it) and ``n_col`` (the group's count).  One grouped
+    aggregation with conditional minimums, combined map-side, picks every rank.
+    """
+    n = F.col(n_col)
+    aggs = [F.max(n).alias("n")]
+    for name, (num, den) in fracs.items():
+        pos = (n - 1) * num
+        lo_rank = F.floor(pos / den)
+        rem = pos % den
+        hi_rank = lo_rank + F.when(rem > 0, 1).otherwise(0)
+        aggs += [
+            F.min(F.when(F.col(cum_col) > lo_rank, F.col("_v"))).alias(f"{name}_lo"),
+            F.min(F.when(F.col(cum_col) > hi_rank, F.col("_v"))).alias(f"{name}_hi"),
+            F.max(rem).alias(f"{name}_rem"),
+        ]
+    return ranked.groupBy(*g).agg(*aggs)
+
+
+def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict, group_cols=(), partitions: int | None = None,
+                    small_input_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value_col``, ignoring nulls and NaN.
 
     ``quantiles`` maps an output name to a fraction, e.g. ``{"q1": (1, 4), "q3": (3, 4)}``.
@@ -44,76 +83,54 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict, group_cols=(
     there are no groups), with ``n``, each quantile as a double, and for each quantile ``name``
     the exact parts ``name_lo``, ``name_hi``, ``name_rem``, ``name_den`` such that
     ``value = lo + rem / den * (hi - lo)``.
+
+    When Catalyst's size estimate of the input is at most ``small_input_bytes`` the distinct
+    values of a group are ranked by one window per group; otherwise they are range-partitioned
+    so that no group has to fit in one task.
     """
     spark = df.sparkSession
     g = list(group_cols)
     v = F.col(value_col).cast("double")
     vals = df.select(*g, v.alias("_v")).where(_valid(F.col("_v")))
     freq = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = freq.repartitionByRange(nparts, *g, "_v").withColumn("_pid", F.spark_partition_id())
-
-    in_part = Window.partitionBy("_pid", *g).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_cum", F.sum("_c").over(in_part))
-
-    part_tot = ranged.groupBy("_pid", *g).agg(F.sum("_c").alias("_tot"))
-    across = Window.partitionBy(*g).orderBy("_pid")
-    offsets = part_tot.select(
-        "_pid", *g, "_tot",
-        F.coalesce(F.sum("_tot").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_tot").over(Window.partitionBy(*g)).alias("_n"),
-    )
-
     fracs = {name: _fraction(q) for name, q in quantiles.items()}
-    wanted = F.explode(
-        F.array(*[
-            F.struct(
-                F.lit(name).alias("qname"), F.lit(num).cast("bigint").alias("num"), F.lit(den).cast("bigint").alias("den")
-            )
-            for name, (num, den) in fracs.items()
-        ])
-    )
-    n_groups_rows = offsets.select(*g, "_n").distinct()
-    targets = n_groups_rows.select(*g, "_n", wanted.alias("q")).select(
-        *g, "_n", "q.qname", "q.den",
-        F.floor((F.col("_n") - 1) * F.col("q.num") / F.col("q.den")).cast("bigint").alias("lo_rank"),
-        (((F.col("_n") - 1) * F.col("q.num")) % F.col("q.den")).alias("rem"),
-    )
-    ranks = targets.select(*g, "qname", F.lit("lo").alias("which"), F.col("lo_rank").alias("rank")).unionByName(
-        targets.select(*g, "qname", F.lit("hi").alias("which"),
-                       (F.col("lo_rank") + F.when(F.col("rem") > 0, 1).otherwise(0)).alias("rank"))
-    )
-    # Put every wanted rank in the partition that holds it, so the join below is on (partition, group).
-    placed = ranks.join(offsets.select("_pid", *g, "_off", "_tot"), on=g, how="inner") if g else ranks.crossJoin(
-        offsets.select("_pid", "_off", "_tot"))
-    placed = placed.where((F.col("rank") >= F.col("_off")) & (F.col("rank") < F.col("_off") + F.col("_tot")))
-    placed = placed.select("_pid", *g, "qname", "which", (F.col("rank") - F.col("_off")).alias("_local"))
-
-    hits = local.join(placed, on=["_pid", *g], how="inner").where(
-        (F.col("_local") >= F.col("_cum") - F.col("_c")) & (F.col("_local") < F.col("_cum"))
-    )
-    picked = hits.groupBy(*g).agg(*[
-        F.max(F.when((F.col("qname") == name) & (F.col("which") == w), F.col("_v"))).alias(f"{name}_{w}")
-        for name in fracs for w in ("lo", "hi")
-    ])
-    meta = targets.groupBy(*g).agg(
-        F.first("_n").alias("n"),
-        *[F.max(F.when(F.col("qname") == name, F.col("rem"))).alias(f"{name}_rem") for name in fracs],
-    )
-    out = meta.join(picked, on=g, how="left") if g else meta.crossJoin(picked)
+    size = estimated_bytes(vals)
+    if size is not None and size <= small_input_bytes:
+        upto = Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = freq.select(
+            *g, "_v", "_c", F.sum("_c").over(upto).alias("_cum"), F.sum("_c").over(Window.partitionBy(*g)).alias("_n")
+        )
+        picked = _pick(ranked, g, fracs, "_n", "_cum")
+    else:
+        nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ranged = freq.repartitionByRange(nparts, *g, "_v").withColumn("_pid", F.spark_partition_id())
+        in_part = Window.partitionBy("_pid", *g).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = ranged.withColumn("_cum", F.sum("_c").over(in_part))
+        part_tot = ranged.groupBy("_pid", *g).agg(F.sum("_c").alias("_tot"))
+        across = Window.partitionBy(*g).orderBy("_pid")
+        offsets = part_tot.select(
+            "_pid", *g,
+            F.coalesce(F.sum("_tot").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+            F.sum("_tot").over(Window.partitionBy(*g)).alias("_n"),
+        )
+        # offsets has at most (partitions x groups) rows; the join is on (partition, group).
+        placed = local.join(offsets, on=["_pid", *g]).select(
+            *g, "_v", "_c", (F.col("_off") + F.col("_cum")).alias("_gcum"), "_n"
+        )
+        picked = _pick(placed, g, fracs, "_n", "_gcum")
     cols = [*g, F.col("n").cast("bigint").alias("n")]
     for name, (num, den) in fracs.items():
         lo, hi, rem = F.col(f"{name}_lo"), F.col(f"{name}_hi"), F.col(f"{name}_rem")
         cols += [
             (lo + (rem.cast("double") / F.lit(float(den))) * (hi - lo)).alias(name),
-            lo.alias(f"{name}_lo"), hi.alias(f"{name}_hi"), rem.alias(f"{name}_rem"),
+            lo.alias(f"{name}_lo"), hi.alias(f"{name}_hi"), rem.cast("bigint").alias(f"{name}_rem"),
             F.lit(den).cast("bigint").alias(f"{name}_den"),
         ]
-    result = out.select(*cols)
+    result = picked.select(*cols)
     if not g:
         # Keep exactly one row even when there is no value at all.
-        empty = spark.range(1).select(F.lit(0).cast("bigint").alias("_k"))
-        result = empty.join(result.withColumn("_k", F.lit(0).cast("bigint")), on="_k", how="left").drop("_k")
+        one = spark.range(1).select(F.lit(0).cast("bigint").alias("_k"))
+        result = one.join(result.withColumn("_k", F.lit(0).cast("bigint")), on="_k", how="left").drop("_k")
         result = result.withColumn("n", F.coalesce(F.col("n"), F.lit(0).cast("bigint")))
     return result
 

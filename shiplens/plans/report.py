@@ -79,8 +79,8 @@ def company_alert_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     """The whole alert job at ``as_of``.
 
     Writes ``company_alerts`` (the report, CSV), ``date_intervals`` (the five-row period table,
-    CSV) and ``period_extracts`` (raw rows of both periods of each alert, CSV partitioned by alert
-    and period: ten extracts) below ``output_dir`` (default: a new run folder under the session's
+    CSV) and ``period_extracts`` (raw rows of both periods of each alert, Parquet partitioned by
+    alert and period: ten extracts) below ``output_dir`` (default: a new run folder under the session's
     checkpoint folder) and returns the report read back from its file.
     """
     rows = P.period_rows([as_date(as_of)])
@@ -89,26 +89,26 @@ def company_alert_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     report = build_alert_report(ship, _sales_reps(spark, data_dir), periods, rows)
     output_dir = output_dir or run_folder(spark, "company-alert-report")
     report_path = os.path.join(output_dir, "company_alerts")
-    write_csv(report.orderBy("company"), report_path)
+    write_csv(report, report_path)
     write_csv(periods.drop("as_of"), os.path.join(output_dir, "date_intervals"), single_file=True)
     extracts = period_extracts(ship, periods, V.company_lifespan(ship))
-    write_csv(extracts, os.path.join(output_dir, "period_extracts"), partition_by=["alert", "period"])
+    extracts.write.mode("overwrite").partitionBy("alert", "period").parquet(os.path.join(output_dir, "period_extracts"))
     return read_csv(spark, report_path, report.schema)
 
 
 def alert_period_extracts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
     """Raw rows in each alert's recent and previous period, tagged for audit.
 
-    One CSV extract per alert and period is written below ``output_dir`` (``alert=.../period=...``;
-    default: a new run folder under the session's checkpoint folder).
+    One Parquet extract per alert and period is written below ``output_dir``
+    (``alert=.../period=...``; default: a new run folder under the session's checkpoint folder).
     """
     rows = P.period_rows([as_date(as_of)])
     periods = P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA)
     ship = tables.shipments(spark, data_dir)
     out = period_extracts(ship, periods, V.company_lifespan(ship))
     output_dir = output_dir or run_folder(spark, "alert-period-extracts")
-    write_csv(out, output_dir, partition_by=["alert", "period"])
-    return read_csv(spark, output_dir, out.schema)
+    out.write.mode("overwrite").partitionBy("alert", "period").parquet(output_dir)
+    return spark.read.parquet(output_dir).select(*EXTRACT_COLUMNS)
 
 
 def _report(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
