@@ -1,10 +1,12 @@
-"""Join helpers."""
+"""Join helpers for attaching per-key aggregates to fact rows without skew."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiplens.operators.materialize import checkpointed
+
 # Largest side, in rows, that is broadcast to every executor after its size is checked.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -13,8 +15,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """Broadcast hint for ``df`` when it has at most ``max_rows`` rows, checked with a bounded count.
 
     Beyond the limit the plain DataFrame is returned and Spark plans a shuffle join, where adaptive
-    execution splits skewed partitions.  Use it for small aggregated sides (one row per group) that
-    are joined back to fact rows on a key that may be skewed.
+    execution splits skewed partitions.  The count runs ``df``'s plan once; for an expensive side
+    use :func:`small_side`.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise a per-key aggregate in the checkpoint folder, then broadcast it if it is small.
+
+    Used where a table of one row per customer or per mode is joined back to fact rows: as a
+    broadcast the join needs no shuffle of the fact rows, so a key holding a large share of the
+    rows never lands in one task.  The aggregate is computed once (the checkpoint is reused by the
+    size check and the join) and survives the loss of an executor.
+    """
+    saved = checkpointed(df)
+    n = saved.limit(max_rows + 1).count()
+    return F.broadcast(saved) if n <= max_rows else saved

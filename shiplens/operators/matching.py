@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiplens.operators.materialize import checkpointed
+
 # Accented Latin letters and the plain letters they fold to, position by position.
 ACCENTED = "àáâãäåāăąçćčďèéêëēėęěìíîïīįľłñńňòóôõöøōőŕřśšşťùúûüūůűųýÿźżž"
 PLAIN = "aaaaaaaaacccdeeeeeeeeiiiiiillnnnoooooooorrsssstuuuuuuuuyyzzz"
@@ -63,8 +65,10 @@ def match_names(names: DataFrame, targets: DataFrame, resolved_aliases: DataFram
     q = names.select("source", "name").where(F.col("name").isNotNull()).distinct()
     al = resolved_aliases.select(F.col("alias").alias("name"), F.col("final_name"))
     q = q.join(al, on="name", how="left").withColumn("final", F.coalesce(F.col("final_name"), F.col("name")))
-    q = q.withColumn("key", normalized_name(F.col("final")))
-    t = targets
+    # Both sides are one row per distinct name; they are materialised once because each of the
+    # four rules reads them, and so the name normalisation runs once per distinct name.
+    q = checkpointed(q.withColumn("key", normalized_name(F.col("final"))))
+    t = checkpointed(targets)
     by_key = t.groupBy("key").agg(F.max_by("company", F.struct("rows", "company")).alias("company"))
 
     exact = q.join(t.select(F.col("company").alias("name"), "company"), on="name").select(

@@ -58,11 +58,14 @@ def with_lifespan(shipments: DataFrame, lifespan: DataFrame | None = None) -> Da
     """Every shipment row with its company's first and last shipment time (null company: null).
 
     A join against the per-company aggregate rather than a window: a window would gather all
-    rows of the largest customer in one task, the aggregate is combined map-side.
+    rows of the largest customer in one task, while the aggregate is combined map-side and, one
+    row per company, is broadcast after a size check so the shipment rows are not shuffled.
     """
+    from shiplens.operators.joins import small_side
+
     if lifespan is None:
         lifespan = company_lifespan(shipments)
-    return shipments.join(lifespan, on="company", how="left").select(*shipments.columns, "first_date", "last_date")
+    return shipments.join(small_side(lifespan), on="company", how="left").select(*shipments.columns, "first_date", "last_date")
 
 
 def daily_volume(shipments: DataFrame, start=None, end=None) -> DataFrame:
