@@ -54,9 +54,7 @@ def build_alert_report(shipments: DataFrame, reps: DataFrame, periods: DataFrame
     """Report rows from shipments, the per-company rep table and a one-run period table."""
     rollup = V.company_rollup(shipments)
     results = ops.alert_results(shipments, periods, period_rows, lifespan=rollup.select("company", "first_date", "last_date"))
-    statuses = results.groupBy("company").agg(
-        *[F.max(F.when(F.col("alert") == name, F.col("status"))).alias(col) for col, name in STATUS_COLUMNS]
-    )
+    statuses = statuses_by_company(results)
     ranked = R.volume_rank(rollup.select("company", "shipment_count")).select("company", "volume_rank")
     report = (
         rollup.join(statuses, on="company", how="left")
@@ -67,6 +65,26 @@ def build_alert_report(shipments: DataFrame, reps: DataFrame, periods: DataFrame
     return report.select(*REPORT_COLUMNS)
 
 
+def statuses_by_company(results: DataFrame) -> DataFrame:
+    """One row per company with its five statuses as columns (from long-form alert results)."""
+    return results.groupBy("company").agg(
+        *[F.max(F.when(F.col("alert") == name, F.col("status"))).alias(col) for col, name in STATUS_COLUMNS]
+    )
+
+
+def attach_alerts(shipments: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Every shipment row with its company's five statuses (null for rows without a company).
+
+    The statuses are one row per company, materialised and broadcast after a size check, so the
+    shipment rows are never shuffled by company.
+    """
+    from shiplens.operators.joins import small_side
+
+    return shipments.join(small_side(statuses), on="company", how="left").select(
+        *shipments.columns, *[c for c, _ in STATUS_COLUMNS]
+    )
+
+
 def period_extracts(shipments: DataFrame, periods: DataFrame, lifespan: DataFrame) -> DataFrame:
     """Raw shipment rows tagged with every (alert, period) whose days hold the row's date."""
     calendar = P.period_calendar(periods).select("alert", "period", "day")
@@ -89,7 +107,7 @@ def company_alert_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     report = build_alert_report(ship, _sales_reps(spark, data_dir), periods, rows)
     output_dir = output_dir or run_folder(spark, "company-alert-report")
     report_path = os.path.join(output_dir, "company_alerts")
-    write_csv(report, report_path)
+    write_csv(report.orderBy("company"), report_path)
     write_csv(periods.drop("as_of"), os.path.join(output_dir, "date_intervals"), single_file=True)
     extracts = period_extracts(ship, periods, V.company_lifespan(ship))
     extracts.write.mode("overwrite").partitionBy("alert", "period").parquet(os.path.join(output_dir, "period_extracts"))
@@ -139,3 +157,11 @@ def rep_book_volume(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 def unassigned_active_companies(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Companies that shipped in the 30 days before ``as_of`` but have no named sales rep."""
     return unassigned_active_companies_from(tables.shipments(spark, data_dir), _sales_reps(spark, data_dir), as_of)
+
+
+def shipments_with_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every shipment row with its company's five alert statuses at ``as_of``."""
+    rows = P.period_rows([as_date(as_of)])
+    periods = P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA)
+    ship = tables.shipments(spark, data_dir)
+    return attach_alerts(ship, statuses_by_company(ops.alert_results(ship, periods, rows)))

@@ -72,3 +72,36 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, partition_by=
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns by ``mapping``; names the frame does not have are ignored."""
+    present = {old: new for old, new in mapping.items() if old in df.columns}
+    return df.withColumnsRenamed(present) if present else df
+
+
+# Export header names of the bill-of-lading fields and the record field each becomes.
+RECORD_FIELDS = {
+    "Bill of Lading": "bol",
+    "Company": "company",
+    "Mode": "mode",
+    "Cleaned Carrier": "cleaned_carrier",
+    "Charge": "charge",
+    "Total Weight": "total_weight",
+}
+RECORD_TYPES = {"bol": "string", "company": "string", "mode": "string", "cleaned_carrier": "string",
+                "charge": "double", "total_weight": "double"}
+
+
+def bill_of_lading_records_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed records (bol, company, mode, cleaned_carrier, charge, total_weight) from a CSV export.
+
+    Columns are found by header name; a missing column gives nulls and a value that is not a
+    number gives a null amount.
+    """
+    raw = rename_columns(read_csv(spark, path), RECORD_FIELDS)
+    cols = []
+    for name, typ in RECORD_TYPES.items():
+        c = F.col(name) if name in raw.columns else F.lit(None)
+        cols.append((c.try_cast(typ) if typ != "string" else c.cast("string")).alias(name))
+    return raw.select(*cols)

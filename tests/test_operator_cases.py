@@ -156,3 +156,23 @@ def test_csv_round_trip_keeps_values(spark, tmp_path):
 
     back = read_csv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_typed_records_from_csv_by_header_name(spark, tmp_path):
+    # A made-up export with its columns in another order, an extra column and a bad amount.
+    path = tmp_path / "export.csv"
+    path.write_text("Company,Total Weight,Bill of Lading,Extra,Charge,Mode\nAcme,12.5,B1,x,N/A,LTL\n")
+    from shiplens.sources.files import bill_of_lading_records_from_csv
+
+    r = bill_of_lading_records_from_csv(spark, str(path)).first()
+    assert (r.bol, r.company, r.mode, r.cleaned_carrier, r.charge, r.total_weight) == ("B1", "Acme", "LTL", None, None, 12.5)
+
+
+def test_statuses_attach_to_every_shipment_row(spark):
+    from shiplens.plans.report import STATUS_COLUMNS, attach_alerts
+
+    rows = [ship("A", DAY), ship("A", DAY), ship(None, DAY), ship("B", DAY)]
+    statuses = spark.createDataFrame([("A",) + ("Not Enough Data",) * 5], ", ".join(["company string"] + [f"{c} string" for c, _ in STATUS_COLUMNS]))
+    out = attach_alerts(shipments_df(spark, rows), statuses).collect()
+    assert len(out) == 4
+    assert sorted((r.company or "", r.monthly_alert or "") for r in out) == [("", ""), ("A", "Not Enough Data"), ("A", "Not Enough Data"), ("B", "")]
