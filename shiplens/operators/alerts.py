@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiplens.functions.stats import paired_t_from_sums, with_student_t_p
-from shiplens.operators.periods import RECENCY_DAYS, period_calendar, pair_calendar
+from shiplens.operators.periods import RECENCY_DAYS, period_calendar, with_periods
 from shiplens.operators.volume import company_lifespan, daily_volume
 
 ALPHA = 0.01
@@ -89,7 +89,7 @@ def alert_results(shipments: DataFrame, periods: DataFrame, period_rows: list[tu
     if lifespan is None:
         lifespan = company_lifespan(shipments)
     sums = difference_sums(paired_differences(tagged_days(shipments, periods, _span(period_rows))))
-    grid = lifespan.crossJoin(F.broadcast(periods))
+    grid = with_periods(lifespan, period_rows)
     joined = grid.join(sums, on=RUN_KEYS, how="left")
     zero = F.lit(0).cast("decimal(38,0)")
     sum_d = F.coalesce(F.col("sum_d"), zero)
@@ -135,7 +135,11 @@ def alert_results(shipments: DataFrame, periods: DataFrame, period_rows: list[tu
 def daily_pairs(shipments: DataFrame, periods: DataFrame, period_rows: list[tuple], companies: DataFrame) -> DataFrame:
     """One row per company, run, alert and day offset with the previous and recent day's counts."""
     counts = paired_differences(tagged_days(shipments, periods, _span(period_rows)))
-    grid = companies.select("company").crossJoin(F.broadcast(pair_calendar(periods)))
+    grid = with_periods(companies.select("company"), period_rows).select(
+        "company", "as_of", "alert",
+        F.posexplode(F.sequence(F.col("previous_start"), F.col("previous_end"))).alias("day_offset", "previous_day"),
+        "recent_start",
+    ).withColumn("recent_day", F.date_add(F.col("recent_start"), F.col("day_offset")))
     j = grid.join(counts, on=[*RUN_KEYS, "day_offset"], how="left")
     prev = F.coalesce(F.col("previous_count"), F.lit(0)).cast("bigint")
     rec = F.coalesce(F.col("recent_count"), F.lit(0)).cast("bigint")
@@ -151,8 +155,9 @@ def zero_filled_series(shipments: DataFrame, periods: DataFrame, period_rows: li
     tagged = tagged_days(shipments, periods, _span(period_rows)).select(
         "as_of", "alert", "period", "day", "company", "shipment_count", "total_charge"
     )
-    calendar = period_calendar(periods).select("as_of", "alert", "period", "day")
-    grid = companies.select("company").crossJoin(F.broadcast(calendar))
+    grid = period_calendar(with_periods(companies.select("company"), period_rows), keep=["company"]).select(
+        "company", "as_of", "alert", "period", "day"
+    )
     j = grid.join(tagged, on=["as_of", "alert", "period", "day", "company"], how="left")
     return j.select(
         "as_of", "company", "alert", "period", "day",

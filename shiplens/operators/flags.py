@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiplens.functions.tiers import NEW_TIER_2, NEW_TIER_3, tenure_tier, tier_change_flag
-from shiplens.operators.quantiles import approx_quantiles, exact_quantiles
+from shiplens.operators.quantiles import approx_quantiles, exact_quantiles, scalar_row
 
 QUARTILES = {"q1": (1, 4), "q3": (3, 4)}
 FENCE_FACTOR = 1.5
@@ -42,24 +42,22 @@ def approx_iqr_fences(df: DataFrame, value_col: str, accuracy: int = 10_000) ->
     return _fences(approx_quantiles(df, value_col, QUARTILES, accuracy=accuracy))
 
 
-def _is_outlier(value_col: str):
+def _is_outlier(value_col: str, fences: DataFrame):
+    """Strictly outside the fences of the one-row ``fences`` table (read as a scalar subquery)."""
+    f = scalar_row(fences.select("lower_fence", "upper_fence"))
     v = F.col(value_col)
-    return (v.isNotNull() & ~F.isnan(v)) & ((v < F.col("lower_fence")) | (v > F.col("upper_fence")))
+    inside_data = v.isNotNull() & ~F.isnan(v)
+    return F.coalesce(inside_data & ((v < f["lower_fence"]) | (v > f["upper_fence"])), F.lit(False))
 
 
 def outliers(df: DataFrame, value_col: str, fences: DataFrame) -> DataFrame:
     """Rows strictly outside the fences (a value on a fence is not an outlier); nulls and NaN never are."""
-    return df.crossJoin(F.broadcast(fences.select("lower_fence", "upper_fence"))).where(
-        F.coalesce(_is_outlier(value_col), F.lit(False))
-    ).select(*df.columns)
+    return df.where(_is_outlier(value_col, fences))
 
 
 def outlier_column(df: DataFrame, value_col: str, fences: DataFrame, out_col: str) -> DataFrame:
     """Keep every row; ``out_col`` holds the value when it is an outlier, else null."""
-    flagged = F.when(F.coalesce(_is_outlier(value_col), F.lit(False)), F.col(value_col))
-    return df.crossJoin(F.broadcast(fences.select("lower_fence", "upper_fence"))).select(
-        *df.columns, flagged.alias(out_col)
-    )
+    return df.select("*", F.when(_is_outlier(value_col, fences), F.col(value_col)).alias(out_col))
 
 
 def outlier_summary(outlier_rows: DataFrame, value_col: str) -> DataFrame:

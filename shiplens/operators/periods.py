@@ -86,6 +86,20 @@ def rows_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
 
+def with_periods(df: DataFrame, rows: list[tuple]) -> DataFrame:
+    """Every row of ``df`` once per period row (run date and alert), with the period columns.
+
+    The period rows are literals fixed by the alert definitions and the run dates; they are
+    generated inside each row (``inline`` of a literal array), so no join is planned.
+    """
+    names = [c.split(" ")[0] for c in PERIOD_TABLE_SCHEMA.split(", ")]
+    structs = [
+        "named_struct(" + ", ".join(f"'{n}', {_sql_literal(v)}" for n, v in zip(names, row)) + ")"
+        for row in rows
+    ]
+    return df.select("*", F.expr("inline(array(" + ", ".join(structs) + "))"))
+
+
 def period_table(spark: SparkSession, as_of_dates, alerts: Iterable[AlertSpec] = ALERTS) -> DataFrame:
     """One row per run date and alert with the four period bounds (a small literal table)."""
     if not isinstance(as_of_dates, (list, tuple)):
@@ -101,14 +115,15 @@ def date_span(as_of_dates, alerts: Iterable[AlertSpec] = ALERTS) -> tuple[_dt.da
     return min(b[2] for b in bounds), max(b[1] for b in bounds)
 
 
-def period_calendar(periods: DataFrame) -> DataFrame:
-    """Every day of every period: (as_of, alert, n_days, period, day_offset, day).
+def period_calendar(periods: DataFrame, keep=()) -> DataFrame:
+    """Every day of every period: (as_of, alert, n_days, period, day_offset, day), plus ``keep`` columns.
 
-    Its size is the sum of the period lengths (1,394 rows per run date for the five alerts),
-    fixed by the alert specs, so it is safe to broadcast.
+    For the period table alone its size is the sum of the period lengths (1,394 rows per run date
+    for the five alerts), fixed by the alert specs, so it is safe to broadcast.
     """
+    keep = list(keep)
     both = periods.select(
-        "as_of", "alert", "n_days",
+        *keep, "as_of", "alert", "n_days",
         F.explode(
             F.array(
                 F.struct(F.lit("recent").alias("period"), F.col("recent_start").alias("start")),
@@ -117,18 +132,6 @@ def period_calendar(periods: DataFrame) -> DataFrame:
         ).alias("p"),
     )
     return both.select(
-        "as_of", "alert", "n_days", F.col("p.period").alias("period"),
+        *keep, "as_of", "alert", "n_days", F.col("p.period").alias("period"),
         F.posexplode(F.sequence(F.col("p.start"), F.date_add(F.col("p.start"), F.col("n_days") - 1))).alias("day_offset", "day"),
     )
-
-
-def pair_calendar(periods: DataFrame) -> DataFrame:
-    """Day ``k`` of the previous period next to day ``k`` of the recent one."""
-    return periods.select(
-        "as_of", "alert", "n_days",
-        F.posexplode(F.sequence(F.col("previous_start"), F.col("previous_end"))).alias("day_offset", "previous_day"),
-        "recent_start",
-    ).select(
-        "as_of", "alert", "n_days", "day_offset", "previous_day",
-        F.date_add(F.col("recent_start"), F.col("day_offset")).alias("recent_day"),
-    )

@@ -135,16 +135,30 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict, group_cols=(
     return result
 
 
-def at_or_above(value: Column, quantile_prefix: str) -> Column:
-    """Exact ``value >= cut`` for a cut from :func:`exact_quantiles` (columns ``<prefix>_lo`` ...).
+def scalar_row(one_row: DataFrame) -> Column:
+    """The single row of ``one_row`` as a struct-valued scalar subquery.
 
-    ``value * den >= lo * den + rem * (hi - lo)``, evaluated in ``decimal(38,10)`` so integer
-    counts compare exactly with rational cut points such as 7/3.
+    Spark runs the subquery once and uses its value in every row of the outer query; fields are
+    read with ``col["name"]``.
+    """
+    return one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
+
+
+def at_or_above(value: Column, quantile_prefix: str, row: Column | None = None) -> Column:
+    """Exact ``value >= cut`` for a cut from :func:`exact_quantiles` (fields ``<prefix>_lo`` ...).
+
+    ``row`` is the quantile row as a struct (see :func:`scalar_row`); without it the fields are
+    read as columns.  ``value * den >= lo * den + rem * (hi - lo)`` is evaluated in
+    ``decimal(38,10)`` so integer counts compare exactly with rational cut points such as 7/3.
     """
     p = quantile_prefix
     dec = "decimal(38,10)"
-    lo, hi = F.col(f"{p}_lo").cast(dec), F.col(f"{p}_hi").cast(dec)
-    rem, den = F.col(f"{p}_rem").cast(dec), F.col(f"{p}_den").cast(dec)
+
+    def field(name: str) -> Column:
+        return row[f"{p}_{name}"] if row is not None else F.col(f"{p}_{name}")
+
+    lo, hi = field("lo").cast(dec), field("hi").cast(dec)
+    rem, den = field("rem").cast(dec), field("den").cast(dec)
     return value.cast(dec) * den >= lo * den + rem * (hi - lo)
 
 

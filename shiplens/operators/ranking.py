@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiplens.operators.quantiles import approx_quantiles, at_or_above, exact_quantiles
+from shiplens.operators.quantiles import approx_quantiles, at_or_above, exact_quantiles, scalar_row
 
 # Rank cut points: the 1/3 and 2/3 quantiles; the extremes are reported alongside.
 RANK_CUTS = {"c1": (1, 3), "c2": (2, 3)}
@@ -15,21 +15,21 @@ COUNT_QUANTILES = {"q0": (0, 1), "q1_3": (1, 3), "q2_3": (2, 3), "q1": (1, 1)}
 def volume_rank(counts: DataFrame, count_col: str = "shipment_count") -> DataFrame:
     """Add ``volume_rank``: 1 when the count reaches the 2/3 quantile, 2 when it reaches the 1/3, else 3.
 
-    Ties share a rank and equal counts everywhere rank 1.  The cut points are one row, crossed
-    in by broadcast; comparisons are exact (see :func:`at_or_above`).
+    Ties share a rank and equal counts everywhere rank 1.  The cut points are one row, read as a
+    scalar subquery; comparisons are exact (see :func:`at_or_above`).
     """
-    cuts = exact_quantiles(counts, count_col, RANK_CUTS)
+    cuts = scalar_row(exact_quantiles(counts, count_col, RANK_CUTS))
     c = F.col(count_col)
-    rank = F.when(at_or_above(c, "c2"), 1).when(at_or_above(c, "c1"), 2).otherwise(3)
-    return counts.crossJoin(F.broadcast(cuts)).select(*counts.columns, rank.cast("int").alias("volume_rank"))
+    rank = F.when(at_or_above(c, "c2", cuts), 1).when(at_or_above(c, "c1", cuts), 2).otherwise(3)
+    return counts.select(*counts.columns, rank.cast("int").alias("volume_rank"))
 
 
 def approx_volume_rank(counts: DataFrame, count_col: str = "shipment_count", accuracy: int = 10_000) -> DataFrame:
     """As :func:`volume_rank` with cut points from the bounded-memory ``percentile_approx`` sketch."""
-    cuts = approx_quantiles(counts, count_col, RANK_CUTS, accuracy=accuracy).drop("n")
+    cuts = scalar_row(approx_quantiles(counts, count_col, RANK_CUTS, accuracy=accuracy))
     c = F.col(count_col)
-    rank = F.when(c >= F.col("c2"), 1).when(c >= F.col("c1"), 2).otherwise(3)
-    return counts.crossJoin(F.broadcast(cuts)).select(*counts.columns, rank.cast("int").alias("volume_rank"))
+    rank = F.when(c >= cuts["c2"], 1).when(c >= cuts["c1"], 2).otherwise(3)
+    return counts.select(*counts.columns, rank.cast("int").alias("volume_rank"))
 
 
 def count_quantiles(counts: DataFrame, count_col: str = "shipment_count") -> DataFrame:

@@ -68,9 +68,8 @@ def company_alert_statuses(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 def alert_history_gate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Whether each company has enough history for each gated alert."""
     gated = [a for a in P.ALERTS if a.gated]
-    periods = P.period_table(spark, [as_date(as_of)], gated)
     life = company_lifespan(tables.shipments(spark, data_dir))
-    g = life.crossJoin(F.broadcast(periods))
+    g = P.with_periods(life, P.period_rows([as_date(as_of)], gated))
     testable = F.coalesce(
         (F.to_date("first_date") <= F.col("previous_start"))
         & (F.to_date("last_date") >= F.date_sub(F.col("recent_end"), P.RECENCY_DAYS)),
@@ -85,7 +84,7 @@ def alert_period_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     periods = P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA)
     ship = tables.shipments(spark, data_dir)
     totals = ops.period_totals(ops.tagged_days(ship, periods, ops._span(rows)))
-    grid = distinct_companies(ship).crossJoin(F.broadcast(periods.select("as_of", "alert")))
+    grid = P.with_periods(distinct_companies(ship), rows).select("company", "as_of", "alert")
     j = grid.join(totals, on=ops.RUN_KEYS, how="left")
     return j.select(
         "company", "alert",
