@@ -42,22 +42,26 @@ def approx_iqr_fences(df: DataFrame, value_col: str, accuracy: int = 10_000) ->
     return _fences(approx_quantiles(df, value_col, QUARTILES, accuracy=accuracy))
 
 
-def _is_outlier(value_col: str, fences: DataFrame):
-    """Strictly outside the fences of the one-row ``fences`` table (read as a scalar subquery)."""
-    f = scalar_row(fences.select("lower_fence", "upper_fence"))
-    v = F.col(value_col)
-    inside_data = v.isNotNull() & ~F.isnan(v)
-    return F.coalesce(inside_data & ((v < f["lower_fence"]) | (v > f["upper_fence"])), F.lit(False))
+def _with_outlier_flag(df: DataFrame, value_col: str, fences: DataFrame) -> DataFrame:
+    """``df`` plus ``_outlier``: strictly outside the fences of the one-row ``fences`` table.
+
+    The fences are read once as a scalar subquery into a column, then compared.
+    """
+    staged = df.select("*", scalar_row(fences.select("lower_fence", "upper_fence")).alias("_fences"))
+    v, f = F.col(value_col), F.col("_fences")
+    outside = (v.isNotNull() & ~F.isnan(v)) & ((v < f["lower_fence"]) | (v > f["upper_fence"]))
+    return staged.select(*df.columns, F.coalesce(outside, F.lit(False)).alias("_outlier"))
 
 
 def outliers(df: DataFrame, value_col: str, fences: DataFrame) -> DataFrame:
     """Rows strictly outside the fences (a value on a fence is not an outlier); nulls and NaN never are."""
-    return df.where(_is_outlier(value_col, fences))
+    return _with_outlier_flag(df, value_col, fences).where(F.col("_outlier")).drop("_outlier")
 
 
 def outlier_column(df: DataFrame, value_col: str, fences: DataFrame, out_col: str) -> DataFrame:
     """Keep every row; ``out_col`` holds the value when it is an outlier, else null."""
-    return df.select("*", F.when(_is_outlier(value_col, fences), F.col(value_col)).alias(out_col))
+    flagged = _with_outlier_flag(df, value_col, fences)
+    return flagged.select(*df.columns, F.when(F.col("_outlier"), F.col(value_col)).alias(out_col))
 
 
 def outlier_summary(outlier_rows: DataFrame, value_col: str) -> DataFrame:

@@ -18,18 +18,18 @@ def volume_rank(counts: DataFrame, count_col: str = "shipment_count") -> DataFra
     Ties share a rank and equal counts everywhere rank 1.  The cut points are one row, read as a
     scalar subquery; comparisons are exact (see :func:`at_or_above`).
     """
-    cuts = scalar_row(exact_quantiles(counts, count_col, RANK_CUTS))
-    c = F.col(count_col)
+    staged = counts.select("*", scalar_row(exact_quantiles(counts, count_col, RANK_CUTS)).alias("_cuts"))
+    c, cuts = F.col(count_col), F.col("_cuts")
     rank = F.when(at_or_above(c, "c2", cuts), 1).when(at_or_above(c, "c1", cuts), 2).otherwise(3)
-    return counts.select(*counts.columns, rank.cast("int").alias("volume_rank"))
+    return staged.select(*counts.columns, rank.cast("int").alias("volume_rank"))
 
 
 def approx_volume_rank(counts: DataFrame, count_col: str = "shipment_count", accuracy: int = 10_000) -> DataFrame:
     """As :func:`volume_rank` with cut points from the bounded-memory ``percentile_approx`` sketch."""
-    cuts = scalar_row(approx_quantiles(counts, count_col, RANK_CUTS, accuracy=accuracy))
-    c = F.col(count_col)
+    staged = counts.select("*", scalar_row(approx_quantiles(counts, count_col, RANK_CUTS, accuracy=accuracy)).alias("_cuts"))
+    c, cuts = F.col(count_col), F.col("_cuts")
     rank = F.when(c >= cuts["c2"], 1).when(c >= cuts["c1"], 2).otherwise(3)
-    return counts.select(*counts.columns, rank.cast("int").alias("volume_rank"))
+    return staged.select(*counts.columns, rank.cast("int").alias("volume_rank"))
 
 
 def count_quantiles(counts: DataFrame, count_col: str = "shipment_count") -> DataFrame:

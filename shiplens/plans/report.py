@@ -18,6 +18,7 @@ from shiplens.operators import directory as D
 from shiplens.operators import periods as P
 from shiplens.operators import ranking as R
 from shiplens.operators import volume as V
+from shiplens.operators.materialize import checkpointed
 from shiplens.plans import DEFAULT_AS_OF
 from shiplens.plans.shipments import unassigned_active_companies_from
 from shiplens.sources import tables
@@ -51,8 +52,12 @@ def _sales_reps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_alert_report(shipments: DataFrame, reps: DataFrame, periods: DataFrame, period_rows: list[tuple]) -> DataFrame:
-    """Report rows from shipments, the per-company rep table and a one-run period table."""
-    rollup = V.company_rollup(shipments)
+    """Report rows from shipments, the per-company rep table and a one-run period table.
+
+    The lifetime roll-up (one row per company) is materialised once in the checkpoint folder: it
+    feeds the report, the history gate and the rank, which would otherwise each scan all history.
+    """
+    rollup = checkpointed(V.company_rollup(shipments))
     results = ops.alert_results(shipments, periods, period_rows, lifespan=rollup.select("company", "first_date", "last_date"))
     statuses = statuses_by_company(results)
     ranked = R.volume_rank(rollup.select("company", "shipment_count")).select("company", "volume_rank")

@@ -13,6 +13,7 @@ from shiplens.functions.text import mode_key
 from shiplens.operators import quantiles as Q
 from shiplens.operators import ranking as R
 from shiplens.operators import volume as V
+from shiplens.operators.materialize import checkpointed
 from shiplens.plans import DEFAULT_AS_OF
 from shiplens.sources import tables
 
@@ -63,13 +64,17 @@ def company_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_volume_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank 1-3 of every company's lifetime count against the exact 1/3 and 2/3 quantiles."""
-    return R.volume_rank(V.lifetime_counts(tables.shipments(spark, data_dir)))
+    """Rank 1-3 of every company's lifetime count against the exact 1/3 and 2/3 quantiles.
+
+    The counts (one row per company) are materialised once: the cut points and the ranking both
+    read them, so the shipment history is scanned once.
+    """
+    return R.volume_rank(checkpointed(V.lifetime_counts(tables.shipments(spark, data_dir))))
 
 
 def approx_volume_rank(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Volume rank with approximate cut points, for very many companies."""
-    return R.approx_volume_rank(V.lifetime_counts(tables.shipments(spark, data_dir)), accuracy=accuracy)
+    return R.approx_volume_rank(checkpointed(V.lifetime_counts(tables.shipments(spark, data_dir))), accuracy=accuracy)
 
 
 def shipment_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
