@@ -51,13 +51,16 @@ def _sales_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.sales_rep_per_company(clean)
 
 
-def build_alert_report(shipments: DataFrame, reps: DataFrame, periods: DataFrame, period_rows: list[tuple]) -> DataFrame:
+def build_alert_report(shipments: DataFrame, reps: DataFrame, periods: DataFrame, period_rows: list[tuple],
+                       rollup: DataFrame | None = None) -> DataFrame:
     """Report rows from shipments, the per-company rep table and a one-run period table.
 
     The lifetime roll-up (one row per company) is materialised once in the checkpoint folder: it
     feeds the report, the history gate and the rank, which would otherwise each scan all history.
+    Pass ``rollup`` to reuse one already materialised.
     """
-    rollup = checkpointed(V.company_rollup(shipments))
+    if rollup is None:
+        rollup = checkpointed(V.company_rollup(shipments))
     results = ops.alert_results(shipments, periods, period_rows, lifespan=rollup.select("company", "first_date", "last_date"))
     statuses = statuses_by_company(results)
     ranked = R.volume_rank(rollup.select("company", "shipment_count")).select("company", "volume_rank")
@@ -109,12 +112,13 @@ def company_alert_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     rows = P.period_rows([as_date(as_of)])
     periods = P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA)
     ship = tables.shipments(spark, data_dir)
-    report = build_alert_report(ship, _sales_reps(spark, data_dir), periods, rows)
+    rollup = checkpointed(V.company_rollup(ship))
+    report = build_alert_report(ship, _sales_reps(spark, data_dir), periods, rows, rollup)
     output_dir = output_dir or run_folder(spark, "company-alert-report")
     report_path = os.path.join(output_dir, "company_alerts")
     write_csv(report.orderBy("company"), report_path)
     write_csv(periods.drop("as_of"), os.path.join(output_dir, "date_intervals"), single_file=True)
-    extracts = period_extracts(ship, periods, V.company_lifespan(ship))
+    extracts = period_extracts(ship, periods, rollup.select("company", "first_date", "last_date"))
     extracts.write.mode("overwrite").partitionBy("alert", "period").parquet(os.path.join(output_dir, "period_extracts"))
     return read_csv(spark, report_path, report.schema)
 
