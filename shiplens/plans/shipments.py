@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from shiplens.functions.dates import as_date, calendar_day, iso_week, iso_week_year, month_start
+from shiplens.functions.dates import as_date, calendar_day, iso_week, iso_week_year
 from shiplens.functions.text import mode_key
-from shiplens.operators import quantiles as Q
 from shiplens.operators import ranking as R
 from shiplens.operators import volume as V
 from shiplens.operators.materialize import checkpointed

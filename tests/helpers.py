@@ -6,7 +6,7 @@ import datetime as dt
 import math
 import os
 
-from shiplens.sources.tables import SCHEMAS, SHIPMENT_COLUMNS
+from shiplens.sources.tables import SCHEMAS
 
 
 def ship(company, day, bol="B", charge=1.0, mode="LTL", week=None, carrier="C", weight=1.0, loaded=None):
@@ -77,4 +77,4 @@ def paired_t(diffs: list[int]) -> tuple[float | None, float | None]:
     return t, t_two_sided_p(t, n - 1)
 
 
-__all__ = ["SHIPMENT_COLUMNS", "betainc", "paired_t", "ship", "shipments_df", "t_two_sided_p", "write_tables"]
+__all__ = ["betainc", "paired_t", "ship", "shipments_df", "t_two_sided_p", "write_tables"]

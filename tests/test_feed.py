@@ -97,7 +97,10 @@ def test_hand_made_lines(spark):
     ]
     checked = FD.checked_lines(_feed(spark, lines))
     rows = {(r.file_name, r.line_no, r.received_at): r for r in checked.collect()}
-    a = lambda n: rows[("tms_a_export_1.csv", n, T1)]
+
+    def a(n):
+        return rows[("tms_a_export_1.csv", n, T1)]
+
     assert a(2).reason is None and a(2).company == "Acme, Inc" and a(2).charge == 1234.5
     assert a(2).date_generated == dt.datetime(2024, 5, 30, 10)
     assert ("tms_a_export_1.csv", 3, T1) not in rows
