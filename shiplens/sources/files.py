@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "false", "mode": "PERMISSIVE"}
 # Written timestamps keep microseconds, so a report read back equals the one written.
 TIMESTAMP_FORMATS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# Spark's CSV writer trims values by default; names such as 'Acme ' must be written as they are.
+KEEP_WHITESPACE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read CSV with a header; every column as text unless a schema is given."""
-    reader = spark.read.options(**CSV_OPTIONS).options(**TIMESTAMP_FORMATS)
+    reader = spark.read.options(**CSV_OPTIONS).options(**TIMESTAMP_FORMATS).options(**KEEP_WHITESPACE)
     if schema:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -68,7 +70,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, partition_by=
     writes one sub-folder per value combination.
     """
     out = df.coalesce(1) if single_file else df
-    w = out.write.mode("overwrite").options(header="true", quote='"', escape='"').options(**TIMESTAMP_FORMATS)
+    w = (
+        out.write.mode("overwrite").options(header="true", quote='"', escape='"')
+        .options(**TIMESTAMP_FORMATS).options(**KEEP_WHITESPACE)
+    )
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)

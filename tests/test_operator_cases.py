@@ -149,7 +149,8 @@ def test_csv_folder_aligns_columns_by_name(spark, tmp_path):
 
 
 def test_csv_round_trip_keeps_values(spark, tmp_path):
-    df = shipments_df(spark, [ship('Quote "Co", Inc', DAY, charge=12.5), ship("Plain", DAY, bol=None, charge=math.pi)])
+    df = shipments_df(spark, [ship('Quote "Co", Inc', DAY, charge=12.5), ship("Plain", DAY, bol=None, charge=math.pi),
+                              ship(" Padded  Name ", DAY), ship("Back\\slash Ölberg", DAY)])
     path = str(tmp_path / "out")
     write_csv(df, path)
     from shiplens.sources.files import read_csv
