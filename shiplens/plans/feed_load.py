@@ -1,10 +1,13 @@
-"""Incremental, restart-safe load of the export feed into the shipment table.
+"""Incremental, restart-safe loads of the export feed.
 
-The shipment table is a Parquet folder partitioned by ``load_id``.  A load appends the typed
-valid rows of every file not loaded before (its earliest delivery only) as a new ``load_id``
-partition, then commits by writing that load's registry entries under ``_loads``.  Readers
-only see committed loads, so a stop between the two writes leaves an invisible partition and
-the next run loads those files again; rerunning after a complete load adds nothing.
+A loaded table is a Parquet folder partitioned by ``load_id``.  A load appends the rows made from
+every file not loaded before (its earliest delivery only) as a new ``load_id`` partition, then
+commits by writing that load's registry entries under ``_loads``.  Readers only see committed
+loads, so a stop between the two writes leaves an invisible partition and the next run loads
+those files again; rerunning after a complete load adds nothing.
+
+The same protocol serves the shipment table (valid feed rows appended to the history), the typed
+feed rows and the quarantine of rejected lines.
 """
 
 from __future__ import annotations
@@ -24,7 +27,8 @@ REGISTRY_DIR = "_loads"
 REGISTRY_SCHEMA = "file_name string, received_at timestamp_ntz, load_id string"
 
 
-def _registry(spark: SparkSession, table_path: str) -> DataFrame:
+def registry(spark: SparkSession, table_path: str) -> DataFrame:
+    """Committed loads of the table: one row per loaded file (and one per load without files)."""
     path = os.path.join(table_path, REGISTRY_DIR)
     try:
         df = spark.read.schema(REGISTRY_SCHEMA).parquet(path)
@@ -42,19 +46,46 @@ def commit(spark: SparkSession, table_path: str, load_id: str, files: DataFrame)
     entries.write.mode("append").partitionBy("load_id").parquet(os.path.join(table_path, REGISTRY_DIR))
 
 
-def append_rows(spark: SparkSession, table_path: str, rows: DataFrame, files: DataFrame | None = None) -> str:
-    """Append shipment rows as a new committed load; returns its ``load_id``."""
+def append_load(spark: SparkSession, table_path: str, rows: DataFrame, files: DataFrame | None = None) -> str:
+    """Append ``rows`` as a new committed load of the table at ``table_path``; returns its ``load_id``."""
     load_id = uuid.uuid4().hex
-    rows.select(*SHIPMENT_COLUMNS).write.mode("overwrite").parquet(os.path.join(table_path, f"load_id={load_id}"))
-    commit(spark, table_path, load_id, files if files is not None else spark.createDataFrame([], "file_name string, received_at timestamp_ntz"))
+    rows.write.mode("overwrite").parquet(os.path.join(table_path, f"load_id={load_id}"))
+    if files is None:
+        files = spark.createDataFrame([], "file_name string, received_at timestamp_ntz")
+    commit(spark, table_path, load_id, files)
     return load_id
 
 
+def read_loaded(spark: SparkSession, table_path: str, schema: str, columns: list[str]) -> DataFrame:
+    """Rows of every committed load of the table (``schema`` without ``load_id``)."""
+    full = f"{schema}, load_id string"
+    try:
+        data = spark.read.schema(full).option("basePath", table_path).parquet(table_path)
+        data.limit(0).collect()
+    except Exception:
+        return spark.createDataFrame([], schema)
+    committed = registry(spark, table_path).select("load_id").distinct()
+    return data.join(broadcast_if_small(committed), on="load_id", how="left_semi").select(*columns)
+
+
+def unloaded_deliveries(spark: SparkSession, feed: DataFrame, table_path: str) -> tuple[DataFrame, DataFrame]:
+    """Lines of the first delivery of every file the table has not loaded, and those files."""
+    loaded = registry(spark, table_path).where(F.col("file_name").isNotNull())
+    lines = new_deliveries(feed, loaded)
+    return lines, lines.select("file_name", "received_at").distinct()
+
+
+def append_rows(spark: SparkSession, table_path: str, rows: DataFrame, files: DataFrame | None = None) -> str:
+    """Append shipment rows as a new committed load of the shipment table."""
+    return append_load(spark, table_path, rows.select(*SHIPMENT_COLUMNS), files)
+
+
 def load_feed(spark: SparkSession, feed: DataFrame, table_path: str) -> str | None:
-    """Load every file of ``feed`` that the table has not loaded yet.  Returns the new load id, if any."""
-    registry = _registry(spark, table_path).where(F.col("file_name").isNotNull())
-    lines = new_deliveries(feed, registry)
-    files = lines.select("file_name", "received_at").distinct()
+    """Append the valid rows of every feed file the shipment table has not loaded yet.
+
+    Each row's ``loaded_at`` is its file's receipt time.  Returns the new load id, if any.
+    """
+    lines, files = unloaded_deliveries(spark, feed, table_path)
     if files.isEmpty():
         return None
     rows = FD.ingest_rows(FD.checked_lines(lines, spark)).withColumnRenamed("received_at", "loaded_at")
@@ -63,6 +94,4 @@ def load_feed(spark: SparkSession, feed: DataFrame, table_path: str) -> str | No
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The shipment table as of its last committed load."""
-    data = spark.read.schema(f"{SHIPMENTS_SCHEMA}, load_id string").option("basePath", table_path).parquet(table_path)
-    committed = _registry(spark, table_path).select("load_id").distinct()
-    return data.join(broadcast_if_small(committed), on="load_id", how="left_semi").select(*SHIPMENT_COLUMNS)
+    return read_loaded(spark, table_path, SHIPMENTS_SCHEMA, SHIPMENT_COLUMNS)

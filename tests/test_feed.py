@@ -143,3 +143,10 @@ def test_incremental_load_is_idempotent_and_survives_a_partial_load(spark, sf001
     after_one = FLD.read_table(spark, table).count()
     assert FLD.load_feed(spark, feed, table) is None
     assert FLD.read_table(spark, table).count() == after_one == base.count() + lines.count()
+
+
+def test_batch_ingest_loads_each_file_once_across_reruns(spark, sf001, tmp_path):
+    out = str(tmp_path / "rows")
+    first = feed_jobs.shipment_feed_ingest(spark, sf001, output_path=out).count()
+    again = feed_jobs.shipment_feed_ingest(spark, sf001, output_path=out).count()
+    assert first == again > 0
