@@ -12,8 +12,8 @@ value of a group in one aggregation buffer; here the ranks are computed instead:
 4. the value at rank ``r`` is the smallest value whose running count exceeds ``r``: one grouped
    aggregation of conditional minimums picks all wanted ranks.
 
-Small inputs (by Catalyst's size estimate) skip the range partitioning and rank with one
-window per group.
+Small inputs (at most a million values, by a count that stops early) skip the range
+partitioning and rank with one window per group.
 
 Quantiles are given as exact fractions ``(num, den)``: the interpolation weight is then the
 rational ``rem / den``, and :func:`at_or_above` compares integer counts with a cut point
@@ -40,16 +40,15 @@ def _valid(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value)
 
 
-# Inputs whose estimated size is at most this many bytes are ranked with one window per group.
-SMALL_INPUT_BYTES = 64 * 1024 * 1024
+# Inputs with at most this many values are ranked with one window per group.
+SMALL_INPUT_ROWS = 1_000_000
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (an upper bound for scans, filters and aggregates)."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; the count stops after ``max_rows + 1``."""
+    if max_rows >= 2**31 - 1:
+        return df.count() <= max_rows
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def _pick(ranked: DataFrame, g: list[str], fracs: dict, n_col: str, cum_col: str) -> DataFrame:
@@ -75,7 +74,7 @@ def _pick(ranked: DataFrame, g: list[str], fracs: dict, n_col: str, cum_col: str
 
 
 def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict, group_cols=(), partitions: int | None = None,
-                    small_input_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
+                    small_input_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value_col``, ignoring nulls and NaN.
 
     ``quantiles`` maps an output name to a fraction, e.g. ``{"q1": (1, 4), "q3": (3, 4)}``.
@@ -84,9 +83,9 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict, group_cols=(
     the exact parts ``name_lo``, ``name_hi``, ``name_rem``, ``name_den`` such that
     ``value = lo + rem / den * (hi - lo)``.
 
-    When Catalyst's size estimate of the input is at most ``small_input_bytes`` the distinct
-    values of a group are ranked by one window per group; otherwise they are range-partitioned
-    so that no group has to fit in one task.
+    When the input has at most ``small_input_rows`` values (a bounded count) the distinct values
+    of a group are ranked by one window per group; otherwise they are range-partitioned so that
+    no group has to fit in one task.
     """
     spark = df.sparkSession
     g = list(group_cols)
@@ -94,8 +93,7 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict, group_cols=(
     vals = df.select(*g, v.alias("_v")).where(_valid(F.col("_v")))
     freq = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
     fracs = {name: _fraction(q) for name, q in quantiles.items()}
-    size = estimated_bytes(vals)
-    if size is not None and size <= small_input_bytes:
+    if small_input_rows > 0 and has_at_most(vals, small_input_rows):
         upto = Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = freq.select(
             *g, "_v", "_c", F.sum("_c").over(upto).alias("_cum"), F.sum("_c").over(Window.partitionBy(*g)).alias("_n")

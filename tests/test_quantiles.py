@@ -18,8 +18,8 @@ rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(),
 @given(rows, st.booleans(), st.integers(1, 9))
 def test_exact_quantiles_match_numpy(spark, data, grouped, parts):
     df = spark.createDataFrame(data, "g string, v double")
-    for small in (1 << 40, 0):
-        out = exact_quantiles(df, "v", FRACTIONS, ["g"] if grouped else [], partitions=parts, small_input_bytes=small).collect()
+    for small in (10**6, 0):
+        out = exact_quantiles(df, "v", FRACTIONS, ["g"] if grouped else [], partitions=parts, small_input_rows=small).collect()
         for row in out:
             xs = np.array([v for g, v in data if (not grouped or g == row["g"]) and v is not None and v == v])
             if len(xs) == 0:
