@@ -96,3 +96,22 @@ def test_feed_stream_equals_batch_ingest(spark, sf001, tmp_path):
     want = feed_jobs.shipment_feed_ingest(spark, sf001, output_path=str(tmp_path / "batch"))
     assert _rows(FI.read_rows(spark, out)) == _rows(want)
     assert _rows(FI.read_rejects(spark, out)) == _rows(feed_jobs.shipment_feed_rejects(spark, sf001, output_path=str(tmp_path / "rej")))
+
+
+def test_compaction_keeps_totals_and_later_batches(spark, tmp_path):
+    path = str(tmp_path / "vol")
+    day = dt.date(2024, 1, 1)
+
+    def part(n, charge):
+        return spark.createDataFrame([("A", day, n, charge), ("B", day, 1, 1.0)], DV.PARTIAL_SCHEMA)
+
+    for b in range(3):
+        write_batch(part(b + 1, float(b)), b, path)
+    DV.compact(spark, path, 1)
+    DV.compact(spark, path, 1)  # a second run of the same compaction changes nothing
+    write_batch(part(10, 10.0), 3, path)
+    write_batch(part(10, 10.0), 3, path)  # batch 3 replayed
+    got = {r.company: (r.shipment_count, r.total_charge) for r in DV.read_volume(spark, path).collect()}
+    assert got == {"A": (1 + 2 + 3 + 10, 0.0 + 1.0 + 2.0 + 10.0), "B": (4, 4.0)}
+    DV.compact(spark, path, 3)
+    assert {r.company: (r.shipment_count, r.total_charge) for r in DV.read_volume(spark, path).collect()} == got
