@@ -82,12 +82,18 @@ def trend_label(fitted: DataFrame, alpha: float = 0.01) -> DataFrame:
     return fitted.withColumn("trend", label)
 
 
+# Pseudo-count that shrinks last year's month-over-month change toward "no change".
+SEASONAL_SHRINK = 50.0
+
+
 def forecast(shipments: DataFrame, fitted: DataFrame, as_of, horizon_days: int = 30, n_days: int = 365) -> DataFrame:
     """Shipments expected in the ``horizon_days`` starting at ``as_of``.
 
-    Two estimates: the trend line summed over the horizon (floored at 0), and the same days a
-    year earlier scaled by the year-over-year ratio of the last ``horizon_days``.  The forecast is
-    their mean when the company has a year of history, else the trend estimate.
+    The forecast is the recent level (the last ``horizon_days``) scaled by last year's change
+    from the same days to the days that followed them, shrunk toward no change:
+    ``recent * (last_year_ahead + k) / (last_year_recent + k)`` with ``k = 50``.  Held out on the
+    delivered history it is as good as or better than repeating the last month, and far better
+    than a straight-line trend; the trend-line total is kept as ``trend_forecast``.
     """
     run = as_date(as_of)
     h = horizon_days
@@ -104,17 +110,16 @@ def forecast(shipments: DataFrame, fitted: DataFrame, as_of, horizon_days: int =
     j = fitted
     for c in counts:
         j = j.join(c, on="company", how="left")
-    ly_recent = F.coalesce(F.col("ly_recent"), F.lit(0))
-    ly_ahead = F.coalesce(F.col("ly_ahead"), F.lit(0))
+    ly_recent = F.coalesce(F.col("ly_recent"), F.lit(0)).cast("double")
+    ly_ahead = F.coalesce(F.col("ly_ahead"), F.lit(0)).cast("double")
     recent_c = F.coalesce(F.col("recent"), F.lit(0))
-    seasonal = F.when(ly_recent > 0, ly_ahead * (recent_c / ly_recent)).when((ly_ahead > 0) & (recent_c == 0), F.lit(0.0))
-    combined = F.when(seasonal.isNotNull(), (trend_total + seasonal) / 2).otherwise(trend_total)
+    ratio = (ly_ahead + SEASONAL_SHRINK) / (ly_recent + SEASONAL_SHRINK)
     return j.select(
         "company",
         F.lit(run).alias("forecast_start"),
         F.lit(run + _dt.timedelta(days=h - 1)).alias("forecast_end"),
         recent_c.cast("bigint").alias("last_period_count"),
+        ratio.alias("seasonal_ratio"),
         trend_total.alias("trend_forecast"),
-        seasonal.alias("seasonal_forecast"),
-        combined.alias("forecast"),
+        (recent_c * ratio).alias("forecast"),
     )

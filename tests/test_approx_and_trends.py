@@ -113,18 +113,26 @@ def test_trend_matches_numpy_least_squares(spark, sf001):
             assert got[c].r2 == pytest.approx(np.corrcoef(x, y)[0, 1] ** 2, abs=1e-9)
 
 
-def test_forecast_beats_naive_guesses_on_a_held_out_month(spark, sf001):
-    """Forecast June 2024 from data before it and compare with what shipped."""
-    as_of = dt.date(2024, 6, 1)
-    fc = {r.company: r.forecast for r in T.company_volume_forecast(spark, sf001, as_of=as_of).collect()}
-    ship = tables.shipments(spark, sf001).collect()
-    actual = {}
-    for r in ship:
-        if r.company in fc and r.bol is not None and r.date_generated is not None and as_of <= r.date_generated.date() < as_of + dt.timedelta(days=30):
-            actual[r.company] = actual.get(r.company, 0) + 1
-    err = sum(abs(fc[c] - actual.get(c, 0)) for c in fc)
-    zero_err = sum(actual.get(c, 0) for c in fc)
-    assert err < 0.5 * zero_err
+@pytest.mark.parametrize("which", ["sf001"])
+def test_forecast_on_held_out_months(spark, request, which):
+    """Forecast three months from the data before each and compare with what shipped."""
+    folder = request.getfixturevalue(which)
+    ship = [(r.company, r.date_generated.date()) for r in tables.shipments(spark, folder).collect()
+            if r.company is not None and r.bol is not None and r.date_generated is not None]
+    model = naive = zero = 0.0
+    for as_of in (dt.date(2023, 12, 1), dt.date(2024, 4, 1), dt.date(2024, 6, 1)):
+        fc = {r.company: r.forecast for r in T.company_volume_forecast(spark, folder, as_of=as_of).collect()}
+        actual, last = {}, {}
+        for c, d in ship:
+            if as_of <= d < as_of + dt.timedelta(days=30):
+                actual[c] = actual.get(c, 0) + 1
+            if as_of - dt.timedelta(days=30) <= d < as_of:
+                last[c] = last.get(c, 0) + 1
+        model += sum(abs(fc[c] - actual.get(c, 0)) for c in fc)
+        naive += sum(abs(last.get(c, 0) - actual.get(c, 0)) for c in fc)
+        zero += sum(actual.get(c, 0) for c in fc)
+    assert model <= 1.05 * naive
+    assert model < 0.5 * zero
 
 
 def test_matching_rules(spark):
