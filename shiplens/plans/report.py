@@ -101,13 +101,15 @@ def period_extracts(shipments: DataFrame, periods: DataFrame, lifespan: DataFram
     return tagged.select(*EXTRACT_COLUMNS)
 
 
-def company_alert_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
+def company_alert_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None,
+                         sort_output: bool = False) -> DataFrame:
     """The whole alert job at ``as_of``.
 
     Writes ``company_alerts`` (the report, CSV), ``date_intervals`` (the five-row period table,
     CSV) and ``period_extracts`` (raw rows of both periods of each alert, Parquet partitioned by
     alert and period: ten extracts) below ``output_dir`` (default: a new run folder under the session's
-    checkpoint folder) and returns the report read back from its file.
+    checkpoint folder) and returns the report read back from its file.  ``sort_output`` writes
+    the report ordered by company (a range-partitioned sort at the sink).
     """
     rows = P.period_rows([as_date(as_of)])
     periods = P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA)
@@ -116,7 +118,7 @@ def company_alert_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     report = build_alert_report(ship, _sales_reps(spark, data_dir), periods, rows, rollup)
     output_dir = output_dir or run_folder(spark, "company-alert-report")
     report_path = os.path.join(output_dir, "company_alerts")
-    write_csv(report.orderBy("company"), report_path)
+    write_csv(report.orderBy("company") if sort_output else report, report_path)
     write_csv(periods.drop("as_of"), os.path.join(output_dir, "date_intervals"), single_file=True)
     extracts = period_extracts(ship, periods, rollup.select("company", "first_date", "last_date"))
     extracts.write.mode("overwrite").partitionBy("alert", "period").parquet(os.path.join(output_dir, "period_extracts"))
