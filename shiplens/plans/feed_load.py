@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from shiplens.operators.joins import broadcast_if_small
 from shiplens.sources import feed as FD
+from shiplens.sources.feed import new_deliveries
 from shiplens.sources.tables import SHIPMENT_COLUMNS, SHIPMENTS_SCHEMA
-from shiplens.streaming.feed_ingest import new_deliveries
 
 REGISTRY_DIR = "_loads"
 REGISTRY_SCHEMA = "file_name string, received_at timestamp_ntz, load_id string"

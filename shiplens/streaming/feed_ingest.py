@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiplens.operators.joins import broadcast_if_small
 from shiplens.sources import feed as FD
+from shiplens.sources.feed import new_deliveries
 from shiplens.streaming.sinks import read_batches, write_batch
 
 ROWS_SCHEMA = (
@@ -32,20 +32,6 @@ def paths(root: str) -> dict[str, str]:
     return {k: os.path.join(root, k) for k in ("rows", "rejects", "registry")}
 
 
-def new_deliveries(batch: DataFrame, registry: DataFrame) -> DataFrame:
-    """Lines of the earliest delivery in ``batch`` of every file not yet in ``registry``.
-
-    The earliest receipt of each file comes from an aggregate over the deliveries (combined
-    map-side, one row per file), so a file with very many lines never sits in one task; the
-    lines are then kept by a semi-join against that small table.
-    """
-    firsts = (
-        batch.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-        .join(registry.select("file_name").distinct(), on="file_name", how="left_anti")
-    )
-    return batch.join(broadcast_if_small(firsts), on=["file_name", "received_at"], how="left_semi")
-
-
 def start(stream: DataFrame, out_root: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     p = paths(out_root)
 
