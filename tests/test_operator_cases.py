@@ -177,3 +177,26 @@ def test_statuses_attach_to_every_shipment_row(spark):
     out = attach_alerts(shipments_df(spark, rows), statuses).collect()
     assert len(out) == 4
     assert sorted((r.company or "", r.monthly_alert or "") for r in out) == [("", ""), ("A", "Not Enough Data"), ("A", "Not Enough Data"), ("B", "")]
+
+
+def _apply_in_order(rules, name):
+    cur = name
+    for _, alias, canonical in sorted(rules):
+        if cur == alias:
+            cur = canonical
+    return cur
+
+
+def test_alias_rules_match_a_sequential_walk_on_random_rules(spark):
+    import random
+
+    rng = random.Random(11)
+    names = [f"N{i}" for i in range(8)]
+    for _ in range(6):
+        aliases = rng.sample(names, rng.randint(1, 7))
+        seqs = rng.sample(range(1, 50), len(aliases))
+        rules = [(s, a, rng.choice(names)) for s, a in zip(seqs, aliases)]
+        want = {a: _apply_in_order(rules, a) for _, a, _ in rules}
+        df = _rules(spark, rules)
+        assert {r.alias: r.final_name for r in D.resolve_alias_rules(df).collect()} == want
+        assert {r.alias: r.final_name for r in D._resolve_by_steps(df, 100).collect()} == want
