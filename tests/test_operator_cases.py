@@ -200,3 +200,47 @@ def test_alias_rules_match_a_sequential_walk_on_random_rules(spark):
         df = _rules(spark, rules)
         assert {r.alias: r.final_name for r in D.resolve_alias_rules(df).collect()} == want
         assert {r.alias: r.final_name for r in D._resolve_by_steps(df, 100).collect()} == want
+
+
+def test_rep_assignment_and_clusters_match_brute_force_on_random_tables(spark):
+    import random
+
+    rng = random.Random(5)
+    companies = ["A", "B", "C", "D", None]
+    reps = ["R1", "R2", None]
+    rows = []
+    for source in ["f1.csv", "f0.csv", "manual"]:
+        for row_no in range(1, 9):
+            rows.append((source, row_no, rng.choice(reps), rng.choice(companies)))
+    clean = spark.createDataFrame(rows, "source string, row_no bigint, sales_rep string, company string")
+    ordered = sorted(rows, key=lambda r: (r[0] == "manual", r[0], r[1]))
+    want = {}
+    for _, _, rep, company in ordered:
+        if company is not None and company not in want:
+            want[company] = rep or "Unassigned"
+    assert {r.company: r.sales_rep for r in D.sales_rep_per_company(clean).collect()} == want
+    pairs = {}
+    for source, row_no, rep, company in ordered:
+        pairs.setdefault((rep, company), (source, row_no))
+    got = {(r.sales_rep, r.company): (r.source, r.row_no) for r in D.rep_directory(clean).collect()}
+    assert got == pairs
+
+    names = [f"n{i}" for i in range(10)]
+    rules = [(i, a, b) for i, (a, b) in enumerate(zip(rng.sample(names, 6), rng.sample(names, 6)))]
+    parent = {n: n for _, a, b in rules for n in (a, b)}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for _, a, b in rules:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for n in parent:
+        groups.setdefault(find(n), []).append(n)
+    expect = {n: (min(g), len(g)) for g in groups.values() for n in g}
+    got = {r.name: (r.cluster, r.cluster_size) for r in D.name_clusters(_rules(spark, rules)).collect()}
+    assert got == expect
