@@ -10,7 +10,9 @@ from shiplens.sources.tables import SCHEMAS
 
 
 def ship(company, day, bol="B", charge=1.0, mode="LTL", week=None, carrier="C", weight=1.0, loaded=None):
-    """One shipment row; ``day`` is a date or datetime."""
+    """One shipment row; ``day`` is a date, a datetime or None (no date)."""
+    if day is None:
+        return (company, bol, mode, charge, None, week, carrier, weight, loaded or dt.datetime(2024, 1, 1))
     ts = day if isinstance(day, dt.datetime) else dt.datetime(day.year, day.month, day.day)
     return (company, bol, mode, charge, ts, week, carrier, weight, loaded or ts + dt.timedelta(hours=1))
 

@@ -167,3 +167,67 @@ def test_row_order_and_partitioning_do_not_change_results(spark):
         if a[k].t_stat is not None:
             assert a[k].t_stat == pytest.approx(b[k].t_stat)
     assert all(r.status != "Error" for r in a.values())
+
+
+def _brute_force(rows, as_of):
+    """Statuses, counts, t and p of every company and alert, straight from the definitions."""
+    out = {}
+    companies = {r[0] for r in rows if r[0] is not None}
+    for c in companies:
+        mine = [r for r in rows if r[0] == c]
+        dates = [r[4] for r in mine if r[4] is not None]
+        first, last = (min(dates), max(dates)) if dates else (None, None)
+        per_day = {}
+        for r in mine:
+            if r[1] is not None and r[4] is not None:
+                per_day[r[4].date()] = per_day.get(r[4].date(), 0) + 1
+        for spec in P.ALERTS:
+            rs, re_, ps, pe = P.period_bounds(spec, as_of)
+            rec = [per_day.get(rs + dt.timedelta(days=k), 0) for k in range(spec.n_days)]
+            prev = [per_day.get(ps + dt.timedelta(days=k), 0) for k in range(spec.n_days)]
+            t, p = paired_t([a - b for a, b in zip(prev, rec)])
+            testable = first is not None and first.date() <= ps and last.date() >= re_ - dt.timedelta(days=30)
+            if spec.gated and not testable:
+                status = "Not Enough Data"
+            elif p is None:
+                status = "No p-value" if spec.gated else "Not Enough Data"
+            elif p < 0.01 and sum(rec) > sum(prev):
+                status = "Significantly More"
+            elif p < 0.01 and sum(rec) < sum(prev):
+                status = "Significantly Less"
+            else:
+                status = "No Significant Difference"
+            out[(c, spec.name)] = (status, sum(rec), sum(prev), t, p)
+    return out
+
+
+def test_alert_results_match_brute_force_on_random_shipments(spark):
+    rng = random.Random(21)
+    start = dt.datetime(2021, 11, 1)
+    rows = []
+    for i in range(3000):
+        c = rng.choice(["A", "B", "C", "D", None])
+        when = start + dt.timedelta(days=rng.randint(0, 800) * (1 if c != "D" else 0.3), hours=rng.randint(0, 23))
+        bol = None if rng.random() < 0.05 else f"b{i % 500}"
+        rows.append(ship(c, when if rng.random() > 0.02 else None, bol=bol))
+    rows += rows[:50]  # repeated rows count each time
+    # A steady company next to one that doubles in the last month.
+    for k in range(60):
+        day = dt.datetime(2023, 10, 2) + dt.timedelta(days=k)
+        rows += [ship("E", day, bol=f"e{k}")] + [ship("F", day, bol=f"f{k}-{j}") for j in range(1 if k < 30 else 3)]
+    rows += [ship("E", dt.datetime(2020, 1, 1)), ship("F", dt.datetime(2020, 1, 1))]
+    got = _run(spark, rows, AS_OF)
+    want = _brute_force(rows, AS_OF)
+    assert got.keys() == want.keys()
+    for k, (status, rec, prev, t, p) in want.items():
+        g = got[k]
+        assert (g.status, g.recent_count, g.previous_count) == (status, rec, prev), k
+        if t is None:
+            assert g.raw_t is None
+        else:
+            assert g.raw_t == pytest.approx(t, rel=1e-9)
+        if p is None:
+            assert g.raw_p is None
+        else:
+            assert g.raw_p == pytest.approx(p, abs=1e-9)
+    assert got[("F", "Monthly Alert")].status == "Significantly More"
