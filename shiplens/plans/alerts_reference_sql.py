@@ -115,3 +115,20 @@ ALERT_HISTORY_GATE_SQL = _base([a for a in ALERTS if a.gated]) + f"""SELECT c.co
        coalesce(CAST(c.first_date AS DATE) <= p.previous_start AND CAST(c.last_date AS DATE) >= p.recent_end - {RECENCY_DAYS}, false) AS testable
 FROM companies c CROSS JOIN periods p
 """
+
+
+def _statuses_at(as_of_sql: str) -> str:
+    return _base(ALERTS, as_of_sql) + "SELECT company, alert, status FROM statuses"
+
+
+COMPANY_STATUS_CHANGES_SQL = f"""WITH old AS ({_statuses_at("DATE '2024-06-01'")}),
+new AS ({_statuses_at("DATE '2024-07-01'")})
+SELECT old.company, old.alert, old.status AS old_status, new.status AS new_status
+FROM old JOIN new USING (company, alert) WHERE old.status <> new.status
+"""
+
+BACKTEST_RUN_DATES = [f"DATE '{y}-{m:02d}-01'" for y, m in [(2023, m) for m in range(7, 13)] + [(2024, m) for m in range(1, 8)]]
+
+ALERT_BACKTEST_MONTHLY_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({d} AS DATE) AS as_of, company, alert, status FROM ({_statuses_at(d)})" for d in BACKTEST_RUN_DATES
+) + "\n"
