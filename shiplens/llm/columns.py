@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -54,3 +56,25 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
 def text_digest(text: Column) -> Column:
     """A 16-byte name of a text's content; null and empty texts share one."""
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
+
+
+def byte_blocks(texts: list[bytes], pad: bytes, size: int = 2_000_000,
+                overlap: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All texts in blocks of about ``size`` bytes: numbers of the texts, where each begins, and the bytes.
+
+    ``pad`` stands before each text.  A text longer than ``size`` is cut into several parts, each with
+    the first ``overlap`` bytes of the next.
+    """
+    owners: list[int] = []
+    parts: list[bytes] = []
+    total = 0
+    for i, text in enumerate(texts):
+        for at in range(0, max(1, len(text) - overlap), size):
+            owners.append(i)
+            parts.append(pad + text[at : at + size + overlap])
+            total += len(parts[-1])
+            if total >= size:
+                yield np.array(owners), np.cumsum([0, *map(len, parts[:-1])]), np.frombuffer(b"".join(parts), np.uint8)
+                owners, parts, total = [], [], 0
+    if parts:
+        yield np.array(owners), np.cumsum([0, *map(len, parts[:-1])]), np.frombuffer(b"".join(parts), np.uint8)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import shiplens
-from shiplens.llm import decontamination, embedding_dedup, simhash, token_counts
+from shiplens.llm import decontamination, embedding_dedup, language, quality, simhash, token_counts, toxicity
+from shiplens.llm.columns import held_out
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +47,30 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return simhash.near_duplicates(docs).select("doc_id", "fingerprint", "component_id")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of four fifths of the documents; the others are kept for measuring."""
+    return table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"), 5, 0))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality.classify_quality(docs, training_labels(spark, data_dir), threshold=0.3)
+    return scored.select("doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"), "score", "predicted")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, training_labels(spark, data_dir), threshold=0.5)
+    return scored.select("doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    kept = held_out(F.col("doc_id"), 4, 2)
+    found = language.identify_language(docs.select("doc_id", "text"), docs.where(~kept))
+    return found.select("doc_id", kept.alias("held_out"), "lang_pred", "score", "rejected")
