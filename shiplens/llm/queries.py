@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import shiplens
-from shiplens.llm import decontamination, embedding_dedup, language, quality, simhash, token_counts, toxicity
+from shiplens.llm import byte_bpe, decontamination, embedding_dedup, language, quality, simhash, suffix_dedup, token_counts, toxicity
 from shiplens.llm.columns import held_out
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder.  Python workers look for this package where the session found it."""
+def find_package(spark: SparkSession) -> None:
+    """Let Python workers look for this package where the session found it."""
     package = os.path.dirname(os.path.dirname(os.path.abspath(shiplens.__file__)))
     spark.sparkContext.environment.setdefault("PYTHONPATH", package)
+
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    find_package(spark)
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
@@ -74,3 +78,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = held_out(F.col("doc_id"), 4, 2)
     found = language.identify_language(docs.select("doc_id", "text"), docs.where(~kept))
     return found.select("doc_id", kept.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded with the multilingual byte-level vocabulary, and decoded again."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    return byte_bpe.encode_texts(docs, vocabulary, ids=False).drop("text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes or more that occur again."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return suffix_dedup.remove_repeats(docs, length=400).drop("text", "kept_text")
