@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiplens.session import run_folder
+
 
 def with_fields(df: DataFrame, result: Column, fields: list[str]) -> DataFrame:
     """``df`` plus the named fields of the struct column ``result``.
@@ -78,3 +80,10 @@ def byte_blocks(texts: list[bytes], pad: bytes, size: int = 2_000_000,
                 owners, parts, total = [], [], 0
     if parts:
         yield np.array(owners), np.cumsum([0, *map(len, parts[:-1])]), np.frombuffer(b"".join(parts), np.uint8)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a Parquet table below the cluster's checkpoint folder, a quarter of a checkpoint's size."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -173,7 +173,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc
         "id", "label", "weight", vector("text").alias("vector")).toArrow().sort_by("id")
     y = seen["label"].to_numpy()
     network, share = None, float(y.mean()) if len(y) else 0.5
-    if 0 < share < 1:
+    if len(y) and 0 < share < 1:
         network = Network(np.array(seen["vector"].to_pylist()), y, seen["weight"].to_numpy())
     fitted = spark.sparkContext.broadcast((network, share))
 

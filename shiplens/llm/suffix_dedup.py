@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiplens.llm.anchors import find_anchors, window_hashes
-from shiplens.llm.columns import byte_texts, free_name, text_digest, with_fields
+from shiplens.llm.columns import byte_texts, free_name, text_digest, with_fields, written
 from shiplens.llm.suffix_array import repeated_starts
 from shiplens.operators.materialize import checkpointed
 
@@ -108,16 +108,18 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``docs`` has the columns ``digest`` and ``text``; equal texts have equal digests.
     """
     found = docs.mapInArrow(_anchors(length), "digest binary, first long, size long, anchor long, around long")
-    found = checkpointed(found.groupBy("digest", "first", "size", "anchor", "around").agg(F.count("*").alias("n")))
-    kinds = checkpointed(found.groupBy("anchor", "around").agg(F.sum("n").alias("n"), F.min(F.struct("digest", "first", "size")).alias("at")))
+    found = written(found.groupBy("digest", "first", "size", "anchor", "around").agg(F.count("*").alias("n")), "anchors")
+    kinds = found.groupBy("anchor", "around").agg(F.sum("n").alias("n"), F.min(F.struct("digest", "first", "size")).alias("at"))
+    shared = found.groupBy("anchor").agg(F.sum("n").alias("places")).where("places > 1").select("anchor")
+    kinds = written(kinds.join(shared, "anchor"), "surroundings")
     whole = kinds.where("n > 1").select("anchor", "around", F.array(F.lit(0).cast("long"), F.col("at")["size"]).alias("spans"))
     # Only anchors with different surroundings, of which some occur once, need a closer look.
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
     unclear = kinds.join(mixed.select("anchor", "kinds"), "anchor").select("anchor", "around", "n", "kinds", "at.*")
     texts = docs.where(F.octet_length("text") >= length).groupBy("digest").agg(F.any_value("text").alias("text"))
-    surroundings = checkpointed(unclear.join(texts, "digest").select(
+    surroundings = written(unclear.join(texts, "digest").select(
         "anchor", "around", "n", "kinds", (F.xxhash64("digest").bitwiseAND(F.lit(2**61 - 1)) + F.col("first")).alias("place"),
-        F.substr(F.col("text").cast("binary"), (F.col("first") + 1).cast("int"), F.col("size").cast("int")).alias("bytes")))
+        F.substr(F.col("text").cast("binary"), (F.col("first") + 1).cast("int"), F.col("size").cast("int")).alias("bytes")), "bytes")
     few = surroundings.where(F.col("kinds") <= SORTED_TOGETHER).drop("kinds")
     edges = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_repeats(length), "anchor long, around long, spans array<long>")
     many = _counted_repeats(surroundings.where(F.col("kinds") > SORTED_TOGETHER), length)
