@@ -1,4 +1,4 @@
-"""Shipment-volume alerts, account flags and sales-rep directory jobs on Apache Spark.
+"""Shipment-volume comparisons, account flags and sales-rep directory jobs on Apache Spark.
 
 The package is organised by layer:
 

@@ -1,6 +1,6 @@
 """Period comparisons: paired daily counts, the paired t-test and the alert statuses.
 
-One plan serves all five alerts (and any number of run dates):
+One plan serves all five comparisons (and any number of run dates):
 
 1. aggregate shipments to (company, day) once, reading only the days some period covers;
 2. equi-join the days to the broadcast period calendar (one row per day of each period);

@@ -6,7 +6,8 @@ A name is matched to a shipment company by the first rule that finds one:
 2. ``alias``: the name after the ordered alias rules is a shipment company;
 3. ``normalized``: equal normalised keys (case, accents, punctuation, ``&``/``and``, white space,
    parenthesised qualifiers and trailing legal forms ignored);
-4. ``edit_distance_1``: normalised keys one insertion, deletion or substitution apart.
+4. ``edit_distance_1``: normalised keys of five characters or more that are one insertion, deletion
+   or substitution apart, but not in a digit: ``Store 12`` and ``Store 13`` are two customers.
 
 Rule 4 is an equi-join on deletion variants (each key plus every key with one character
 removed): two keys within edit distance 1 always share a variant, so no name is compared with
@@ -27,6 +28,9 @@ PLAIN = "aaaaaaaaacccdeeeeeeeeiiiiiillnnnoooooooorrsssstuuuuuuuuyyzzz"
 # Trailing legal forms ignored by the normalised key.
 LEGAL_FORMS = ["inc", "incorporated", "llc", "ltd", "limited", "co", "corp", "corporation", "company", "plc"]
 
+# Shorter keys one edit apart are usually different names.
+SHORTEST_NEAR_KEY = 5
+
 MATCH_PRIORITY = {"exact": 1, "alias": 2, "normalized": 3, "edit_distance_1": 4}
 
 
@@ -81,7 +85,9 @@ def match_names(names: DataFrame, targets: DataFrame, resolved_aliases: DataFram
     qv = q.where(F.col("key") != "").select("source", "name", F.col("key").alias("qkey"), F.explode(deletion_variants(F.col("key"))).alias("v"))
     tv = by_key.where(F.col("key") != "").select(F.col("key").alias("tkey"), "company", F.explode(deletion_variants(F.col("key"))).alias("v"))
     near = qv.join(tv, on="v").select("source", "name", "qkey", "tkey", "company").distinct()
-    near = near.withColumn("distance", F.levenshtein("qkey", "tkey")).where(F.col("distance") == 1).select(
+    near = near.withColumn("distance", F.levenshtein("qkey", "tkey")).where(F.col("distance") == 1)
+    digits = lambda key: F.regexp_replace(key, r"[^\p{N}]+", " ")
+    near = near.where((digits("qkey") == digits("tkey")) & (F.least(F.length("qkey"), F.length("tkey")) >= SHORTEST_NEAR_KEY)).select(
         "source", "name", "company", F.lit("edit_distance_1").alias("match_type"), "distance")
 
     cands = exact.unionByName(alias).unionByName(norm).unionByName(near)

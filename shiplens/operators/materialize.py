@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shiplens.session import checkpoint_root
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder to cut the lineage of a loop."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = sc.getConf().get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder to run iterative jobs")
-        sc.setCheckpointDir(configured)
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -1,4 +1,4 @@
-"""The five period comparisons of the volume alerts and their calendars.
+"""The five period comparisons of the volume comparisons and their calendars.
 
 A run on day ``as_of`` tests the ``N`` days ending the day before ``as_of`` (the recent period)
 against the same ``N`` days moved back ``lag`` days (the previous period).  Days pair by position
@@ -19,7 +19,7 @@ from shiplens.functions.dates import as_date
 
 
 @dataclass(frozen=True)
-class AlertSpec:
+class Comparison:
     name: str
     n_days: int
     lag_days: int
@@ -27,13 +27,13 @@ class AlertSpec:
 
 
 # The five alert names, period lengths (days), lags (days) and whether the history gate applies.
-MONTHLY_YOY = AlertSpec("Monthly YOY Alert", 30, 365, True)
-YOY = AlertSpec("YOY Alert", 365, 365, True)
-SIX_MONTHLY = AlertSpec("Six-Monthly Alert", 182, 182, True)
-THREE_MONTHLY = AlertSpec("Three-Monthly Alert", 90, 90, True)
-MONTHLY = AlertSpec("Monthly Alert", 30, 30, False)
-ALERTS = (MONTHLY_YOY, YOY, SIX_MONTHLY, THREE_MONTHLY, MONTHLY)
-ALERTS_BY_NAME = {a.name: a for a in ALERTS}
+MONTHLY_YOY = Comparison("Monthly YOY Alert", 30, 365, True)
+YOY = Comparison("YOY Alert", 365, 365, True)
+SIX_MONTHLY = Comparison("Six-Monthly Alert", 182, 182, True)
+THREE_MONTHLY = Comparison("Three-Monthly Alert", 90, 90, True)
+MONTHLY = Comparison("Monthly Alert", 30, 30, False)
+COMPARISONS = (MONTHLY_YOY, YOY, SIX_MONTHLY, THREE_MONTHLY, MONTHLY)
+COMPARISONS_BY_NAME = {a.name: a for a in COMPARISONS}
 
 # A gated company must have shipped on or after this many days before the recent period's end.
 RECENCY_DAYS = 30
@@ -44,7 +44,7 @@ PERIOD_TABLE_SCHEMA = (
 )
 
 
-def period_bounds(spec: AlertSpec, as_of) -> tuple[_dt.date, _dt.date, _dt.date, _dt.date]:
+def period_bounds(spec: Comparison, as_of) -> tuple[_dt.date, _dt.date, _dt.date, _dt.date]:
     """(recent_start, recent_end, previous_start, previous_end) for a run on ``as_of``."""
     run = as_date(as_of)
     recent_end = run - _dt.timedelta(days=1)
@@ -53,10 +53,10 @@ def period_bounds(spec: AlertSpec, as_of) -> tuple[_dt.date, _dt.date, _dt.date,
     return recent_start, recent_end, recent_start - lag, recent_end - lag
 
 
-def period_rows(as_of_dates: Iterable, alerts: Iterable[AlertSpec] = ALERTS) -> list[tuple]:
+def period_rows(as_of_dates: Iterable, comparisons: Iterable[Comparison] = COMPARISONS) -> list[tuple]:
     rows = []
     for as_of in as_of_dates:
-        for spec in alerts:
+        for spec in comparisons:
             rs, re_, ps, pe = period_bounds(spec, as_of)
             rows.append((as_date(as_of), spec.name, spec.n_days, spec.lag_days, spec.gated, rs, re_, ps, pe))
     return rows
@@ -100,18 +100,18 @@ def with_periods(df: DataFrame, rows: list[tuple]) -> DataFrame:
     return df.select("*", F.expr("inline(array(" + ", ".join(structs) + "))"))
 
 
-def period_table(spark: SparkSession, as_of_dates, alerts: Iterable[AlertSpec] = ALERTS) -> DataFrame:
+def period_table(spark: SparkSession, as_of_dates, comparisons: Iterable[Comparison] = COMPARISONS) -> DataFrame:
     """One row per run date and alert with the four period bounds (a small literal table)."""
     if not isinstance(as_of_dates, (list, tuple)):
         as_of_dates = [as_of_dates]
-    return rows_frame(spark, period_rows(as_of_dates, alerts), PERIOD_TABLE_SCHEMA)
+    return rows_frame(spark, period_rows(as_of_dates, comparisons), PERIOD_TABLE_SCHEMA)
 
 
-def date_span(as_of_dates, alerts: Iterable[AlertSpec] = ALERTS) -> tuple[_dt.date, _dt.date]:
+def date_span(as_of_dates, comparisons: Iterable[Comparison] = COMPARISONS) -> tuple[_dt.date, _dt.date]:
     """Earliest and latest calendar day covered by any period of the given runs."""
     if not isinstance(as_of_dates, (list, tuple)):
         as_of_dates = [as_of_dates]
-    bounds = [period_bounds(a, d) for d in as_of_dates for a in alerts]
+    bounds = [period_bounds(a, d) for d in as_of_dates for a in comparisons]
     return min(b[2] for b in bounds), max(b[1] for b in bounds)
 
 
@@ -119,7 +119,7 @@ def period_calendar(periods: DataFrame, keep=()) -> DataFrame:
     """Every day of every period: (as_of, alert, n_days, period, day_offset, day), plus ``keep`` columns.
 
     For the period table alone its size is the sum of the period lengths (1,394 rows per run date
-    for the five alerts), fixed by the alert specs, so it is safe to broadcast.
+    for the five comparisons), fixed by the alert specs, so it is safe to broadcast.
     """
     keep = list(keep)
     both = periods.select(

@@ -12,9 +12,6 @@ value of a group in one aggregation buffer; here the ranks are computed instead:
 4. the value at rank ``r`` is the smallest value whose running count exceeds ``r``: one grouped
    aggregation of conditional minimums picks all wanted ranks.
 
-Small inputs (at most a million values, by a count that stops early) skip the range
-partitioning and rank with one window per group.
-
 Quantiles are given as exact fractions ``(num, den)``: the interpolation weight is then the
 rational ``rem / den``, and :func:`at_or_above` compares integer counts with a cut point
 without rounding.
@@ -28,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from shiplens.operators.materialize import checkpointed
+
 
 def _fraction(q) -> tuple[int, int]:
     if isinstance(q, tuple):
@@ -40,17 +39,6 @@ def _valid(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value)
 
 
-# Inputs with at most this many values are ranked with one window per group.
-SMALL_INPUT_ROWS = 1_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; the count stops after ``max_rows + 1``."""
-    if max_rows >= 2**31 - 1:
-        return df.count() <= max_rows
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def _pick(ranked: DataFrame, g: list[str], fracs: dict, n_col: str, cum_col: str) -> DataFrame:
     """Value at each wanted rank: the smallest value whose running count passes the rank.
 
@@ -73,8 +61,7 @@ def _pick(ranked: DataFrame, g: list[str], fracs: dict, n_col: str, cum_col: str
     return ranked.groupBy(*g).agg(*aggs)
 
 
-def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict, group_cols=(), partitions: int | None = None,
-                    small_input_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
+def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict, group_cols=(), partitions: int | None = None) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value_col``, ignoring nulls and NaN.
 
     ``quantiles`` maps an output name to a fraction, e.g. ``{"q1": (1, 4), "q3": (3, 4)}``.
@@ -83,9 +70,7 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict, group_cols=(
     the exact parts ``name_lo``, ``name_hi``, ``name_rem``, ``name_den`` such that
     ``value = lo + rem / den * (hi - lo)``.
 
-    When the input has at most ``small_input_rows`` values (a bounded count) the distinct values
-    of a group are ranked by one window per group; otherwise they are range-partitioned so that
-    no group has to fit in one task.
+    The distinct values are range-partitioned, so no group has to fit in one task.
     """
     spark = df.sparkSession
     g = list(group_cols)
@@ -93,29 +78,23 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict, group_cols=(
     vals = df.select(*g, v.alias("_v")).where(_valid(F.col("_v")))
     freq = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
     fracs = {name: _fraction(q) for name, q in quantiles.items()}
-    if small_input_rows > 0 and has_at_most(vals, small_input_rows):
-        upto = Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = freq.select(
-            *g, "_v", "_c", F.sum("_c").over(upto).alias("_cum"), F.sum("_c").over(Window.partitionBy(*g)).alias("_n")
-        )
-        picked = _pick(ranked, g, fracs, "_n", "_cum")
-    else:
-        nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ranged = freq.repartitionByRange(nparts, *g, "_v").withColumn("_pid", F.spark_partition_id())
-        in_part = Window.partitionBy("_pid", *g).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = ranged.withColumn("_cum", F.sum("_c").over(in_part))
-        part_tot = ranged.groupBy("_pid", *g).agg(F.sum("_c").alias("_tot"))
-        across = Window.partitionBy(*g).orderBy("_pid")
-        offsets = part_tot.select(
-            "_pid", *g,
-            F.coalesce(F.sum("_tot").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-            F.sum("_tot").over(Window.partitionBy(*g)).alias("_n"),
-        )
-        # offsets has at most (partitions x groups) rows; the join is on (partition, group).
-        placed = local.join(offsets, on=["_pid", *g]).select(
-            *g, "_v", "_c", (F.col("_off") + F.col("_cum")).alias("_gcum"), "_n"
-        )
-        picked = _pick(placed, g, fracs, "_n", "_gcum")
+    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Saved, so that the running counts and the totals read the same partitions.
+    ranged = checkpointed(freq.repartitionByRange(nparts, *g, "_v").withColumn("_pid", F.spark_partition_id()))
+    in_part = Window.partitionBy("_pid", *g).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_cum", F.sum("_c").over(in_part))
+    part_tot = ranged.groupBy("_pid", *g).agg(F.sum("_c").alias("_tot"))
+    across = Window.partitionBy(*g).orderBy("_pid")
+    offsets = part_tot.select(
+        "_pid", *g,
+        F.coalesce(F.sum("_tot").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_tot").over(Window.partitionBy(*g)).alias("_n"),
+    )
+    # offsets has at most (partitions x groups) rows; the join is on (partition, group).
+    placed = local.join(offsets, on=["_pid", *g]).select(
+        *g, "_v", "_c", (F.col("_off") + F.col("_cum")).alias("_gcum"), "_n"
+    )
+    picked = _pick(placed, g, fracs, "_n", "_gcum")
     cols = [*g, F.col("n").cast("bigint").alias("n")]
     for name, (num, den) in fracs.items():
         lo, hi, rem = F.col(f"{name}_lo"), F.col(f"{name}_hi"), F.col(f"{name}_rem")

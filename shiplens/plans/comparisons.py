@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplens.functions.dates import as_date
-from shiplens.operators import alerts as ops
+from shiplens.operators import comparisons as ops
 from shiplens.operators import periods as P
 from shiplens.operators.volume import company_lifespan, distinct_companies
 from shiplens.plans import DEFAULT_AS_OF
@@ -20,18 +20,18 @@ def alert_period_table(spark: SparkSession, data_dir: str | None = None, as_of=D
     return P.period_table(spark, [as_date(as_of)]).drop("as_of")
 
 
-def _results(spark: SparkSession, data_dir: str, as_of_dates, alerts=P.ALERTS) -> DataFrame:
-    rows = P.period_rows([as_date(d) for d in as_of_dates], alerts)
+def _results(spark: SparkSession, data_dir: str, as_of_dates, comparisons=P.COMPARISONS) -> DataFrame:
+    rows = P.period_rows([as_date(d) for d in as_of_dates], comparisons)
     periods = P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA)
     return ops.alert_results(tables.shipments(spark, data_dir), periods, rows)
 
 
 def alert_results(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Every company's result for all five alerts at ``as_of`` (long form, all test columns)."""
+    """Every company's result for all five comparisons at ``as_of`` (long form, all test columns)."""
     return _results(spark, data_dir, [as_of])
 
 
-def _single_alert(spec: P.AlertSpec):
+def _single_alert(spec: P.Comparison):
     def run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
         return _results(spark, data_dir, [as_of], [spec]).select(*ALERT_COLUMNS)
 
@@ -67,7 +67,7 @@ def company_alert_statuses(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 def alert_history_gate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Whether each company has enough history for each gated alert."""
-    gated = [a for a in P.ALERTS if a.gated]
+    gated = [a for a in P.COMPARISONS if a.gated]
     life = company_lifespan(tables.shipments(spark, data_dir))
     g = P.with_periods(life, P.period_rows([as_date(as_of)], gated))
     testable = F.coalesce(
@@ -112,7 +112,7 @@ def zero_filled_daily_series(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
 
 
 def alert_backtest(spark: SparkSession, data_dir: str, first=None, last=None) -> DataFrame:
-    """Statuses of all five alerts replayed at the first of each month from ``first`` to ``last``.
+    """Statuses of all five comparisons replayed at the first of each month from ``first`` to ``last``.
 
     All run dates share one plan: the period table holds every run, so the shipments are read
     and aggregated to company-days once.
@@ -130,7 +130,7 @@ def alert_backtest(spark: SparkSession, data_dir: str, first=None, last=None) ->
 
 
 def company_status_changes(spark: SparkSession, data_dir: str, from_as_of=None, to_as_of=None) -> DataFrame:
-    """Companies and alerts whose status differs between two run dates."""
+    """Companies and comparisons whose status differs between two run dates."""
     import datetime as _dt
 
     a = as_date(from_as_of or _dt.date(2024, 6, 1))

@@ -8,17 +8,17 @@ freedom) and ``Gamma(k + 1) Gamma(3/2) / Gamma(k + 3/2)`` (odd), computed with `
 
 from __future__ import annotations
 
-from shiplens.operators.periods import ALERTS, MONTHLY, MONTHLY_YOY, RECENCY_DAYS, SIX_MONTHLY, THREE_MONTHLY, YOY
+from shiplens.operators.periods import COMPARISONS, MONTHLY, MONTHLY_YOY, RECENCY_DAYS, SIX_MONTHLY, THREE_MONTHLY, YOY
 
 DEFAULT_AS_OF_SQL = "DATE '2024-07-01'"
 
 
-def _spec_values(alerts) -> str:
-    return ", ".join(f"('{a.name}', {a.n_days}, {a.lag_days}, {str(a.gated).lower()})" for a in alerts)
+def _spec_values(comparisons) -> str:
+    return ", ".join(f"('{a.name}', {a.n_days}, {a.lag_days}, {str(a.gated).lower()})" for a in comparisons)
 
 
-def _base(alerts, as_of: str = DEFAULT_AS_OF_SQL) -> str:
-    return f"""WITH spec(alert, n, lag, gated) AS (VALUES {_spec_values(alerts)}),
+def _base(comparisons, as_of: str = DEFAULT_AS_OF_SQL) -> str:
+    return f"""WITH spec(alert, n, lag, gated) AS (VALUES {_spec_values(comparisons)}),
 periods AS (
   SELECT alert, n, lag, gated,
          CAST({as_of} - n AS DATE) AS recent_start, CAST({as_of} - 1 AS DATE) AS recent_end,
@@ -89,36 +89,36 @@ ALERT_YOY_SQL = single_alert_sql(YOY)
 ALERT_SIX_MONTHLY_SQL = single_alert_sql(SIX_MONTHLY)
 ALERT_THREE_MONTHLY_SQL = single_alert_sql(THREE_MONTHLY)
 
-PAIRED_TTEST_STATS_SQL = _base(ALERTS) + """SELECT company, alert, CAST(n AS INTEGER) AS n_days, recent_count, previous_count,
+PAIRED_TTEST_STATS_SQL = _base(COMPARISONS) + """SELECT company, alert, CAST(n AS INTEGER) AS n_days, recent_count, previous_count,
        t AS t_stat, p AS p_value
 FROM statuses
 """
 
-COMPANY_ALERT_STATUSES_SQL = _base(ALERTS) + "SELECT company, alert, status FROM statuses\n"
+COMPANY_ALERT_STATUSES_SQL = _base(COMPARISONS) + "SELECT company, alert, status FROM statuses\n"
 
-PAIRED_DAILY_COUNTS_SQL = _base(ALERTS) + """SELECT company, alert, CAST(k AS INTEGER) AS day_offset, previous_day, recent_day,
+PAIRED_DAILY_COUNTS_SQL = _base(COMPARISONS) + """SELECT company, alert, CAST(k AS INTEGER) AS day_offset, previous_day, recent_day,
        prev AS previous_count, rec AS recent_count, prev - rec AS diff
 FROM pairs
 """
 
-ALERT_PERIOD_TOTALS_SQL = _base(ALERTS) + """SELECT company, alert, sum(rec) AS recent_count, sum(prev) AS previous_count,
+ALERT_PERIOD_TOTALS_SQL = _base(COMPARISONS) + """SELECT company, alert, sum(rec) AS recent_count, sum(prev) AS previous_count,
        sum(rec_ch) AS recent_charge, sum(prev_ch) AS previous_charge
 FROM pairs GROUP BY company, alert
 """
 
-ZERO_FILLED_DAILY_SERIES_SQL = _base(ALERTS) + """SELECT company, alert, 'recent' AS period, recent_day AS day, rec AS shipment_count, rec_ch AS charge FROM pairs
+ZERO_FILLED_DAILY_SERIES_SQL = _base(COMPARISONS) + """SELECT company, alert, 'recent' AS period, recent_day AS day, rec AS shipment_count, rec_ch AS charge FROM pairs
 UNION ALL
 SELECT company, alert, 'previous', previous_day, prev, prev_ch FROM pairs
 """
 
-ALERT_HISTORY_GATE_SQL = _base([a for a in ALERTS if a.gated]) + f"""SELECT c.company, p.alert, c.first_date, c.last_date,
+ALERT_HISTORY_GATE_SQL = _base([a for a in COMPARISONS if a.gated]) + f"""SELECT c.company, p.alert, c.first_date, c.last_date,
        coalesce(CAST(c.first_date AS DATE) <= p.previous_start AND CAST(c.last_date AS DATE) >= p.recent_end - {RECENCY_DAYS}, false) AS testable
 FROM companies c CROSS JOIN periods p
 """
 
 
 def _statuses_at(as_of_sql: str) -> str:
-    return _base(ALERTS, as_of_sql) + "SELECT company, alert, status FROM statuses"
+    return _base(COMPARISONS, as_of_sql) + "SELECT company, alert, status FROM statuses"
 
 
 COMPANY_STATUS_CHANGES_SQL = f"""WITH old AS ({_statuses_at("DATE '2024-06-01'")}),

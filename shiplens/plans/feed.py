@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiplens.operators.materialize import checkpointed
 from shiplens.plans import feed_load as FL
 from shiplens.session import run_folder
 from shiplens.sources import feed as FD
@@ -13,30 +14,32 @@ from shiplens.streaming.feed_ingest import REJECTS_SCHEMA, ROWS_SCHEMA
 REJECT_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
-def _load(spark: SparkSession, data_dir: str, output_path: str, select) -> None:
-    feed = tables.shipment_feed(spark, data_dir)
-    lines, files = FL.unloaded_deliveries(spark, feed, output_path)
+def _load(spark: SparkSession, data_dir: str, output_path: str) -> None:
+    """One committed load of valid rows and rejected lines of all files not loaded before."""
+    lines, files = FL.unloaded_deliveries(spark, tables.shipment_feed(spark, data_dir), output_path)
     if not files.isEmpty():
-        FL.append_load(spark, output_path, select(FD.checked_lines(lines, spark)), files)
+        checked = checkpointed(FD.checked_lines(lines))
+        FL.append_load(spark, output_path, FD.ingest_rows(checked), files, FD.reject_rows(checked))
 
 
 def shipment_feed_ingest(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Typed shipment rows from the valid lines of each file's first delivery.
 
     The rows are loaded into the table at ``output_path`` (default: a new run folder under the
-    session's checkpoint folder); files that table has already loaded are skipped, so rerunning or
-    restarting after a stop loads every file exactly once.  Returns the table.
+    session's checkpoint folder), and invalid lines into its quarantine in the same load.  Files that
+    the table has already loaded are skipped, so rerunning or restarting after a stop loads every file
+    exactly once.  Returns the table.
     """
     output_path = output_path or run_folder(spark, "feed-ingest")
-    _load(spark, data_dir, output_path, FD.ingest_rows)
+    _load(spark, data_dir, output_path)
     return FL.read_loaded(spark, output_path, ROWS_SCHEMA, FD.INGEST_COLUMNS)
 
 
 def shipment_feed_rejects(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Quarantine of invalid feed lines with the first failed check, loaded like the typed rows."""
-    output_path = output_path or run_folder(spark, "feed-rejects")
-    _load(spark, data_dir, output_path, FD.reject_rows)
-    return FL.read_loaded(spark, output_path, REJECTS_SCHEMA, REJECT_COLUMNS)
+    """The quarantine of the same load: invalid feed lines with the first failed check."""
+    output_path = output_path or run_folder(spark, "feed-ingest")
+    _load(spark, data_dir, output_path)
+    return FL.read_loaded(spark, output_path, REJECTS_SCHEMA, REJECT_COLUMNS, FL.QUARANTINE_DIR)
 
 
 def feed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

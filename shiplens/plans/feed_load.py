@@ -21,21 +21,17 @@ from pyspark.sql import functions as F
 from shiplens.operators.joins import broadcast_if_small
 from shiplens.sources import feed as FD
 from shiplens.sources.feed import new_deliveries
+from shiplens.sources.files import parquet_or_empty
 from shiplens.sources.tables import SHIPMENT_COLUMNS, SHIPMENTS_SCHEMA
 
 REGISTRY_DIR = "_loads"
+QUARANTINE_DIR = "_rejects"
 REGISTRY_SCHEMA = "file_name string, received_at timestamp_ntz, load_id string"
 
 
 def registry(spark: SparkSession, table_path: str) -> DataFrame:
     """Committed loads of the table: one row per loaded file (and one per load without files)."""
-    path = os.path.join(table_path, REGISTRY_DIR)
-    try:
-        df = spark.read.schema(REGISTRY_SCHEMA).parquet(path)
-        df.limit(0).collect()
-        return df
-    except Exception:
-        return spark.createDataFrame([], REGISTRY_SCHEMA)
+    return parquet_or_empty(spark, os.path.join(table_path, REGISTRY_DIR), REGISTRY_SCHEMA)
 
 
 def commit(spark: SparkSession, table_path: str, load_id: str, files: DataFrame) -> None:
@@ -43,12 +39,19 @@ def commit(spark: SparkSession, table_path: str, load_id: str, files: DataFrame)
     entries = files.select("file_name", "received_at").withColumn("load_id", F.lit(load_id))
     if entries.isEmpty():
         entries = spark.createDataFrame([(None, None, load_id)], REGISTRY_SCHEMA)
-    entries.write.mode("append").partitionBy("load_id").parquet(os.path.join(table_path, REGISTRY_DIR))
+    # One file, which appears whole or not at all; it has a row for each loaded file.
+    entries.coalesce(1).write.mode("append").partitionBy("load_id").parquet(os.path.join(table_path, REGISTRY_DIR))
 
 
-def append_load(spark: SparkSession, table_path: str, rows: DataFrame, files: DataFrame | None = None) -> str:
-    """Append ``rows`` as a new committed load of the table at ``table_path``; returns its ``load_id``."""
+def append_load(spark: SparkSession, table_path: str, rows: DataFrame, files: DataFrame | None = None,
+                rejects: DataFrame | None = None) -> str:
+    """Append ``rows`` as a new committed load of the table at ``table_path``; returns its ``load_id``.
+
+    ``rejects`` are committed with them, in the table's quarantine.
+    """
     load_id = uuid.uuid4().hex
+    if rejects is not None:
+        rejects.write.mode("overwrite").parquet(os.path.join(table_path, QUARANTINE_DIR, f"load_id={load_id}"))
     rows.write.mode("overwrite").parquet(os.path.join(table_path, f"load_id={load_id}"))
     if files is None:
         files = spark.createDataFrame([], "file_name string, received_at timestamp_ntz")
@@ -56,14 +59,9 @@ def append_load(spark: SparkSession, table_path: str, rows: DataFrame, files: Da
     return load_id
 
 
-def read_loaded(spark: SparkSession, table_path: str, schema: str, columns: list[str]) -> DataFrame:
-    """Rows of every committed load of the table (``schema`` without ``load_id``)."""
-    full = f"{schema}, load_id string"
-    try:
-        data = spark.read.schema(full).option("basePath", table_path).parquet(table_path)
-        data.limit(0).collect()
-    except Exception:
-        return spark.createDataFrame([], schema)
+def read_loaded(spark: SparkSession, table_path: str, schema: str, columns: list[str], folder: str = "") -> DataFrame:
+    """Rows of every committed load of the table, or of its ``folder`` (``schema`` without ``load_id``)."""
+    data = parquet_or_empty(spark, os.path.join(table_path, folder) if folder else table_path, f"{schema}, load_id string")
     committed = registry(spark, table_path).select("load_id").distinct()
     return data.join(broadcast_if_small(committed), on="load_id", how="left_semi").select(*columns)
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shiplens.operators import flags as FL
+from shiplens.operators.materialize import checkpointed
 from shiplens.sources import tables
 from shiplens.session import run_folder
-from shiplens.sources.files import read_csv, write_csv
+from shiplens.sources.files import write_csv
 
 
 def account_tenure_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +49,15 @@ def margin_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_flag_report(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The flag job: tiers, new-tier flag and outlier margin, reporting rows that just reached Tier 2 or 3.
 
-    Fences come from all rows before the tier filter.  The report is written as CSV with a header
-    to ``output_path`` (default: a new run folder under the session's checkpoint folder) and read
-    back; the outlier count, largest and smallest are :func:`margin_outlier_summary`.
+    Fences come from all rows before the tier filter.  Below ``output_path`` (default: a new run
+    folder under the session's checkpoint folder) the report is written as ``accounts``, and the
+    count, largest and smallest margin outlier as ``margin_outliers``, both CSV with a header.
     """
     acc = tables.accounts(spark, data_dir)
     fences = FL.iqr_fences(acc, "margin")
     flagged = FL.outlier_column(FL.with_tiers(acc), "margin", fences, "margin_outlier")
-    report = FL.new_tier_rows(flagged)
+    report = checkpointed(FL.new_tier_rows(flagged))
     output_path = output_path or run_folder(spark, "account-flag-report")
-    write_csv(report, output_path)
-    return read_csv(spark, output_path, report.schema)
+    write_csv(report, os.path.join(output_path, "accounts"))
+    write_csv(FL.outlier_summary(FL.outliers(acc, "margin", fences), "margin"), os.path.join(output_path, "margin_outliers"), single_file=True)
+    return report

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplens.functions.dates import as_date, calendar_day
-from shiplens.operators import alerts as ops
+from shiplens.operators import comparisons as ops
 from shiplens.operators import directory as D
 from shiplens.operators import periods as P
 from shiplens.operators import ranking as R
@@ -23,7 +23,7 @@ from shiplens.plans import DEFAULT_AS_OF
 from shiplens.plans.shipments import unassigned_active_companies_from
 from shiplens.sources import tables
 from shiplens.session import run_folder
-from shiplens.sources.files import read_csv, write_csv
+from shiplens.sources.files import write_csv
 
 # Report column of each alert's status, in report order.
 STATUS_COLUMNS = [
@@ -80,7 +80,7 @@ def statuses_by_company(results: DataFrame) -> DataFrame:
     )
 
 
-def attach_alerts(shipments: DataFrame, statuses: DataFrame) -> DataFrame:
+def attach_statuses(shipments: DataFrame, statuses: DataFrame) -> DataFrame:
     """Every shipment row with its company's five statuses (null for rows without a company).
 
     The statuses are one row per company, materialised and broadcast after a size check, so the
@@ -96,7 +96,9 @@ def attach_alerts(shipments: DataFrame, statuses: DataFrame) -> DataFrame:
 def period_extracts(shipments: DataFrame, periods: DataFrame, lifespan: DataFrame) -> DataFrame:
     """Raw shipment rows tagged with every (alert, period) whose days hold the row's date."""
     calendar = P.period_calendar(periods).select("alert", "period", "day")
-    rows = V.with_lifespan(shipments.select(*EXTRACT_COLUMNS[:6]), lifespan)
+    days = calendar.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    covered = V.within_days(shipments, days["first"], days["last"])  # reaches the scan
+    rows = V.with_lifespan(covered.select(*EXTRACT_COLUMNS[:6]), lifespan)
     tagged = rows.withColumn("day", calendar_day(F.col("date_generated"))).join(F.broadcast(calendar), on="day")
     return tagged.select(*EXTRACT_COLUMNS)
 
@@ -105,24 +107,24 @@ def company_alert_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
                          sort_output: bool = False) -> DataFrame:
     """The whole alert job at ``as_of``.
 
-    Writes ``company_alerts`` (the report, CSV), ``date_intervals`` (the five-row period table,
+    Writes ``alert_report`` (the report, CSV), ``date_intervals`` (the five-row period table,
     CSV) and ``period_extracts`` (raw rows of both periods of each alert, Parquet partitioned by
     alert and period: ten extracts) below ``output_dir`` (default: a new run folder under the session's
-    checkpoint folder) and returns the report read back from its file.  ``sort_output`` writes
+    checkpoint folder) and returns the report's rows.  ``sort_output`` writes
     the report ordered by company (a range-partitioned sort at the sink).
     """
     rows = P.period_rows([as_date(as_of)])
     periods = P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA)
     ship = tables.shipments(spark, data_dir)
     rollup = checkpointed(V.company_rollup(ship))
-    report = build_alert_report(ship, _sales_reps(spark, data_dir), periods, rows, rollup)
+    report = checkpointed(build_alert_report(ship, _sales_reps(spark, data_dir), periods, rows, rollup))
     output_dir = output_dir or run_folder(spark, "company-alert-report")
-    report_path = os.path.join(output_dir, "company_alerts")
+    report_path = os.path.join(output_dir, "alert_report")
     write_csv(report.orderBy("company") if sort_output else report, report_path)
     write_csv(periods.drop("as_of"), os.path.join(output_dir, "date_intervals"), single_file=True)
     extracts = period_extracts(ship, periods, rollup.select("company", "first_date", "last_date"))
     extracts.write.mode("overwrite").partitionBy("alert", "period").parquet(os.path.join(output_dir, "period_extracts"))
-    return read_csv(spark, report_path, report.schema)
+    return report
 
 
 def alert_period_extracts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
@@ -137,7 +139,7 @@ def alert_period_extracts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     out = period_extracts(ship, periods, V.company_lifespan(ship))
     output_dir = output_dir or run_folder(spark, "alert-period-extracts")
     out.write.mode("overwrite").partitionBy("alert", "period").parquet(output_dir)
-    return spark.read.parquet(output_dir).select(*EXTRACT_COLUMNS)
+    return spark.read.schema(out.schema).parquet(output_dir).select(*EXTRACT_COLUMNS)
 
 
 def _report(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
@@ -170,9 +172,9 @@ def unassigned_active_companies(spark: SparkSession, data_dir: str, as_of=DEFAUL
     return unassigned_active_companies_from(tables.shipments(spark, data_dir), _sales_reps(spark, data_dir), as_of)
 
 
-def shipments_with_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def shipments_with_statuses(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every shipment row with its company's five alert statuses at ``as_of``."""
     rows = P.period_rows([as_date(as_of)])
     periods = P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA)
     ship = tables.shipments(spark, data_dir)
-    return attach_alerts(ship, statuses_by_company(ops.alert_results(ship, periods, rows)))
+    return attach_statuses(ship, statuses_by_company(ops.alert_results(ship, periods, rows)))

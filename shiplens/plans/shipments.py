@@ -141,11 +141,12 @@ def top_companies_by_charge(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     """
     run = as_date(as_of)
     s = V.within_days(tables.shipments(spark, data_dir), run - _dt.timedelta(days=365), run - _dt.timedelta(days=1))
-    totals = s.where(F.col("company").isNotNull()).groupBy("company").agg(V.charge_total().alias("total_charge"))
+    # Saved, so that both uses see the same sums: doubles depend on the order in which they are added.
+    totals = checkpointed(s.where(F.col("company").isNotNull()).groupBy("company").agg(V.charge_total().alias("total_charge")))
     kth = totals.orderBy(F.col("total_charge").desc()).limit(k).agg(F.min("total_charge").alias("_kth"))
     top = totals.where(F.col("total_charge") >= kth.scalar())
     rank = F.rank().over(Window.orderBy(F.col("total_charge").desc()))
-    return top.select("company", "total_charge", rank.cast("int").alias("rank"))
+    return top.select("company", "total_charge", rank.cast("int").alias("rank")).where(F.col("rank") <= k)
 
 
 def approx_distinct_bols(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

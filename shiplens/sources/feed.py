@@ -47,7 +47,7 @@ _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _BLANK = r"^\s*$"
 # Accepted date forms: yyyy-MM-dd HH:mm:ss, yyyy-MM-dd and MM/dd/yyyy HH:mm.
-_ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 _ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 _US_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 
@@ -97,41 +97,36 @@ def checked_lines(feed: DataFrame, spark=None) -> DataFrame:
 
     Columns: file_name, line_no, received_at, line, is_first, the typed fields and ``reason``
     (null for a valid line, else the first failed check).  The distinct headers are a handful of
-    layouts; each layout is parsed with its own explicit schema and the layouts are unioned.
+    layouts, each with its own explicit schema; one scan parses every line by its file's layout.
     """
-    spark = spark or feed.sparkSession
     heads = deliveries(feed)
     layouts = [r["header"] for r in heads.select("header").distinct().collect()]
     data = feed.where((F.col("line_no") > 1) & ~F.col("line").rlike(_BLANK))
     data = data.join(broadcast_if_small(heads), on=["file_name", "received_at"])
-    parts = []
-    for header in sorted(h for h in layouts if h is not None):
+
+    def fields(header: str) -> Column:
+        """The line's fields by output column, and whether their number differs from the header's."""
         names = header_fields(header)
-        slots = [f"f{i}" for i in range(len(names))]
-        schema = ", ".join(f"{s} string" for s in slots) + ", _malformed string"
-        rows = data.where(F.col("header") == header)
-        parsed = rows.select(
-            "file_name", "line_no", "received_at", "line", "is_first",
-            F.from_csv(F.col("line"), schema, _CSV_OPTIONS).alias("_r"),
-        )
-        fields = {FIELD_COLUMNS.get(n, n): F.col(f"_r.{s}") for n, s in zip(names, slots)}
-        raw = [fields.get(c, F.lit(None).cast("string")).alias(f"raw_{c}") for c in TYPED_COLUMNS]
-        parts.append(parsed.select(
-            "file_name", "line_no", "received_at", "line", "is_first",
-            F.col("_r._malformed").isNotNull().alias("_bad_count"), *raw,
-        ))
-    if not parts:
-        empty = spark.createDataFrame([], "file_name string, line_no bigint, received_at timestamp_ntz, line string")
-        return validate(empty.select("*", F.lit(True).alias("is_first"), F.lit(False).alias("_bad_count"),
-                                     *[F.lit(None).cast("string").alias(f"raw_{c}") for c in TYPED_COLUMNS]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return validate(out)
+        schema = ", ".join(f"f{i} string" for i in range(len(names))) + ", _malformed string"
+        at = {FIELD_COLUMNS.get(n, n): f"f{i}" for i, n in enumerate(names)}
+        # Inside a one-element array, so that the line is parsed once for all its fields.
+        return F.transform(F.array(F.from_csv(F.col("line"), schema, _CSV_OPTIONS)), lambda r: F.struct(
+            r["_malformed"].isNotNull().alias("_bad_count"),
+            *[(r[at[c]] if c in at else F.lit(None).cast("string")).alias(f"raw_{c}") for c in TYPED_COLUMNS],
+        ))[0]
+
+    known = [h for h in sorted(h for h in layouts if h is not None)]
+    nothing = F.struct(F.lit(False).alias("_bad_count"), *[F.lit(None).cast("string").alias(f"raw_{c}") for c in TYPED_COLUMNS])
+    parsed = F.coalesce(*[F.when(F.col("header") == h, fields(h)) for h in known], nothing)
+    data = data.where(F.col("header").isNotNull())
+    return validate(data.select("file_name", "line_no", "received_at", "line", "is_first", parsed.alias("_r")).select("*", "_r.*"))
 
 
 def validate(raw: DataFrame) -> DataFrame:
-    """Type the raw text fields and name the first failed check."""
+    """Type the raw text fields and name the first failed check.
+
+    A week number that is an integer too large for the column passes and becomes null.
+    """
     date_text, charge_text = F.col("raw_date_generated"), money_text(F.col("raw_charge"))
     weight_text, week_text = money_text(F.col("raw_total_weight")), F.col("raw_week_num")
     ts = parse_feed_time(date_text)
@@ -152,7 +147,7 @@ def validate(raw: DataFrame) -> DataFrame:
         F.col("raw_mode").alias("mode"),
         F.when(charge_ok, F.nullif(charge_text, F.lit("")).cast("double")).alias("charge"),
         ts.alias("date_generated"),
-        F.when(week_ok, week_text.cast("int")).alias("week_num"),
+        F.when(week_ok, week_text.try_cast("int")).alias("week_num"),
         F.col("raw_cleaned_carrier").alias("cleaned_carrier"),
         F.when(weight_ok, F.nullif(weight_text, F.lit("")).cast("double")).alias("total_weight"),
         F.col("raw_notes").alias("notes"),

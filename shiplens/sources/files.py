@@ -7,6 +7,7 @@ group is read with its own column names, then the groups are unioned by name.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,3 +111,16 @@ def bill_of_lading_records_from_csv(spark: SparkSession, path: str) -> DataFrame
         c = F.col(name) if name in raw.columns else F.lit(None)
         cols.append((c.try_cast(typ) if typ != "string" else c.cast("string")).alias(name))
     return raw.select(*cols)
+
+
+def parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one when nothing has been written there yet.
+
+    Any other failure is raised: taking a storage fault for an empty table would load data twice.
+    """
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shiplens.functions.stats import paired_t_from_sums, with_student_t_p
-from shiplens.operators import alerts as ops
+from shiplens.operators import comparisons as ops
 from shiplens.operators import periods as P
 from tests.helpers import paired_t, ship, shipments_df, t_two_sided_p
 
@@ -17,7 +17,7 @@ D = dt.date
 
 
 def test_period_bounds_for_a_run_on_the_first_of_december():
-    got = {a.name: P.period_bounds(a, D(2023, 12, 1)) for a in P.ALERTS}
+    got = {a.name: P.period_bounds(a, D(2023, 12, 1)) for a in P.COMPARISONS}
     assert got["Monthly YOY Alert"] == (D(2023, 11, 1), D(2023, 11, 30), D(2022, 11, 1), D(2022, 11, 30))
     assert got["YOY Alert"] == (D(2022, 12, 1), D(2023, 11, 30), D(2021, 12, 1), D(2022, 11, 30))
     assert got["Six-Monthly Alert"] == (D(2023, 6, 2), D(2023, 11, 30), D(2022, 12, 2), D(2023, 6, 1))
@@ -31,8 +31,8 @@ def test_a_year_is_365_days_even_across_a_leap_day():
     assert (ps, pe) == (D(2023, 2, 14), D(2023, 3, 15))
 
 
-def _run(spark, rows, as_of, alerts=P.ALERTS):
-    prow = P.period_rows([as_of], alerts)
+def _run(spark, rows, as_of, comparisons=P.COMPARISONS):
+    prow = P.period_rows([as_of], comparisons)
     periods = P.rows_frame(spark, prow, P.PERIOD_TABLE_SCHEMA)
     res = ops.alert_results(shipments_df(spark, rows), periods, prow)
     return {(r.company, r.alert): r for r in res.collect()}
@@ -181,7 +181,7 @@ def _brute_force(rows, as_of):
         for r in mine:
             if r[1] is not None and r[4] is not None:
                 per_day[r[4].date()] = per_day.get(r[4].date(), 0) + 1
-        for spec in P.ALERTS:
+        for spec in P.COMPARISONS:
             rs, re_, ps, pe = P.period_bounds(spec, as_of)
             rec = [per_day.get(rs + dt.timedelta(days=k), 0) for k in range(spec.n_days)]
             prev = [per_day.get(ps + dt.timedelta(days=k), 0) for k in range(spec.n_days)]

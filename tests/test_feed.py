@@ -150,3 +150,35 @@ def test_batch_ingest_loads_each_file_once_across_reruns(spark, sf001, tmp_path)
     first = feed_jobs.shipment_feed_ingest(spark, sf001, output_path=out).count()
     again = feed_jobs.shipment_feed_ingest(spark, sf001, output_path=out).count()
     assert first == again > 0
+
+
+def test_seconds_and_large_week_numbers(spark):
+    from shiplens.sources.feed import checked_lines
+
+    head = "Company,Bill of Lading,Mode,Charge,Date Generated,Week Num,Cleaned Carrier,Total Weight"
+    lines = [head, "A,B1,LTL,1,2024-01-02 10:00:60,1,C,1", "A,B2,LTL,1,2024-01-02 10:00:59,3000000000,C,1"]
+    feed = spark.createDataFrame([("f", i, dt.datetime(2024, 1, 3), t) for i, t in enumerate(lines, 1)],
+                                 "file_name string, line_no bigint, received_at timestamp_ntz, line string")
+    got = {r.bol: (r.reason, r.week_num) for r in checked_lines(feed).collect()}
+    assert got == {"B1": ("bad_date", 1), "B2": (None, None)}
+
+
+def test_a_storage_fault_is_not_an_empty_registry(spark, tmp_path, sf0001):
+    from shiplens.plans import feed, feed_load
+
+    feed.shipment_feed_ingest(spark, sf0001, str(tmp_path))
+    assert len(list((tmp_path / feed_load.REGISTRY_DIR).glob("load_id=*/*.parquet"))) == 1
+    for f in (tmp_path / feed_load.REGISTRY_DIR).glob("load_id=*/*"):
+        f.write_bytes(b"not a table")
+    with pytest.raises(Exception, match="(?i)parquet|checksum"):
+        feed.shipment_feed_ingest(spark, sf0001, str(tmp_path))
+
+
+def test_one_load_fills_table_and_quarantine(spark, tmp_path, sf0001):
+    from shiplens.plans import feed, feed_load
+
+    rows = feed.shipment_feed_ingest(spark, sf0001, str(tmp_path)).count()
+    rejected = feed.shipment_feed_rejects(spark, sf0001, str(tmp_path))
+    assert rejected.count() == feed.shipment_feed_rejects(spark, sf0001).count() > 0
+    assert feed.shipment_feed_ingest(spark, sf0001, str(tmp_path)).count() == rows
+    assert feed_load.registry(spark, str(tmp_path)).select("load_id").distinct().count() == 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shiplens.functions.tiers import tenure_tier, tier_change_flag
 from shiplens.operators import directory as D
+from shiplens.operators import matching as M
 from shiplens.operators import flags as FL
 from shiplens.operators import ranking as R
 from shiplens.operators import volume as V
@@ -79,11 +80,18 @@ def test_alias_rules_apply_in_order_and_once(spark):
     assert final([(1, "K\\Retail", "K")]) == {"K\\Retail": "K"}
 
 
-def test_alias_resolution_by_steps_agrees(spark):
-    rows = [(1, "B", "A"), (2, "A", "B"), (3, "X", "Y"), (4, "Y", "Z"), (5, "Q", "X")]
-    a = {r.alias: r.final_name for r in D.resolve_alias_rules(_rules(spark, rows)).collect()}
-    b = {r.alias: r.final_name for r in D._resolve_by_steps(_rules(spark, rows), 100).collect()}
-    assert a == b
+def test_an_alias_with_two_rules_takes_the_first_that_comes_up(spark):
+    def final(rows):
+        return {r.alias: r.final_name for r in D.resolve_alias_rules(_rules(spark, rows)).collect()}
+
+    assert final([(1, "A", "B"), (2, "A", "C")]) == {"A": "B"}
+    assert final([(1, "A", "B"), (2, "A", "C"), (3, "B", "A"), (4, "A", "D")]) == {"A": "D", "B": "D"}
+
+
+def test_a_chain_of_a_thousand_rules(spark):
+    rules = _rules(spark, [(i, f"n{i}", f"n{i + 1}") for i in range(1000)])
+    assert {r.final_name for r in D.resolve_alias_rules(rules).collect()} == {"n1000"}
+    assert {(r.cluster, r.cluster_size) for r in D.name_clusters(rules).collect()} == {("n0", 1001)}
 
 
 def test_first_directory_row_wins_and_manual_rows_come_last(spark):
@@ -170,11 +178,11 @@ def test_typed_records_from_csv_by_header_name(spark, tmp_path):
 
 
 def test_statuses_attach_to_every_shipment_row(spark):
-    from shiplens.plans.report import STATUS_COLUMNS, attach_alerts
+    from shiplens.plans.report import STATUS_COLUMNS, attach_statuses
 
     rows = [ship("A", DAY), ship("A", DAY), ship(None, DAY), ship("B", DAY)]
     statuses = spark.createDataFrame([("A",) + ("Not Enough Data",) * 5], ", ".join(["company string"] + [f"{c} string" for c, _ in STATUS_COLUMNS]))
-    out = attach_alerts(shipments_df(spark, rows), statuses).collect()
+    out = attach_statuses(shipments_df(spark, rows), statuses).collect()
     assert len(out) == 4
     assert sorted((r.company or "", r.monthly_alert or "") for r in out) == [("", ""), ("A", "Not Enough Data"), ("A", "Not Enough Data"), ("B", "")]
 
@@ -193,13 +201,11 @@ def test_alias_rules_match_a_sequential_walk_on_random_rules(spark):
     rng = random.Random(11)
     names = [f"N{i}" for i in range(8)]
     for _ in range(6):
-        aliases = rng.sample(names, rng.randint(1, 7))
+        aliases = rng.choices(names, k=rng.randint(1, 14))  # an alias may have several rules
         seqs = rng.sample(range(1, 50), len(aliases))
         rules = [(s, a, rng.choice(names)) for s, a in zip(seqs, aliases)]
         want = {a: _apply_in_order(rules, a) for _, a, _ in rules}
-        df = _rules(spark, rules)
-        assert {r.alias: r.final_name for r in D.resolve_alias_rules(df).collect()} == want
-        assert {r.alias: r.final_name for r in D._resolve_by_steps(df, 100).collect()} == want
+        assert {r.alias: r.final_name for r in D.resolve_alias_rules(_rules(spark, rules)).collect()} == want
 
 
 def test_rep_assignment_and_clusters_match_brute_force_on_random_tables(spark):
@@ -244,3 +250,11 @@ def test_rep_assignment_and_clusters_match_brute_force_on_random_tables(spark):
     expect = {n: (min(g), len(g)) for g in groups.values() for n in g}
     got = {r.name: (r.cluster, r.cluster_size) for r in D.name_clusters(_rules(spark, rules)).collect()}
     assert got == expect
+
+
+def test_numbered_and_short_names_do_not_match_their_neighbours(spark):
+    targets = M.shipment_targets(shipments_df(spark, [ship("Store 12", dt.date(2024, 1, 1)), ship("Acme Tools", dt.date(2024, 1, 1)), ship("ABC", dt.date(2024, 1, 1))]))
+    names = spark.createDataFrame([("crm", n) for n in ("Store 13", "Stor 12", "Acme Tool", "ABD")], "source string, name string")
+    none = spark.createDataFrame([], "alias string, final_name string")
+    got = {r.name: r.matched_company for r in M.match_names(names, targets, none).collect()}
+    assert got == {"Store 13": None, "Stor 12": "Store 12", "Acme Tool": "Acme Tools", "ABD": None}

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from shiplens.plans import alerts, flags, quality, report, shipments
+from shiplens.plans import comparisons, flags, quality, report, shipments
 
 
 def _plan(df) -> str:
@@ -16,7 +16,7 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", [
-    alerts.company_alert_statuses, alerts.paired_ttest_stats, shipments.company_rollup, shipments.company_volume_rank,
+    comparisons.company_alert_statuses, comparisons.paired_ttest_stats, shipments.company_rollup, shipments.company_volume_rank,
     flags.accounts_with_margin_outliers, quality.charge_per_weight_outliers, quality.company_name_variants,
     report.rep_book_volume,
 ], ids=lambda f: f.__name__)
@@ -27,7 +27,7 @@ def test_no_python_evaluation(spark, sf001, job):
 
 
 def test_alert_scan_reads_few_columns_and_only_the_period_days(spark, sf001):
-    plan = _plan(alerts.alert_monthly(spark, sf001))
+    plan = _plan(comparisons.alert_monthly(spark, sf001))
     assert "GreaterThanOrEqual(date_generated,2024-05-02T00:00)" in plan
     assert "LessThan(date_generated,2024-07-01T00:00)" in plan
     assert "ReadSchema: struct<company:string,bol:string,date_generated:timestamp_ntz>" in plan

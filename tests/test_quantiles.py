@@ -1,4 +1,4 @@
-"""Exact quantiles on both plans (one window per group, and range-partitioned ranks) against numpy."""
+"""Exact and approximate quantiles against numpy."""
 
 import numpy as np
 import pytest
@@ -18,16 +18,25 @@ rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(),
 @given(rows, st.booleans(), st.integers(1, 9))
 def test_exact_quantiles_match_numpy(spark, data, grouped, parts):
     df = spark.createDataFrame(data, "g string, v double")
-    for small in (10**6, 0):
-        out = exact_quantiles(df, "v", FRACTIONS, ["g"] if grouped else [], partitions=parts, small_input_rows=small).collect()
-        for row in out:
-            xs = np.array([v for g, v in data if (not grouped or g == row["g"]) and v is not None and v == v])
-            if len(xs) == 0:
-                assert row["n"] == 0
-                continue
-            assert row["n"] == len(xs)
-            for name, (a, b) in FRACTIONS.items():
-                assert row[name] == pytest.approx(float(np.quantile(xs, a / b)), rel=1e-12, abs=1e-9)
+    out = exact_quantiles(df, "v", FRACTIONS, ["g"] if grouped else [], partitions=parts).collect()
+    for row in out:
+        xs = np.array([v for g, v in data if (not grouped or g == row["g"]) and v is not None and v == v])
+        if len(xs) == 0:
+            assert row["n"] == 0
+            continue
+        assert row["n"] == len(xs)
+        for name, (a, b) in FRACTIONS.items():
+            assert row[name] == pytest.approx(float(np.quantile(xs, a / b)), rel=1e-12, abs=1e-9)
+
+
+def test_quantiles_do_not_depend_on_exchange_reuse(spark):
+    df = spark.range(5000).selectExpr("cast((id * 7919) % 1009 as double) / 7 as v")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        row = exact_quantiles(df, "v", {"q1": (1, 4)}, partitions=7).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert row["q1"] == pytest.approx(float(np.quantile([(i * 7919) % 1009 / 7 for i in range(5000)], 0.25)))
 
 
 def test_approx_quantiles_are_values_of_the_data(spark):

@@ -1,8 +1,10 @@
 """The alert report agrees with the queries it is made of, after its write and read back."""
 
+import datetime as dt
 import os
 
-from shiplens.plans import alerts, directory, report, shipments
+from shiplens.plans import comparisons, directory, flags, report, shipments
+from tests.helpers import ship, write_tables
 
 
 def test_report_columns_match_their_queries(spark, odd_dir, tmp_path):
@@ -19,7 +21,7 @@ def test_report_columns_match_their_queries(spark, odd_dir, tmp_path):
     reps = {r.company: r.sales_rep for r in directory.company_sales_rep(spark, odd_dir).collect()}
     assert {c: r.sales_rep for c, r in rep.items()} == {c: reps.get(c, "Unassigned") for c in rep}
     columns = dict(report.STATUS_COLUMNS)
-    for r in alerts.company_alert_statuses(spark, odd_dir).collect():
+    for r in comparisons.company_alert_statuses(spark, odd_dir).collect():
         col = [k for k, v in columns.items() if v == r.alert][0]
         assert getattr(rep[r.company], col) == r.status
     assert sorted(n for n in os.listdir(tmp_path / "period_extracts") if n.startswith("alert=")) == sorted(
@@ -27,3 +29,18 @@ def test_report_columns_match_their_queries(spark, odd_dir, tmp_path):
     )
     periods = spark.read.option("header", "true").csv(str(tmp_path / "date_intervals"))
     assert periods.count() == 5
+
+
+def test_reports_keep_names_that_csv_would_change(spark, tmp_path):
+    odd = ["", "two\nlines", " spaces ", 'a "quoted", name']
+    day = dt.date(2024, 6, 20)
+    accounts = [(n, i, 13.0, 1.0, "r", 1.0, "f") for i, n in enumerate(odd)]
+    folder = write_tables(spark, str(tmp_path / "in"), shipments=[ship(n, day) for n in odd], accounts=accounts)
+    assert {r.company for r in report.company_alert_report(spark, folder).collect()} == set(odd)
+    out = str(tmp_path / "flags")
+    assert {r.company for r in flags.account_flag_report(spark, folder, out).collect()} == set(odd)
+    assert spark.read.option("header", "true").csv(out + "/margin_outliers").first()["outlier_count"] == "0"
+
+
+def test_extracts_of_a_date_without_shipments(spark, odd_dir):
+    assert report.alert_period_extracts(spark, odd_dir, as_of="1990-01-01").count() == 0
