@@ -27,7 +27,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A piece takes a round of the query for each merge.  The encoding's own library handles longer ones.
 LONGEST = 256
 #: A worker remembers at most this many parts of texts, and begins anew beyond it.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 _TEXTS = 400  # texts whose new pieces are encoded together
 _LETTERS = 2_000_000  # a longer text is encoded on its own
 
@@ -76,6 +76,8 @@ class Encoder:
         #: part of a text -> its ids (little-endian, 32 bits each) and the bytes that they decode to
         self.first: dict[str, tuple[bytes, bytes]] = {}
         self.known: dict[str, tuple[bytes, bytes]] = {}
+        #: the same for pieces, of which parts have many in common
+        self.encoded: dict[str, tuple[bytes, bytes]] = {}
 
     def _table(self, name: str, **columns: pa.Array) -> None:
         self.db.register("arrow", pa.table(columns))
@@ -122,7 +124,10 @@ class Encoder:
         self.first = {}
         new = {part: self.pieces.findall(" " + part) for part in {p for parts in split for p in parts[1:]}.difference(self.known)}
         first = {part: self.pieces.findall(part) for part in {parts[0] for parts in split}}
-        pieces = self.encode_pieces(list({p for found in (new, first) for ps in found.values() for p in ps}))
+        if len(self.encoded) > REMEMBERED:
+            self.encoded.clear()
+        pieces = self.encoded
+        pieces |= self.encode_pieces(list({p for found in (new, first) for ps in found.values() for p in ps}.difference(pieces)))
         for target, found in ((self.known, new), (self.first, first)):
             for part, ps in found.items():
                 both = [pieces[p] for p in ps]
