@@ -7,6 +7,7 @@ the lifespan for the history gate and as the counts for the rank.
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,11 @@ from shiplens.operators import directory as D
 from shiplens.operators import periods as P
 from shiplens.operators import ranking as R
 from shiplens.operators import volume as V
+from shiplens.operators.joins import small_side
+from shiplens.operators.matching import match_names, shipment_targets
 from shiplens.operators.materialize import checkpointed
 from shiplens.plans import DEFAULT_AS_OF
+from shiplens.plans.flags import account_flag_report
 from shiplens.plans.shipments import unassigned_active_companies_from
 from shiplens.sources import tables
 from shiplens.session import run_folder
@@ -37,6 +41,8 @@ REPORT_COLUMNS = [
     "company", "shipment_count", "first_date", "last_date", "total_charge", "mode", "week_num",
     *[c for c, _ in STATUS_COLUMNS], "volume_rank", "sales_rep",
 ]
+# Run dates of the history when none are given: the first of each month over a year.
+HISTORY_DATES = [_dt.date(2023 + m // 12, m % 12 + 1, 1) for m in range(6, 19)]
 EXTRACT_COLUMNS = [
     "company", "bol", "mode", "charge", "date_generated", "week_num", "first_date", "last_date", "alert", "period",
 ]
@@ -86,8 +92,6 @@ def attach_statuses(shipments: DataFrame, statuses: DataFrame) -> DataFrame:
     The statuses are one row per company, materialised and broadcast after a size check, so the
     shipment rows are never shuffled by company.
     """
-    from shiplens.operators.joins import small_side
-
     return shipments.join(small_side(statuses), on="company", how="left").select(
         *shipments.columns, *[c for c, _ in STATUS_COLUMNS]
     )
@@ -127,6 +131,47 @@ def company_alert_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     return report
 
 
+def customer_alert_history(spark: SparkSession, data_dir: str, run_dates=HISTORY_DATES, output_path: str | None = None) -> DataFrame:
+    """The alert report of every run date, each made only from rows loaded before that date.
+
+    The table at ``output_path`` (default: a new run folder under the session's checkpoint folder) is
+    partitioned by run date.  Running a date again replaces its rows and leaves the other dates.
+    Directory, rep fixes and alias rules are used as they are now.  Returns the whole table.
+    """
+    output_path = output_path or run_folder(spark, "alert-history")
+    ship, reps = tables.shipments(spark, data_dir), checkpointed(_sales_reps(spark, data_dir))
+    for run in map(as_date, run_dates):
+        rows = P.period_rows([run])
+        known = ship.where(F.col("loaded_at") < V.ts_literal(run))
+        report = build_alert_report(known, reps, P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA), rows)
+        report.write.mode("overwrite").parquet(os.path.join(output_path, f"run_date={run}"))
+    history = spark.read.option("basePath", output_path).parquet(output_path)
+    return history.select(F.col("run_date").cast("date").alias("run_date"), *REPORT_COLUMNS)
+
+
+def account_review_list(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_path: str | None = None) -> DataFrame:
+    """Every account row that just reached a new tier, with the state of its shipment customer.
+
+    Account names are matched to shipment customers as in ``company_fuzzy_match``; without a match the
+    shipment columns are null.  The list is written as Parquet to ``output_path`` (default: a new run
+    folder under the session's checkpoint folder) and read back.
+    """
+    flagged = account_flag_report(spark, data_dir)
+    names = flagged.select(F.lit("accounts").alias("source"), F.col("company").alias("name"))
+    ship = tables.shipments(spark, data_dir)
+    matches = match_names(names, shipment_targets(ship), D.resolve_alias_rules(tables.company_aliases(spark, data_dir)))
+    customers = _report(spark, data_dir, as_of).withColumnRenamed("company", "shipment_company")
+    state = ["shipment_count", "last_date", "volume_rank", "sales_rep", *[c for c, _ in STATUS_COLUMNS]]
+    # One row per account name, so accounts are neither dropped nor multiplied.
+    known = matches.select(F.col("name").alias("company"), F.col("matched_company").alias("shipment_company")).join(
+        customers.select("shipment_company", *state), "shipment_company", "left")
+    out = flagged.join(small_side(known), "company", "left").select(
+        "company", "account_id", "region", "active_months", "margin", "flagged_tier", "margin_outlier", "shipment_company", *state)
+    output_path = output_path or run_folder(spark, "account-review")
+    out.write.mode("overwrite").parquet(output_path)
+    return spark.read.schema(out.schema).parquet(output_path)
+
+
 def alert_period_extracts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
     """Raw rows in each alert's recent and previous period, tagged for audit.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,11 @@ from shiplens.functions.text import mode_key
 from shiplens.operators import ranking as R
 from shiplens.operators import volume as V
 from shiplens.operators.materialize import checkpointed
+from shiplens.operators.ordering import numbered
 from shiplens.plans import DEFAULT_AS_OF
+from shiplens.session import run_folder
 from shiplens.sources import tables
+from shiplens.sources.files import write_csv
 
 
 def distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,15 +124,15 @@ def carrier_weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_yoy_growth(spark: SparkSession, data_dir: str, first_month=_dt.date(2022, 7, 1), last_month=_dt.date(2024, 6, 1)) -> DataFrame:
     """Each company's monthly count against the same month a year earlier, from ``first_month`` to ``last_month``."""
     lo, hi = as_date(first_month), as_date(last_month)
-    monthly = V.monthly_volume(tables.shipments(spark, data_dir)).select("company", "month", "shipment_count")
-    current = monthly.where(F.col("month").between(F.lit(lo), F.lit(hi)))
-    prior = monthly.select(
-        "company", F.add_months("month", 12).alias("month"), F.col("shipment_count").alias("prior_count")
-    ).where(F.col("month").between(F.lit(lo), F.lit(hi)))
-    j = current.join(prior, on=["company", "month"], how="full")
-    cur = F.coalesce(F.col("shipment_count"), F.lit(0)).cast("bigint")
-    pri = F.coalesce(F.col("prior_count"), F.lit(0)).cast("bigint")
-    out = j.select("company", "month", cur.alias("shipment_count"), pri.alias("prior_count"))
+    first, last = _dt.date(lo.year - 1, lo.month, 1), hi + _dt.timedelta(days=31)  # what lies beyond ``hi``'s month is dropped below
+    covered = V.within_days(tables.shipments(spark, data_dir), first, last)
+    monthly = V.monthly_volume(covered)
+    # Each month counts for itself and for the same month a year later.
+    count, none = F.col("shipment_count"), F.lit(0).cast("bigint")
+    uses = F.array(F.struct(F.col("month"), count.alias("now"), none.alias("before")),
+                   F.struct(F.add_months("month", 12).alias("month"), none.alias("now"), count.alias("before")))
+    used = monthly.select("company", F.inline(uses)).where(F.col("month").between(F.lit(lo), F.lit(hi)))
+    out = used.groupBy("company", "month").agg(F.sum("now").alias("shipment_count"), F.sum("before").alias("prior_count"))
     growth = F.when(F.col("prior_count") > 0, (F.col("shipment_count") - F.col("prior_count")) / F.col("prior_count"))
     return out.where((F.col("shipment_count") > 0) | (F.col("prior_count") > 0)).withColumn("growth", growth)
 
@@ -149,10 +153,33 @@ def top_companies_by_charge(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     return top.select("company", "total_charge", rank.cast("int").alias("rank")).where(F.col("rank") <= k)
 
 
-def approx_distinct_bols(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct bills of lading per company (HyperLogLog++, relative SD ``rsd``)."""
+def approx_distinct_bols(spark: SparkSession, data_dir: str, log_size: int = 14) -> DataFrame:
+    """Approximate distinct bills of lading per company.
+
+    HyperLogLog sketches of up to ``2 ** log_size`` registers (14: a relative error of about 0.8%), which
+    take little room for companies with few bills.
+    """
     s = tables.shipments(spark, data_dir).where(F.col("company").isNotNull())
-    return s.groupBy("company").agg(F.approx_count_distinct("bol", rsd).cast("bigint").alias("distinct_bols"))
+    bill = F.when(F.col("bol").isNotNull(), F.xxhash64("bol"))  # sketches leave out empty text, hashes don't
+    return s.groupBy("company").agg(F.hll_sketch_estimate(F.hll_sketch_agg(bill, log_size)).cast("bigint").alias("distinct_bols"))
+
+
+def shipment_history_export(spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2023) -> DataFrame:
+    """The whole history in date order, numbered from 1, as files to read from top to bottom.
+
+    Equal dates are ordered by company, bill, mode, charge and week; nulls come last.  Below
+    ``output_dir`` (default: a new run folder under the session's checkpoint folder) it writes
+    ``shipments``, and ``latest_weeks`` with each company's two latest weeks of ``year``, newest first.
+    The names of the CSV files follow the order of the rows.
+    """
+    ship = tables.shipments(spark, data_dir)
+    columns = ["company", "bol", "mode", "charge", "date_generated", "week_num"]
+    order = ["date_generated", "company", "bol", "mode", "charge", "week_num"]
+    history = numbered(ship.select(*columns), [F.asc_nulls_last(c) for c in order]).select("position", *columns)
+    output_dir = output_dir or run_folder(spark, "shipment-history")
+    write_csv(history, os.path.join(output_dir, "shipments"))
+    write_csv(V.latest_weeks(ship, year, 2).orderBy("company", F.desc("week_num")), os.path.join(output_dir, "latest_weeks"))
+    return history
 
 
 def approx_charge_quantiles_by_mode(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

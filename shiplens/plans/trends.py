@@ -34,7 +34,5 @@ def overall_trend_label(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def company_volume_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, horizon_days: int = 30) -> DataFrame:
-    """Expected shipments of each recently active company in the ``horizon_days`` from ``as_of``."""
-    ship = tables.shipments(spark, data_dir)
-    fitted = T.fit(T.trend_sums(ship, as_of))
-    return T.forecast(ship, fitted, as_of, horizon_days)
+    """Expected shipments of every company in the ``horizon_days`` from ``as_of``."""
+    return T.forecast(tables.shipments(spark, data_dir), as_of, horizon_days)

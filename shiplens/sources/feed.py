@@ -41,6 +41,9 @@ TYPED_COLUMNS = [
 ]
 INGEST_COLUMNS = ["file_name", "line_no", "received_at", *TYPED_COLUMNS]
 REJECT_REASONS = ["field_count", "bad_date", "bad_charge", "bad_weight", "bad_week"]
+# Reasons that concern nothing but a number, and the number columns.
+NUMBER_REASONS = ["bad_charge", "bad_weight", "bad_week"]
+NUMBERS = ["charge", "total_weight", "week_num"]
 
 _CSV_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed", "escape": '"', "quote": '"'}
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -126,6 +129,7 @@ def validate(raw: DataFrame) -> DataFrame:
     """Type the raw text fields and name the first failed check.
 
     A week number that is an integer too large for the column passes and becomes null.
+    ``unreadable`` lists the number columns whose text is neither empty nor a number.
     """
     date_text, charge_text = F.col("raw_date_generated"), money_text(F.col("raw_charge"))
     weight_text, week_text = money_text(F.col("raw_total_weight")), F.col("raw_week_num")
@@ -152,6 +156,7 @@ def validate(raw: DataFrame) -> DataFrame:
         F.when(weight_ok, F.nullif(weight_text, F.lit("")).cast("double")).alias("total_weight"),
         F.col("raw_notes").alias("notes"),
         reason.alias("reason"),
+        F.array_compact(F.array(*[F.when(~ok, name) for name, ok in zip(NUMBERS, (charge_ok, weight_ok, week_ok))])).alias("unreadable"),
     )
 
 
@@ -165,6 +170,17 @@ def reject_rows(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("is_first") & F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
+def repaired_rows(checked: DataFrame, zero: bool = True) -> DataFrame:
+    """Rejected lines that only have unreadable numbers, as typed rows; ``repaired`` names those numbers.
+
+    Unreadable and empty numbers alike become 0, or null without ``zero``.  So does a week number
+    too large for its column.
+    """
+    lines = checked.where(F.col("is_first") & F.col("reason").isin(NUMBER_REASONS))
+    numbers = {c: F.coalesce(F.col(c), F.lit(0)).cast(lines.schema[c].dataType) for c in NUMBERS} if zero else {}
+    return lines.withColumns(numbers).select(*INGEST_COLUMNS, F.col("unreadable").alias("repaired"))
+
+
 def file_inventory(feed: DataFrame, checked: DataFrame) -> DataFrame:
     """Audit of every delivery: layout system, line counts, valid and rejected lines, repeats."""
     keys = ["file_name", "received_at"]

@@ -7,30 +7,39 @@ group is read with its own column names, then the groups are unioned by name.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "false", "mode": "PERMISSIVE"}
+# An empty field is null and a quoted empty one is empty text: the marker below stands for null, as no field holds it.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\u0001", "mode": "PERMISSIVE"}
 # Written timestamps keep microseconds, so a report read back equals the one written.
 TIMESTAMP_FORMATS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 # Spark's CSV writer trims values by default; names such as 'Acme ' must be written as they are.
 KEEP_WHITESPACE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read CSV with a header; every column as text unless a schema is given."""
-    reader = spark.read.options(**CSV_OPTIONS).options(**TIMESTAMP_FORMATS).options(**KEEP_WHITESPACE)
+def read_csv(spark: SparkSession, path: str | list[str], schema=None, line_breaks: bool = True) -> DataFrame:
+    """Read CSV with a header; every column as text unless a schema is given.
+
+    Quoted fields may hold line breaks, so each file is read by one task.  Where none do,
+    ``line_breaks=False`` lets Spark split large files.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).options(**TIMESTAMP_FORMATS).options(**KEEP_WHITESPACE).option("multiLine", line_breaks)
     if schema:
         reader = reader.schema(schema)
     return reader.csv(path)
 
 
-def read_csv_folder(spark: SparkSession, folder: str, file_name_col: str | None = "file_name") -> DataFrame:
+def read_csv_folder(spark: SparkSession, folder: str, file_name_col: str | None = "file_name", row_no_col: str | None = None) -> DataFrame:
     """Stack every ``*.csv`` directly in ``folder`` aligning columns by header name (missing: null).
 
     Headers are read as the first line of each file (a small text scan); files sharing a header
-    are read together.  ``file_name_col`` keeps the source file name for ordering.
+    are read together.  ``file_name_col`` keeps the source file name, ``row_no_col`` a row's position
+    among the data rows of its file, from 1.  Quoted fields may hold line breaks.
     """
     glob = folder.rstrip("/") + "/*.csv"
     headers: dict[str, list[str]] = {}
@@ -38,10 +47,17 @@ def read_csv_folder(spark: SparkSession, folder: str, file_name_col: str | None
         headers.setdefault(header, []).append(path)
     parts = []
     for _, paths in sorted(headers.items()):
-        df = spark.read.options(**CSV_OPTIONS).csv(paths)
+        df = read_csv(spark, paths)
+        names = [F.col(f"`{c}`") for c in df.columns]
         if file_name_col:
-            df = df.withColumn(file_name_col, F.col("_metadata.file_name"))
-        parts.append(df)
+            # Spark gives names as in a URL, with a plain plus sign.
+            names.append(F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias(file_name_col))
+        if row_no_col:  # one task reads a whole file from top to bottom, so ids ascend within it
+            at = df.select(*names, F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at"))
+            row_no = F.row_number().over(Window.partitionBy("_file").orderBy("_at")).cast("bigint")
+            parts.append(at.withColumn(row_no_col, row_no).drop("_file", "_at"))
+        else:
+            parts.append(df.select(*names))
     if not parts:
         raise FileNotFoundError(f"no CSV files in {folder}")
     out = parts[0]
@@ -61,7 +77,7 @@ def _first_lines(spark: SparkSession, glob: str) -> list[tuple[str, str]]:
         F.monotonically_increasing_id().alias("_pos"),
     )
     first = lines.where(F.col("start") == 0).groupBy("path").agg(F.min_by("value", "_pos").alias("header"))
-    return [(r["path"], r["header"]) for r in first.collect()]
+    return [(unquote(r["path"]), r["header"]) for r in first.collect()]
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, partition_by=None) -> None:
