@@ -27,26 +27,28 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A piece takes a round of the query for each merge.  The encoding's own library handles longer ones.
 LONGEST = 256
 #: A worker remembers at most this many parts of texts, and begins anew beyond it.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 _TEXTS = 400  # texts whose new pieces are encoded together
 _LETTERS = 2_000_000  # a longer text is encoded on its own
 
+# ``spot`` holds a token's place in its piece below LONGEST and the piece's number above; so one sort serves all.
 ENCODE = f"""
 WITH RECURSIVE state AS (
-  SELECT piece, place, token, true AS open FROM letters
+  SELECT spot, token, true AS open FROM letters
   UNION ALL
-  SELECT piece, place, CASE WHEN place = best % {LONGEST} THEN (best // {LONGEST})::INT ELSE token END, best IS NOT NULL
-  FROM (
-    SELECT near.*, min(merges.rank::BIGINT * {LONGEST} + near.place) OVER (PARTITION BY piece) AS best
-    FROM (
-      SELECT piece, place, token, lead(token) OVER pieces AS next, lag(place) OVER pieces AS before
-      FROM state WHERE open WINDOW pieces AS (PARTITION BY piece ORDER BY place)
-    ) near
-    LEFT JOIN merges ON merges.pair = near.token::BIGINT * 65536 + near.next
+  (WITH near AS MATERIALIZED (
+    SELECT spot, token, spot // {LONGEST} AS piece, lag(spot) OVER places AS before,
+      CASE WHEN lead(spot) OVER places // {LONGEST} = spot // {LONGEST} THEN lead(token) OVER places END AS next
+    FROM state WHERE open WINDOW places AS (ORDER BY spot)
+  ), least AS (
+    SELECT piece, min(rank::BIGINT * {LONGEST} + spot % {LONGEST}) AS best
+    FROM near JOIN merges ON pair = token::BIGINT * 65536 + next GROUP BY piece
   )
-  WHERE best IS NULL OR before IS DISTINCT FROM best % {LONGEST}
+  SELECT spot, CASE WHEN spot % {LONGEST} = best % {LONGEST} THEN (best // {LONGEST})::INT ELSE token END, best IS NOT NULL
+  FROM near LEFT JOIN least USING (piece)
+  WHERE best IS NULL OR before IS DISTINCT FROM piece * {LONGEST} + best % {LONGEST})
 )
-SELECT piece, list(token ORDER BY place) AS tokens, string_agg(hex(bytes), '' ORDER BY place) AS decoded
+SELECT spot // {LONGEST} AS piece, list(token ORDER BY spot) AS tokens, string_agg(hexed, '' ORDER BY spot) AS decoded
 FROM state JOIN vocabulary USING (token) WHERE NOT open GROUP BY piece ORDER BY piece
 """
 
@@ -72,7 +74,7 @@ class Encoder:
         merges = [(self.ranks[token[:k]] * 65536 + self.ranks[token[k:]], rank) for token, rank in self.ranks.items()
                   for k in range(1, len(token)) if token[:k] in self.ranks and token[k:] in self.ranks]
         self._table("merges", pair=pa.array([m[0] for m in merges], pa.int64()), rank=pa.array([m[1] for m in merges], pa.int32()))
-        self._table("vocabulary", token=pa.array(self.tokens, pa.int32()), bytes=pa.array(self.tokens.values(), pa.binary()))
+        self._table("vocabulary", token=pa.array(self.tokens, pa.int32()), hexed=pa.array([t.hex() for t in self.tokens.values()]))
         #: part of a text -> its ids (little-endian, 32 bits each) and the bytes that they decode to
         self.first: dict[str, tuple[bytes, bytes]] = {}
         self.known: dict[str, tuple[bytes, bytes]] = {}
@@ -106,9 +108,8 @@ class Encoder:
         if left:
             sizes = np.array([len(data) for _, data in left])
             data = np.frombuffer(b"".join(data for _, data in left), np.uint8)
-            piece = np.repeat(np.arange(len(left), dtype=np.int32), sizes)
-            place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            self.db.register("letters", pa.table({"piece": piece, "place": place.astype(np.int32), "token": self.letters[data]}))
+            spot = np.arange(len(data)) + np.repeat(np.arange(len(left)) * LONGEST - (np.cumsum(sizes) - sizes), sizes)
+            self.db.register("letters", pa.table({"spot": spot, "token": self.letters[data]}))
             rows = self.db.sql(ENCODE).to_arrow_table()
             self.db.unregister("letters")
             ids = rows["tokens"].combine_chunks()
@@ -130,8 +131,11 @@ class Encoder:
         pieces |= self.encode_pieces(list({p for found in (new, first) for ps in found.values() for p in ps}.difference(pieces)))
         for target, found in ((self.known, new), (self.first, first)):
             for part, ps in found.items():
-                both = [pieces[p] for p in ps]
-                target[part] = b"".join([b[0] for b in both]), b"".join([b[1] for b in both])
+                if len(ps) == 1:
+                    target[part] = pieces[ps[0]]
+                else:
+                    both = [pieces[p] for p in ps]
+                    target[part] = b"".join([b[0] for b in both]), b"".join([b[1] for b in both])
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """Ids (as bytes, four each) and the bytes decoded from them, for each text."""
