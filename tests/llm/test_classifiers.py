@@ -1,7 +1,9 @@
 """Accuracy on held-out documents of the test tables, and tables with little or nothing to learn from."""
 
 import os
+import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shiplens.llm import language, queries, quality, toxicity
@@ -40,3 +42,22 @@ def test_little_to_learn_from(spark, texts):
     assert {r["lang_pred"] for r in language.identify_language(docs, training.limit(0)).collect()} == {"und"}
     for empty in (quality.classify_quality(texts([]), none), toxicity.score_toxicity(texts([]), none), language.identify_language(texts([]), training)):
         assert empty.count() == 0
+
+
+def test_quality_is_learned_from_words_of_one_shape(spark):
+    """Made-up texts: good and bad ones differ only in the letters of words of equal length."""
+    draw = random.Random(1)
+    words = {1: ["harbour", "morning", "teacher", "weather", "кораблю", "учителя"], 0: ["jackpot", "voucher", "winning", "cheaper", "скидкам", "выигрыш"]}
+    rows = [(i, " ".join(draw.sample(words[i % 2], 6) + draw.sample(words[i % 2], 5)), i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = quality.classify_quality(docs.select("doc_id", "text"), docs.where("doc_id < 120"), threshold=0.5)
+    assert scored.where("doc_id >= 120").join(docs.select("doc_id", "quality"), "doc_id").where("predicted != quality").count() == 0
+
+
+def test_words_are_told_by_all_their_letters():
+    texts = ["Harbour harbouR, harbous", "я" * 80 + "аб " + "я" * 80 + "ба", "港口 港", "", "%"]
+    numbers = [quality.word_numbers(np.frombuffer(t.encode(), np.uint8))[1].tolist() for t in texts]
+    assert [len(n) for n in numbers] == [3, 2, 3, 0, 0]
+    assert numbers[0][0] == numbers[0][1] != numbers[0][2]
+    assert numbers[1][0] != numbers[1][1]
+    assert numbers[2][0] == numbers[2][2] != numbers[2][1]
