@@ -1,8 +1,10 @@
 """Toxicity by two Kneser-Ney letter models, one of toxic and one of ordinary documents.
 
 Each model gives the probability of a letter after those before it in the word, six at most.  Where a
-model has seen little it backs off to one that both share, built from the contexts of all documents,
-so that rare expressions hardly count for or against.  Every passage of a text gets the difference of
+model has seen little it backs off to one that both share, built from the contexts of all documents.
+Every sequence of the labelled texts counts, however rare; a letter that neither class has after its
+context is judged by how much each model leaves to letters it has not seen there.
+Every passage of a text gets the difference of
 its two log-likelihoods per letter.  A text is judged by its most toxic passage and by how far all its
 passages together exceed a margin.
 """
@@ -29,8 +31,6 @@ SHARED = 100.0
 PASSAGE = 12
 #: The class models are fitted on a hashed sample of about this many documents of each label.
 SAMPLE = 20_000
-#: Sequences rarer than this share of a class's text are left to the shared model: 2 million a class at most.
-LEAST_SHARE = 5e-7
 #: Difference per letter from which on a passage adds to the excess.
 MARGIN = 0.25
 _SPACE = 32
@@ -83,24 +83,26 @@ def count_sequences(docs: DataFrame) -> DataFrame:
 
 
 class PassageModel:
-    """Difference of the two models' log-probabilities for every sequence that either has seen."""
-
-    def __init__(self, codes: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray, shared: np.ndarray):
-        context = np.unique(codes >> 8, return_inverse=True)[1]
-        logs = []
-        for n in (toxic, ordinary):
-            total = np.bincount(context, n)[context]
-            rest = DISCOUNT * np.bincount(context, n > 0)[context] + SHARED
-            logs.append(np.log((np.maximum(n - DISCOUNT, 0) + rest * shared) / (total + SHARED)))
-        self.gain = CodeTable(codes, logs[0] - logs[1])
+    """Difference of the two models' log-probabilities for every letter after its context."""
+
+    def __init__(self, codes: np.ndarray, gains: np.ndarray):
+        """``codes``: sequences, and contexts followed by a zero byte for all letters not seen after them."""
+        self.gain = CodeTable(codes, gains)
         self.middle, self.scale, self.weights = np.zeros(3), np.ones(3), np.array([1.0, 0, 0, 0])
 
+    def gains(self, codes: np.ndarray) -> np.ndarray:
+        """Difference for each sequence; 0 after a context of neither class, where both models are the shared one."""
+        values, found = self.gain.get(codes)
+        unseen = np.flatnonzero(~found)
+        values[unseen] = self.gain.get(codes[unseen] & ~255)[0]
+        return values
+
     def features(self, texts: list[bytes]) -> np.ndarray:
         """Of each text: the highest difference of a passage, and the logarithms of excess and length."""
         found = np.zeros((len(texts), 3))
         for owner, at, data in byte_blocks(texts, _PAD, overlap=PASSAGE + ORDER):
             gain = np.zeros(len(data) + PASSAGE)
-            gain[: len(data) - ORDER + 1] = self.gain.get(sequences(data))[0]
+            gain[: len(data) - ORDER + 1] = self.gains(sequences(data))
             sums = np.cumsum(gain)
             passages = (sums[PASSAGE:] - sums[:-PASSAGE]) / PASSAGE
             found[owner, 0] = np.maximum(found[owner, 0], np.maximum.reduceat(passages, at))
@@ -128,19 +130,24 @@ class PassageModel:
 def fit_passages(docs: DataFrame) -> PassageModel:
     """Fit the models to ``docs`` (``text``; ``label`` 1, 0 or null); all texts feed the shared one."""
     counts = checkpointed(count_sequences(docs))
-    size = counts.agg(F.sum("n0"), F.sum("n1")).first()
     tail, context = F.col("code").bitwiseAND(F.lit(256 ** (ORDER - 1) - 1)), F.shiftright("tail", 8)
     # Kneser-Ney: a byte counts once for each different byte that precedes its context.
     tails = counts.groupBy(tail.alias("tail")).agg(F.count("*").alias("n")).withColumn("context", context)
     contexts = tails.groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
     continued = (F.col("n") - DISCOUNT) / F.col("total") + DISCOUNT * F.col("kinds") / F.col("total") / 256
     all_texts = F.col("n0") + F.col("n1") + F.col("n2")
-    seen = counts.groupBy(F.shiftright("code", 8).alias("before")).agg(F.sum(all_texts).alias("all"), F.count("*").alias("followers"))
+    of_class = [c for k in (0, 1) for c in (F.sum(f"n{k}").alias(f"total{k}"), F.count_if(F.col(f"n{k}") > 0).alias(f"kinds{k}"))]
+    seen = counts.groupBy(F.shiftright("code", 8).alias("before")).agg(F.sum(all_texts).alias("all"), F.count("*").alias("followers"), *of_class)
     shared = (all_texts - DISCOUNT + DISCOUNT * F.col("followers") * continued) / F.col("all")
-    known = counts.where((F.col("n0") > LEAST_SHARE * (size[0] or 0)) | (F.col("n1") > LEAST_SHARE * (size[1] or 0)))
-    rows = known.withColumns({"tail": tail, "before": F.shiftright("code", 8)}).join(tails, "tail").join(contexts, "context")
-    rows = rows.join(seen, "before").select("code", "n0", "n1", shared.alias("shared")).toArrow()
-    return PassageModel(*(rows[c].to_numpy() for c in ("code", "n0", "n1", "shared")))
+    # What each class model leaves to the shared one after a context, as a number of letters.
+    rest = [DISCOUNT * F.col(f"kinds{k}") + SHARED for k in (0, 1)]
+    ordinary, toxic = ((F.greatest(F.col(f"n{k}") - DISCOUNT, F.lit(0.0)) + rest[k] * shared) / (F.col(f"total{k}") + SHARED) for k in (0, 1))
+    known = counts.where("n0 + n1 > 0").withColumns({"tail": tail, "before": F.shiftright("code", 8)})
+    rows = known.join(tails, "tail").join(contexts, "context").join(seen, "before").select("code", F.log(toxic / ordinary).cast("float").alias("gain"))
+    unseen = F.log(rest[1] / (F.col("total1") + SHARED) / (rest[0] / (F.col("total0") + SHARED)))
+    others = seen.where("total0 + total1 > 0").select(F.shiftleft("before", 8).alias("code"), unseen.cast("float").alias("gain"))
+    found = rows.unionByName(others).toArrow()
+    return PassageModel(found["code"].to_numpy(), found["gain"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", label: str = "toxic",

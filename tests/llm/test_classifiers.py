@@ -61,3 +61,15 @@ def test_words_are_told_by_all_their_letters():
     assert numbers[0][0] == numbers[0][1] != numbers[0][2]
     assert numbers[1][0] != numbers[1][1]
     assert numbers[2][0] == numbers[2][2] != numbers[2][1]
+
+
+def test_rare_toxic_expressions_count_in_a_large_corpus(spark):
+    """Made-up texts: one expression stands once among four million letters of its class."""
+    common = "some words of no interest " * 160_000
+    docs = spark.createDataFrame([(common + "zorgblat", 1), (common, 0), ("zorgblip", None)], "text string, label int")
+    model = toxicity.fit_passages(docs)
+    gains = model.gains(toxicity.sequences(np.frombuffer(b"       zorgblat", np.uint8)))
+    assert (gains[1:] > 0).all()
+    # Never seen in either class, but after a context that only toxic texts have: the ordinary model leaves more to it.
+    unseen = model.gains(toxicity.sequences(np.frombuffer(b"zorgblip", np.uint8)))
+    assert unseen[-1] == 0 and unseen[-2] < 0
