@@ -21,7 +21,7 @@ UNKNOWN = "und"
 BITS = 12
 DIMENSIONS = 1 << BITS
 CENTROIDS = 4
-#: Centroids are fitted on a hashed sample of about this many texts of each language.
+#: Centroids are fitted on a hashed sample of about this many different texts of each language.
 SAMPLE = 1000
 #: Share of a language's training texts that lie beyond its distance limit.
 BEYOND = 0.005
@@ -73,17 +73,21 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
     return found
 
 
-def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
-    """At most ``k`` centroids of length one: spherical k-means that starts from far-apart vectors."""
+def cluster(vectors: np.ndarray, copies: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
+    """At most ``k`` centroids of length one: spherical k-means that starts from far-apart vectors.
+
+    Each vector counts as often as it has ``copies``.
+    """
     centroids = vectors[:1]
     while len(centroids) < k:
         near = (vectors @ centroids.T).max(axis=1)
         if near.min() > 0.999:
             break
         centroids = np.vstack([centroids, vectors[near.argmin()]])
+    weighted = vectors * copies[:, None]
     for _ in range(rounds):
         own = (vectors @ centroids.T).argmax(axis=1)
-        sums = np.array([vectors[own == c].sum(axis=0) for c in np.unique(own)])
+        sums = np.array([weighted[own == c].sum(axis=0) for c in np.unique(own)])
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
     return centroids.astype(np.float32)
 
@@ -93,9 +97,9 @@ def identify_language(docs: DataFrame, training: DataFrame, text: str = "text",
     """``docs`` with ``lang_pred``, ``score`` (cosine to the nearest centroid, 0 to 1) and ``rejected``.
 
     ``training`` has the columns ``text`` and ``lang``; rows where either is null are left out.  The weights of
-    sequences are counted over all its rows; the centroids are fitted on a sample of about ``sample`` texts of
-    each language, chosen by a hash of the text.  A text that is null or has no letter gets ``und``
-    and the score 0, as does every text when there is nothing to learn from.  Of equally near
+    sequences are counted over all its rows; the centroids are fitted on a sample of about ``sample``
+    different texts of each language, chosen by a hash of the text and weighted by their copies.
+    A text that is null or has no letter gets ``und`` and the score 0, as does every text when there is nothing to learn from.  Of equally near
     languages the first in alphabetical order wins.  Other columns are kept, except those with the
     name of a result.
     """
@@ -110,14 +114,17 @@ def identify_language(docs: DataFrame, training: DataFrame, text: str = "text",
 
     def fit(rows: pa.Table) -> pa.Table:
         v = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float32).reshape(-1, DIMENSIONS)
-        found = cluster(v, centroids)
-        limit = float(np.quantile((v @ found.T).max(axis=1), BEYOND))
+        copies = rows["copies"].to_numpy()
+        found = cluster(v, copies, centroids)
+        limit = float(np.quantile((v @ found.T).max(axis=1), BEYOND, weights=copies, method="inverted_cdf"))
         return pa.table({"lang": rows["lang"][:1], "centroids": pa.array([found.tobytes()], pa.binary()), "least": [limit]})
 
-    sizes = {r["lang"]: r["count"] for r in training.groupBy("lang").count().collect()}
+    digest = F.xxhash64("text")
+    sizes = {r["lang"]: r["n"] for r in training.groupBy("lang").agg(F.count_distinct(digest).alias("n")).collect()}
     size = F.create_map(*(F.lit(x) for pair in (sizes or {"": 0}).items() for x in pair))[F.col("lang")]
-    sampled = training.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * size < F.lit(1_000_000 * sample))
-    fitted = sampled.select("lang", vector("text").alias("vector")).groupBy("lang").applyInArrow(fit, "lang string, centroids binary, least double")
+    sampled = training.where(F.pmod(digest, F.lit(1_000_000)) * size < F.lit(1_000_000 * sample))
+    sampled = sampled.groupBy("lang", "text").agg(F.count("*").alias("copies"))
+    fitted = sampled.select("lang", "copies", vector("text").alias("vector")).groupBy("lang").applyInArrow(fit, "lang string, centroids binary, least double")
     model = sorted(fitted.collect(), key=lambda r: r["lang"])
     own = [np.frombuffer(r["centroids"], np.float32).reshape(-1, DIMENSIONS) for r in model]
     names = np.repeat(np.arange(len(model)), [len(c) for c in own])

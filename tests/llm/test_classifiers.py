@@ -73,3 +73,11 @@ def test_rare_toxic_expressions_count_in_a_large_corpus(spark):
     # Never seen in either class, but after a context that only toxic texts have: the ordinary model leaves more to it.
     unseen = model.gains(toxicity.sequences(np.frombuffer(b"zorgblip", np.uint8)))
     assert unseen[-1] == 0 and unseen[-2] < 0
+
+
+def test_copies_are_sampled_as_one_text(spark, texts):
+    """However many copies a text has, it is one of the different texts that the sample is drawn from."""
+    rows = [("good morning dear people", "en"), ("guten morgen liebe leute", "de")] * 500
+    training = spark.createDataFrame(rows, "text string, lang string")
+    found = language.identify_language(texts(["good people", "liebe leute"]), training, sample=2).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == ["en", "de"]
