@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import shiplens
-from shiplens.llm import byte_bpe, decontamination, embedding_dedup, language, quality, simhash, suffix_dedup, token_counts, toxicity
+from shiplens.llm import byte_bpe, decontamination, embedding_dedup, language, packing, quality, simhash, suffix_dedup, token_counts, toxicity
 from shiplens.llm.columns import held_out
 
 
@@ -91,3 +91,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes or more that occur again."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return suffix_dedup.remove_repeats(docs, length=400).drop("text", "kept_text")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as pieces packed into training sequences of 1,024 tokens."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json").decode(), capacity=1024, end=2)
