@@ -1,10 +1,10 @@
 """Quality classification of documents from random-indexing word vectors.
 
 Every word has a fixed random vector.  A word's meaning vector is the sum of the random vectors of
-its neighbours over the whole corpus, so words used alike get alike vectors.  The same is done for the
-words' shapes, which tell odd characters and repeats.  A document is the mean of its words' vectors
-beside the mean of its shapes' vectors; a network of two layers turns it into a probability, whose
-temperature is set on labelled documents that the network has not seen.
+its neighbours over the whole corpus, so words used alike get alike vectors.  Runs of punctuation are words
+too, and so is the repetition of a word.  A document is the mean of its words' vectors; a network of two
+layers turns it into a probability, whose temperature is set on labelled documents that the network has not
+seen.
 """
 
 from __future__ import annotations
@@ -20,113 +20,81 @@ from pyspark.sql import functions as F
 from shiplens.llm.columns import byte_blocks, byte_texts, with_fields
 from shiplens.llm.labels import sampled_labels
 
-#: Words are numbered by a hash of their letters; the numbers of shapes follow.
+#: Words are numbered by a hash of their characters; the last number stands for a word that repeats the one before it.
 WORDS = 1 << 18
-SHAPES = 1 << 10
+REPEATED = WORDS
 DIMENSIONS = 32
 #: The network is fitted on a hashed sample of about this many documents of each label.
 SAMPLE = 20_000
 HIDDEN = 24
-#: Small letters and non-ASCII bytes are "a", capitals "A", digits "0", white space " "; other characters stand for themselves.
-_SHAPE = np.array([97 if 97 <= b <= 122 or b >= 128 else 65 if 65 <= b <= 90 else 48 if 48 <= b <= 57
-                   else 32 if b in b" \t\n\r\v\f" else b for b in range(256)], np.uint8)
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
-_POWERS = np.cumprod(np.full(64, _FACTOR, np.uint64))
-_SAME = WORDS  # the shape of a word that repeats the one before it
-#: Small letters, digits and the bytes of non-ASCII characters stand for themselves, capitals for small letters; the rest is 0.
-_LETTERS = np.array([b if chr(b).isalnum() or b >= 128 else 0 for b in _LOWER.tolist()], np.uint64)
+#: 0: white space and control characters, 1: letters, digits and the bytes of non-ASCII characters, 2: punctuation.
+_KINDS = np.array([0 if b <= 32 or b == 127 else 1 if b >= 128 or chr(b).isalnum() else 2 for b in range(256)], np.uint8)
+_BYTES = np.arange(256, dtype=np.uint64) * (_KINDS > 0)
 #: The first two bytes of characters in scripts without spaces between words: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
 _UNSPACED = np.zeros(1 << 16, bool)
 for _first, _last in ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE9BF)):
     _UNSPACED[_first : _last + 1] = True
 
 
-def _hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each range of values; beyond 64 values their order no longer counts."""
-    sizes = ends - starts
-    first = np.cumsum(sizes) - sizes
-    place = np.arange(sizes.sum()) - np.repeat(first, sizes)
-    h = np.add.reduceat(values[np.repeat(starts, sizes) + place] * _POWERS[np.minimum(place, 63)], first)
-    return (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(20)
-
-
 def word_numbers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word of a text begins, and its number, which depends on all its letters.
+    """Where each word of a text begins, and its number, which depends on all its characters.
 
-    A word is a run of letters and digits, or one character of a script without spaces between words.
+    A word is a run of letters and digits or of punctuation, or one character of a script without spaces
+    between words.
     """
-    letters = _LETTERS[data]
-    inside = letters > 0
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
+    kinds = _KINDS[data]
+    begins = kinds > 0
+    begins[1:] &= kinds[1:] != kinds[:-1]
     wide = np.flatnonzero(data[:-1] >= 0xE0)
     wide = wide[_UNSPACED[data[wide].astype(np.int64) << 8 | data[wide + 1]]]
     begins[wide] = True
     after = wide[wide + 3 < len(data)] + 3
-    begins[after] = inside[after]
+    begins[after] = kinds[after] > 0
     starts = np.flatnonzero(begins)
     if not len(starts):
         return starts, starts
-    # A polynomial of the letters from the word's begin on: what lies between words adds 0.
-    h = np.add.reduceat(letters * np.cumprod(np.full(len(data), _FACTOR, np.uint64)), starts)
+    # A polynomial of the bytes from the word's begin on: white space after it adds 0.
+    h = np.add.reduceat(_BYTES[data] * np.cumprod(np.full(len(data), _FACTOR, np.uint64)), starts)
     h *= np.cumprod(np.full(len(data), pow(_FACTOR, -1, 1 << 64), np.uint64))[starts]
     h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return starts, ((h ^ (h >> np.uint64(32))) % np.uint64(WORDS)).astype(np.int64)
-
-
-def shape_numbers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each part between white space begins, and the number of its shape.
-
-    The shape is ``Aa,`` for ``Thus,`` or ``a%`` for ``on%%%``; parts of up to three bytes are told by their letters.
-    """
-    shape = _SHAPE[data]
-    runs = np.flatnonzero(np.concatenate(([True], shape[1:] != shape[:-1]))) if len(shape) else np.zeros(0, np.int64)
-    form = shape[runs]
-    spaces = np.concatenate(([-1], np.flatnonzero(form == 32), [len(runs)]))
-    first, last = spaces[:-1] + 1, spaces[1:]
-    first, last = first[first < last], last[first < last]
-    if not len(first):
-        return first, first
-    starts, ends = runs[first], np.concatenate((runs, [len(data)]))[last]
-    letters = _hashes(_LOWER[data], starts, ends)
-    number = np.where(ends - starts <= 3, letters, _hashes(form.astype(np.uint64), first, last)) % np.uint64(SHAPES - 1) + np.uint64(WORDS + 1)
-    number[1:][letters[1:] == letters[:-1]] = _SAME
-    return starts, number.astype(np.int64)
+    numbers = ((h ^ (h >> np.uint64(32))) % np.uint64(WORDS)).astype(np.int64)
+    numbers[1:][h[1:] == h[:-1]] = REPEATED
+    return starts, numbers
 
 
 @cache
 def random_vectors() -> tuple[np.ndarray, np.ndarray]:
     """Each number's fixed vector, as the places and values (1 or -1) of its four components; the others are 0."""
     draw = np.random.RandomState(7)
-    size = (4, WORDS + SHAPES)
+    size = (4, WORDS + 1)
     return draw.randint(0, DIMENSIONS, size), draw.choice(np.array([-1, 1]), size)
 
 
 def add_neighbours(sums: np.ndarray, texts: list[bytes]) -> None:
-    """Add to each number's row of ``sums`` the random vectors of those right before and after it in ``texts``."""
+    """Add to each word's row of ``sums`` the random vectors of those right before and after it in ``texts``."""
     places, values = random_vectors()
     flat = sums.reshape(-1)
     for _, at, data in byte_blocks(texts, b"\n"):
-        for starts, n in (word_numbers(data), shape_numbers(data)):
-            text = np.searchsorted(at, starts, "right")
-            near = text[1:] == text[:-1]
-            left, right = n[:-1][near], n[1:][near]
-            for own, other in ((left, right), (right, left)):
-                for place, value in zip(places, values, strict=True):
-                    np.add.at(flat, own * DIMENSIONS + place[other], value[other])
+        starts, n = word_numbers(data)
+        text = np.searchsorted(at, starts, "right")
+        near = text[1:] == text[:-1]
+        left, right = n[:-1][near], n[1:][near]
+        for own, other in ((left, right), (right, left)):
+            for place, value in zip(places, values, strict=True):
+                np.add.at(flat, own * DIMENSIONS + place[other], value[other])
 
 
 def document_vectors(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
-    """Mean of the vectors of each text's words, then that of its shapes; zeros where there are none."""
-    sums, counts = np.zeros((len(texts), 2, DIMENSIONS), np.float32), np.zeros((len(texts), 2, 1), np.float32)
+    """Mean of the vectors of each text's words; zeros where there are none."""
+    sums, counts = np.zeros((len(texts), DIMENSIONS), np.float32), np.zeros((len(texts), 1), np.float32)
     for owner, at, data in byte_blocks(texts, b"\n"):
-        for kind, (starts, n) in enumerate((word_numbers(data), shape_numbers(data))):
-            ends = np.searchsorted(starts, np.append(at[1:], len(data)))
-            for text, first, last in zip(owner, np.append(0, ends[:-1]), ends, strict=True):
-                sums[text, kind] += vectors[n[first:last]].sum(axis=0)
-                counts[text, kind] += last - first
-    return (sums / np.maximum(counts, 1)).reshape(len(texts), -1)
+        starts, n = word_numbers(data)
+        ends = np.searchsorted(starts, np.append(at[1:], len(data)))
+        for text, first, last in zip(owner, np.append(0, ends[:-1]), ends, strict=True):
+            sums[text] += vectors[n[first:last]].sum(axis=0, dtype=np.float64)
+            counts[text] += last - first
+    return sums / np.maximum(counts, 1)
 
 
 class Network:
@@ -172,11 +140,11 @@ _ROWS = 10_000  # sums handed over at a time
 
 
 def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """The vector of each word and shape: the random vectors of its neighbours in all texts, scaled to length one."""
+    """The vector of each word: the random vectors of its neighbours in all texts, scaled to length one."""
     names = [f"d{k}" for k in range(DIMENSIONS)]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((WORDS + SHAPES, DIMENSIONS), np.int64)
+        sums = np.zeros((WORDS + 1, DIMENSIONS), np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, _BATCH):
                 add_neighbours(sums, byte_texts(batch.column(0)[at : at + _BATCH]))
@@ -187,7 +155,7 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
 
     parts = docs.select(text).mapInArrow(add, ", ".join(f"{c} long" for c in ("number", *names)))
     summed = parts.groupBy("number").agg(*(F.sum(c).cast("float").alias(c) for c in names)).toArrow()
-    vectors = np.zeros((WORDS + SHAPES, DIMENSIONS), np.float32)
+    vectors = np.zeros((WORDS + 1, DIMENSIONS), np.float32)
     vectors[summed["number"].to_numpy()] = np.column_stack([summed[c].to_numpy() for c in names])
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
