@@ -15,16 +15,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from shiplens.llm.anchors import find_anchors, window_hashes
+from shiplens.llm.anchors import COVERED, find_anchors, window_hashes
 from shiplens.llm.columns import byte_texts, free_name, text_digest, with_fields, written
 from shiplens.llm.suffix_array import repeated_starts
 from shiplens.operators.materialize import checkpointed
 
 #: Bytes of a string that is removed when it occurs again.
 LENGTH = 400
-#: An anchor with more different surroundings than this has their strings counted by Spark instead.
+#: Surroundings that one task sorts for an anchor.  Where there are more, they are divided by longer parts that equal strings share.
 SORTED_TOGETHER = 2000
+_PARTS = 7  # starts of strings are divided into this many ranges, again and again
 _PACK = 400  # surroundings sorted together, when their anchors have few
 _TEXTS = 500
 
@@ -82,24 +84,69 @@ def _sorted_repeats(length: int):
     return find
 
 
-def _counted_repeats(rows: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with very many surroundings: every string's hash is counted across tasks."""
+_PIECES = ("part long, hull long, anchor long, around long, n long, place long, first long, low long, high long, zero long, bytes binary")
 
-    @F.arrow_udf("array<long>")
-    def hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([window_hashes(t, length) for t in texts.to_pylist()], pa.list_(pa.int64()))
 
-    @F.arrow_udf("array<long>")
-    def runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for starts in batches:
-            yield pa.array([_runs(np.sort(s), length) for s in starts.to_numpy(zero_copy_only=False)], pa.list_(pa.int64()))
+def _divide(length: int):
+    """Cuts surroundings into pieces by where their strings start; equal strings have equal ``part``.
+
+    Starts are counted from the first one that a string holding the anchor can have.  All strings that
+    start in a range from ``low`` to ``high`` have a stretch in common, which names the part.  ``zero`` is where
+    a string with start 0 would begin in ``bytes``.
+    """
+    names = [field.split()[0] for field in _PIECES.split(", ")]
 
-    strings = checkpointed(rows.select("anchor", "around", "place", "n", F.posexplode(hashes("bytes")).alias("start", "string")))
-    where = F.col("place") + F.col("start")
-    twice = strings.groupBy("anchor", "string").agg(F.min(where).alias("a"), F.max(where).alias("b"), F.max("n").alias("n")).where("a != b or n > 1")
-    found = strings.select("anchor", "around", "start", "string").join(twice.select("anchor", "string"), ["anchor", "string"])
-    return found.groupBy("anchor", "around").agg(F.collect_set(F.col("start").cast("long")).alias("starts")).select("anchor", "around", runs("starts").alias("spans"))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for r in batch.to_pylist():
+                data, low, high, zero = r["bytes"], r["low"], r["high"], r["zero"]
+                if zero is None:  # not divided yet: find the anchor, of which the surroundings' hash knows the place
+                    at = np.flatnonzero(window_hashes(data, COVERED) == r["anchor"]).tolist()
+                    zero = next(p for p in at if xxh3_64_intdigest(data, p) == r["around"] % 2**64) - (length - COVERED)
+                step = -(-(high - low + 1) // _PARTS)
+                for a in range(low, high + 1, step):
+                    b = min(a + step - 1, high)
+                    begin, end = max(a + zero, 0), min(b + zero, len(data) - length)
+                    if begin <= end:
+                        part = xxh3_64_intdigest(data[b + zero : a + zero + length], (r["anchor"] + a) % 2**64)
+                        hull = data[begin : end + length]
+                        rows.append((part, xxh3_64_intdigest(hull, begin - zero), r["anchor"], r["around"], r["n"], r["place"], r["first"] + begin, a, b, zero - begin, hull))
+            columns = [pa.array([np.uint64(r[k]).view(np.int64) if k < 2 else r[k] for r in rows], pa.binary() if k == 10 else pa.int64()) for k in range(11)]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return cut
+
+
+def _divided_repeats(rows: DataFrame, length: int) -> list[DataFrame]:
+    """Spans of repeats among anchors with very many surroundings, whose pieces meet in ever smaller parts.
+
+    A piece that occurs twice repeats as a whole.  Parts with different pieces are sorted if they are small
+    enough and divided again if not, in the end into single strings.
+    """
+    none = F.lit(None).cast("long")
+    rows = rows.select("anchor", "around", "n", "place", "bytes", F.lit(0).cast("long").alias("first"), F.lit(0).cast("long").alias("low"),
+                       F.lit(length - COVERED).cast("long").alias("high"), none.alias("zero"))
+    found = []
+    while not rows.isEmpty():
+        pieces = written(rows.repartition("anchor", "around").mapInArrow(_divide(length), _PIECES), "pieces")
+        kinds = pieces.groupBy("part", "hull").agg(F.sum("n").alias("n"), F.min(F.struct("anchor", "around", "place", "first", "low", "high", "zero", "bytes")).alias("one"))
+        kinds = written(kinds, "kinds")
+        twice = pieces.join(kinds.where("n > 1").select("part", "hull"), ["part", "hull"])
+        found.append(twice.select("anchor", "around", F.array("first", F.col("first") + F.octet_length("bytes")).alias("spans")))
+        mixed = kinds.groupBy("part").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
+        unclear = kinds.join(mixed.select("part", "kinds"), "part")
+        few = unclear.where(F.col("kinds") <= SORTED_TOGETHER).select(
+            F.col("part").alias("anchor"), F.col("hull").alias("around"), "n", (F.col("one.place") + F.col("one.first")).alias("place"), "one.bytes")
+        edges = _sorted(few, length).toDF("part", "hull", "spans").join(kinds, ["part", "hull"])
+        found.append(edges.select("one.anchor", "one.around", F.transform("spans", lambda x: x + F.col("one.first")).alias("spans")))
+        rows = unclear.where(F.col("kinds") > SORTED_TOGETHER).select("n", "one.*")
+    return found
+
+
+def _sorted(rows: DataFrame, length: int) -> DataFrame:
+    edges = rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_repeats(length), "anchor long, around long, spans array<long>")
+    return edges.where(F.size("spans") > 0)
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -121,9 +168,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         "anchor", "around", "n", "kinds", (F.xxhash64("digest").bitwiseAND(F.lit(2**61 - 1)) + F.col("first")).alias("place"),
         F.substr(F.col("text").cast("binary"), (F.col("first") + 1).cast("int"), F.col("size").cast("int")).alias("bytes")), "bytes")
     few = surroundings.where(F.col("kinds") <= SORTED_TOGETHER).drop("kinds")
-    edges = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_repeats(length), "anchor long, around long, spans array<long>")
-    many = _counted_repeats(surroundings.where(F.col("kinds") > SORTED_TOGETHER), length)
-    spans = checkpointed(whole.union(edges.where(F.size("spans") > 0)).union(many))
+    spans = whole.union(_sorted(few, length))
+    for more in _divided_repeats(surroundings.where(F.col("kinds") > SORTED_TOGETHER), length):
+        spans = spans.union(more)
+    spans = checkpointed(spans)
     moved = F.transform("spans", lambda x: x + F.col("first"))
 
     @F.arrow_udf("array<long>")

@@ -27,9 +27,9 @@ def test_suffixes_are_sorted():
         assert suffix_array(np.frombuffer(text, np.uint8), 50).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-@pytest.mark.parametrize("together", [2000, 2])
+@pytest.mark.parametrize("together", [2000, 3, 1])
 def test_removes_exactly_what_repeats(texts, monkeypatch, together):
-    monkeypatch.setattr(suffix_dedup, "SORTED_TOGETHER", together)  # 2: strings are counted instead of sorted
+    monkeypatch.setattr(suffix_dedup, "SORTED_TOGETHER", together)  # few: surroundings are divided, 1: down to single strings
     draw = random.Random(6)
     prose = lambda n: "".join(draw.choice("abcdeé ") for _ in range(n))
     shared = [prose(n) for n in (100, 130, 300, 700)]
