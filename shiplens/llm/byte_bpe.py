@@ -26,8 +26,10 @@ from shiplens.llm.columns import with_fields
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A piece takes a round of the query for each merge.  The encoding's own library handles longer ones.
 LONGEST = 256
-#: A worker remembers at most this many parts of texts, and begins anew beyond it.
-REMEMBERED = 800_000
+#: A task remembers at most this many parts of texts, and as many pieces; it begins anew beyond it.
+REMEMBERED = 250_000
+#: More than the tokens of any vocabulary; a pair of tokens is one number.
+_WIDE = 1 << 31
 _TEXTS = 400  # texts whose new pieces are encoded together
 _LETTERS = 2_000_000  # a longer text is encoded on its own
 
@@ -42,7 +44,7 @@ WITH RECURSIVE state AS (
     FROM state WHERE open WINDOW places AS (ORDER BY spot)
   ), least AS (
     SELECT piece, min(rank::BIGINT * {LONGEST} + spot % {LONGEST}) AS best
-    FROM near JOIN merges ON pair = token::BIGINT * 65536 + next GROUP BY piece
+    FROM near JOIN merges ON pair = token::BIGINT * {_WIDE} + next GROUP BY piece
   )
   SELECT spot, CASE WHEN spot % {LONGEST} = best % {LONGEST} THEN (best // {LONGEST})::INT ELSE token END, best IS NOT NULL
   FROM near LEFT JOIN least USING (piece)
@@ -71,7 +73,7 @@ class Encoder:
         self.whole = tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
         self.letters = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
-        merges = [(self.ranks[token[:k]] * 65536 + self.ranks[token[k:]], rank) for token, rank in self.ranks.items()
+        merges = [(self.ranks[token[:k]] * _WIDE + self.ranks[token[k:]], rank) for token, rank in self.ranks.items()
                   for k in range(1, len(token)) if token[:k] in self.ranks and token[k:] in self.ranks]
         self._table("merges", pair=pa.array([m[0] for m in merges], pa.int64()), rank=pa.array([m[1] for m in merges], pa.int32()))
         self._table("vocabulary", token=pa.array(self.tokens, pa.int32()), hexed=pa.array([t.hex() for t in self.tokens.values()]))
@@ -153,18 +155,6 @@ class Encoder:
             at = end
 
 
-_encoders: dict[int, Encoder] = {}
-
-
-def worker_encoder(vocabulary: bytes) -> Encoder:
-    """This Python worker's encoder, kept from task to task as long as the vocabulary stays."""
-    key = hash(vocabulary)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(vocabulary)
-    return _encoders[key]
-
-
 def encode_texts(docs: DataFrame, vocabulary: bytes, text: str = "text", ids: bool = True) -> DataFrame:
     """``docs`` with ``token_ids`` (if ``ids``), ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
 
@@ -180,7 +170,7 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, text: str = "text", ids: bo
 
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string" + (", token_ids array<int>" if ids else ""))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = worker_encoder(content.value)
+        encoder = Encoder(content.value)  # kept no longer than the task, whose worker may go on with other work
         for texts in batches:
             rows = []
             for coded, decoded in encoder.encode(texts.to_pylist()):

@@ -1,5 +1,6 @@
 """Token counts, and byte-level BPE, against the libraries that define them."""
 
+import base64
 import hashlib
 import random
 
@@ -45,3 +46,19 @@ def test_encoding_a_table(texts, tokenizers):
     assert rows[0]["n_tokens"] == len(rows[0]["token_ids"])
     assert rows[1]["token_ids"] == []
     assert encode_texts(texts([]), content).count() == 0
+
+
+def test_large_vocabularies(tokenizers):
+    """Tokens beyond 65,536 are joined from pairs of others, so that texts of such pairs need them."""
+    ranks = read_ranks(tokenizers("byte_bpe_multi_50k.tiktoken"))
+    draw = random.Random(5)
+    words = [t for t in ranks if t.isalpha() and len(t) > 2]
+    while len(ranks) < 80_000:
+        ranks.setdefault(draw.choice(words) + draw.choice(words), len(ranks))
+    content = b"\n".join(base64.b64encode(t) + b" %d" % n for t, n in ranks.items())
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    made = list(ranks)[-20_000:]
+    values = [" ".join((draw.choice(made) + draw.choice(made)[:3]).decode() for _ in range(20)) for _ in range(200)]
+    coded = [np.frombuffer(ids, "<u4").tolist() for ids, _ in Encoder(content).encode(values)]
+    assert max(map(max, coded)) > 65_536
+    assert coded == [library.encode_ordinary(t) for t in values]
