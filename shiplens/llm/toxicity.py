@@ -179,6 +179,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
         rest = texts.join(F.broadcast(known.where("not fit")), "id").select("label", "weight", features("text").alias("x")).toArrow()
         if len(set(rest["label"].to_pylist())) == 2:
             model.calibrate(np.array(rest["x"].to_pylist()), rest["label"].to_numpy(), rest["weight"].to_numpy())
+        else:
+            model = None  # labels of documents that aren't there
     final = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
