@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplens.llm.byte_bpe import encode_texts
@@ -21,33 +21,67 @@ from shiplens.llm.toxicity import score_toxicity
 from shiplens.session import run_folder
 
 
+_USED = ("doc_id", "text")
+
+
+def _kept_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns in one, except id and text, so that no result of an operator takes a column's place."""
+    others = [F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(docs.columns) if c not in _USED]
+    return docs.select(*_USED, F.struct(F.lit(True).alias("row"), *others).alias("others"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, in their order, with those in ``changed`` replaced."""
+    old = {c: F.col(c) if c in _USED else F.col("others")[f"c{k}"] for k, c in enumerate(docs.columns)}
+    return rows.select(*[changed.get(c, column).alias(c) for c, column in old.items()])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are more likely ordinary than toxic."""
-    return score_toxicity(docs, training_labels(spark, data_dir)).where("predicted = 0").select(docs.columns)
+    """Documents that are more likely ordinary than toxic, judged by the labels of ``data_dir``.
+
+    Null and empty texts are ordinary.  Equal texts are judged alike, and repeated rows all stay or all go.
+    Without labels of both kinds everything stays; an empty table stays empty.
+    """
+    scored = score_toxicity(_kept_apart(docs), training_labels(spark, data_dir))
+    return _restored(scored.where("predicted = 0"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
+    """Of each group of near-duplicates, the document with the smallest id; null counts as larger than all others.
+
+    Texts without words, null ones included, are duplicates of each other.  Of rows with equal ids, repeated
+    ones among them, one stays.  An empty table stays empty.
+    """
     find_package(spark)
-    first = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return first.dropDuplicates(["group_print"]).select(docs.columns)
+    first = near_duplicates(_kept_apart(docs)).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return _restored(first.dropDuplicates(["group_print"]), docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the passages that occur more than once."""
+    """All documents, without the passages that occur more than once; all occurrences go.
+
+    ``n_chars`` follows the text where something was removed.  Null texts stay null, and repeated rows lose what
+    they have in common.  An empty table stays empty.
+    """
     find_package(spark)
     kept = F.col("kept_text")
-    changed = {"text": F.when(F.col("text").isNotNull(), kept), "n_chars": F.when(F.col("n_removed") > 0, F.char_length(kept)).otherwise(F.col("n_chars")).cast("long")}
-    return remove_repeats(docs).withColumns(changed).select(docs.columns)
+    left = remove_repeats(_kept_apart(docs))
+    n_chars = F.when(F.col("n_removed") > 0, F.char_length(kept)).otherwise(F.col("others")[f"c{docs.columns.index('n_chars')}"])
+    return _restored(left, docs, text=F.when(F.col("text").isNotNull(), kept), n_chars=n_chars.cast("long"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that don't repeat the benchmark."""
-    return mark_contamination(docs, table(spark, data_dir, "benchmark")).where("not contaminated").select(docs.columns)
+    """Documents that don't repeat the benchmark of ``data_dir``.
+
+    Null and empty texts repeat nothing.  Equal texts are judged alike, and repeated rows all stay or all go.
+    With an empty benchmark everything stays; an empty table stays empty.
+    """
+    marked = mark_contamination(_kept_apart(docs), table(spark, data_dir, "benchmark"))
+    return _restored(marked.where("not contaminated"), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document."""
+    """Token ids of each document, in place of its text; null and empty texts have none, repeated rows stay."""
     find_package(spark)
     return encode_texts(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken")).drop("text", "n_chars")
 
