@@ -79,25 +79,35 @@ def difference_sums(pairs: DataFrame) -> DataFrame:
     )
 
 
-def alert_results(shipments: DataFrame, periods: DataFrame, period_rows: list[tuple], lifespan: DataFrame | None = None) -> DataFrame:
+def alert_results(shipments: DataFrame, periods: DataFrame, period_rows: list[tuple], lifespan: DataFrame | None = None,
+                  within_day: bool = False) -> DataFrame:
     """Test result of every non-null company for every (run, alert) of ``periods``.
 
     Columns: as_of, alert, company, n_days, gated, first_date, last_date, testable,
     recent_count, previous_count, raw_t, raw_p (ignoring the gate), t_stat, p_value (null when the
     gate fails) and status.  ``period_rows`` are the rows ``periods`` was built from.
+
+    ``within_day`` is for runs after midnight whose bounds keep the time of day: shipments count as of
+    00:00, so a period's first day holds none, though it stays one of the days tested.
     """
     if lifespan is None:
         lifespan = company_lifespan(shipments)
-    sums = difference_sums(paired_differences(tagged_days(shipments, periods, _span(period_rows))))
-    grid = with_periods(lifespan, period_rows)
-    joined = grid.join(sums, on=RUN_KEYS, how="left")
+    tagged = tagged_days(shipments, periods, _span(period_rows))
+    if within_day:
+        tagged = tagged.where("day_offset > 0")
+    return tested(with_periods(lifespan, period_rows), tagged, within_day)
+
+
+def tested(grid: DataFrame, tagged: DataFrame, within_day: bool = False) -> DataFrame:
+    """The results of :func:`alert_results` for a grid of companies with lifespan and periods, from tagged days."""
+    joined = grid.join(difference_sums(paired_differences(tagged)), on=RUN_KEYS, how="left")
     zero = F.lit(0).cast("decimal(38,0)")
     sum_d = F.coalesce(F.col("sum_d"), zero)
     sum_d2 = F.coalesce(F.col("sum_d2"), zero)
     raw_t, kind = paired_t_from_sums(F.col("n_days"), sum_d, sum_d2)
     testable = F.coalesce(
         (F.to_date("first_date") <= F.col("previous_start"))
-        & (F.to_date("last_date") >= F.date_sub(F.col("recent_end"), RECENCY_DAYS)),
+        & (F.to_date("last_date") >= F.date_sub(F.col("recent_end"), RECENCY_DAYS - within_day)),
         F.lit(False),
     )
     recent = F.coalesce(F.col("recent_count"), F.lit(0)).cast("bigint")

@@ -24,6 +24,14 @@ def volume_rank(counts: DataFrame, count_col: str = "shipment_count") -> DataFra
     return staged.select(*counts.columns, rank.cast("int").alias("volume_rank"))
 
 
+def volume_rank_per_run(counts: DataFrame, count_col: str = "shipment_count") -> DataFrame:
+    """As :func:`volume_rank`, with the cut points of each run date (``as_of``); there is one row of them per run."""
+    cuts = exact_quantiles(counts, count_col, RANK_CUTS, ["as_of"]).drop("n", *RANK_CUTS)
+    c = F.col(count_col)
+    rank = F.when(at_or_above(c, "c2"), 1).when(at_or_above(c, "c1"), 2).otherwise(3)
+    return counts.join(F.broadcast(cuts), "as_of").select(*counts.columns, rank.cast("int").alias("volume_rank"))
+
+
 def approx_volume_rank(counts: DataFrame, count_col: str = "shipment_count", accuracy: int = 10_000) -> DataFrame:
     """As :func:`volume_rank` with cut points from the bounded-memory ``percentile_approx`` sketch."""
     staged = counts.select("*", scalar_row(approx_quantiles(counts, count_col, RANK_CUTS, accuracy=accuracy)).alias("_cuts"))

@@ -112,7 +112,8 @@ def company_rollup(shipments: DataFrame) -> DataFrame:
 
     ``mode`` is the non-null mode of the earliest-dated row that has one and ``week_num`` the
     non-null week of the latest-dated row that has one; ``min_by``/``max_by`` with a null-masked
-    ordering skip rows without a value or a date, and need no sort.
+    ordering skip rows without a value or a date, and need no sort.  Of rows at the same time the first mode
+    in order and the highest week count.
     """
     date = F.col("date_generated")
     return (
@@ -123,8 +124,8 @@ def company_rollup(shipments: DataFrame) -> DataFrame:
             charge_total().alias("total_charge"),
             F.min(date).alias("first_date"),
             F.max(date).alias("last_date"),
-            F.min_by("mode", F.when(F.col("mode").isNotNull(), date)).alias("mode"),
-            F.max_by("week_num", F.when(F.col("week_num").isNotNull(), date)).alias("week_num"),
+            F.min_by("mode", F.when(F.col("mode").isNotNull() & date.isNotNull(), F.struct(date, "mode"))).alias("mode"),
+            F.max_by("week_num", F.when(F.col("week_num").isNotNull() & date.isNotNull(), F.struct(date, "week_num"))).alias("week_num"),
         )
     )
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplens.functions.dates import as_date
 from shiplens.operators import comparisons as ops
 from shiplens.operators import periods as P
-from shiplens.operators.volume import company_lifespan, distinct_companies
+from shiplens.operators.materialize import checkpointed
+from shiplens.operators.significance import level_changes, with_q_values
+from shiplens.operators.volume import company_lifespan, daily_volume, distinct_companies
 from shiplens.plans import DEFAULT_AS_OF
 from shiplens.sources import tables
 
@@ -65,6 +69,44 @@ def company_alert_statuses(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
     return alert_results(spark, data_dir, as_of).select("company", "alert", "status")
 
 
+def alert_statuses_at_run_time(spark: SparkSession, data_dir: str, run_time=_dt.datetime(2024, 7, 1, 9)) -> DataFrame:
+    """Statuses and counts as a run at this time of day gives them: period bounds keep the time.
+
+    Shipments count as of 00:00 of their day.  A run after midnight therefore finds none on a period's first
+    day, and a company's last shipment must be a day younger to pass the history gate.
+    """
+    rows = P.period_rows([as_date(run_time)])
+    periods = P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA)
+    within_day = isinstance(run_time, _dt.datetime) and run_time.time() > _dt.time()
+    results = ops.alert_results(tables.shipments(spark, data_dir), periods, rows, within_day=within_day)
+    return results.select("company", "alert", "recent_count", "previous_count", "status")
+
+
+def alert_false_alarm_control(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: float = 0.01) -> DataFrame:
+    """Every test that was made, and whether its finding stands when all tests of its alert are considered.
+
+    Among thousands of unchanged customers some look changed by chance.  ``q_value`` is the share of such
+    findings to expect among all that are at least as clear; ``confirmed`` ones stay below ``limit``.
+    """
+    tests = alert_results(spark, data_dir, as_of).where("p_value is not null").select("company", "alert", "status", "p_value")
+    found = with_q_values(checkpointed(tests))
+    return found.select("company", "alert", "status", "p_value", "q_value", (F.col("q_value") < limit).alias("confirmed"))
+
+
+def alert_change_dates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Since when?  For every customer with a significant alert, the day on which its daily count changed most clearly.
+
+    The two years of the yearly comparison are searched; both levels last 30 days at least.
+    """
+    n_days, run = P.YOY.n_days + P.YOY.lag_days, as_date(as_of)
+    start = run - _dt.timedelta(days=n_days)
+    significant = alert_results(spark, data_dir, run).where(F.col("status").isin(ops.MORE, ops.LESS)).select("company").distinct()
+    days = daily_volume(tables.shipments(spark, data_dir), start, run - _dt.timedelta(days=1))
+    counts = days.select("company", F.datediff("day", F.lit(start)).alias("day"), F.col("shipment_count").alias("n"))
+    found = level_changes(counts, checkpointed(significant), n_days, P.MONTHLY.n_days)
+    return found.select("company", F.date_add(F.lit(start), F.col("at")).alias("change_date"), "mean_before", "mean_after")
+
+
 def alert_history_gate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Whether each company has enough history for each gated alert."""
     gated = [a for a in P.COMPARISONS if a.gated]
@@ -117,8 +159,6 @@ def alert_backtest(spark: SparkSession, data_dir: str, first=None, last=None) ->
     All run dates share one plan: the period table holds every run, so the shipments are read
     and aggregated to company-days once.
     """
-    import datetime as _dt
-
     first = as_date(first or _dt.date(2023, 7, 1))
     last = as_date(last or _dt.date(2024, 7, 1))
     runs = []
@@ -131,8 +171,6 @@ def alert_backtest(spark: SparkSession, data_dir: str, first=None, last=None) ->
 
 def company_status_changes(spark: SparkSession, data_dir: str, from_as_of=None, to_as_of=None) -> DataFrame:
     """Companies and comparisons whose status differs between two run dates."""
-    import datetime as _dt
-
     a = as_date(from_as_of or _dt.date(2024, 6, 1))
     b = as_date(to_as_of or DEFAULT_AS_OF)
     r = _results(spark, data_dir, [a, b]).select("as_of", "company", "alert", "status")

@@ -66,6 +66,12 @@ def read_loaded(spark: SparkSession, table_path: str, schema: str, columns: list
     return data.join(broadcast_if_small(committed), on="load_id", how="left_semi").select(*columns)
 
 
+def read_loads(spark: SparkSession, table_path: str, load_ids: list[str]) -> DataFrame:
+    """Shipment rows of these loads alone; the files of others aren't read."""
+    rows = parquet_or_empty(spark, table_path, f"{SHIPMENTS_SCHEMA}, load_id string")
+    return rows.where(F.col("load_id").isin(load_ids)).select(*SHIPMENT_COLUMNS)
+
+
 def unloaded_deliveries(spark: SparkSession, feed: DataFrame, table_path: str) -> tuple[DataFrame, DataFrame]:
     """Lines of the first delivery of every file the table has not loaded, and those files."""
     loaded = registry(spark, table_path).where(F.col("file_name").isNotNull())

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplens.functions.dates import as_date, calendar_day
@@ -18,16 +18,19 @@ from shiplens.operators import comparisons as ops
 from shiplens.operators import directory as D
 from shiplens.operators import periods as P
 from shiplens.operators import ranking as R
+from shiplens.operators import totals as T
 from shiplens.operators import volume as V
 from shiplens.operators.joins import small_side
 from shiplens.operators.matching import match_names, shipment_targets
 from shiplens.operators.materialize import checkpointed
 from shiplens.plans import DEFAULT_AS_OF
+from shiplens.plans import feed_load as FL
 from shiplens.plans.flags import account_flag_report
 from shiplens.plans.shipments import unassigned_active_companies_from
 from shiplens.sources import tables
 from shiplens.session import run_folder
 from shiplens.sources.files import write_csv
+from shiplens.sources.versions import commit_version, read_versions, write_version
 
 # Report column of each alert's status, in report order.
 STATUS_COLUMNS = [
@@ -41,6 +44,8 @@ REPORT_COLUMNS = [
     "company", "shipment_count", "first_date", "last_date", "total_charge", "mode", "week_num",
     *[c for c, _ in STATUS_COLUMNS], "volume_rank", "sales_rep",
 ]
+REPORT_SCHEMA = ("company string, shipment_count bigint, first_date timestamp_ntz, last_date timestamp_ntz, total_charge double, mode string, "
+                 "week_num int, " + "".join(f"{c} string, " for c, _ in STATUS_COLUMNS) + "volume_rank int, sales_rep string")
 # Run dates of the history when none are given: the first of each month over a year.
 HISTORY_DATES = [_dt.date(2023 + m // 12, m % 12 + 1, 1) for m in range(6, 19)]
 EXTRACT_COLUMNS = [
@@ -81,9 +86,11 @@ def build_alert_report(shipments: DataFrame, reps: DataFrame, periods: DataFrame
 
 def statuses_by_company(results: DataFrame) -> DataFrame:
     """One row per company with its five statuses as columns (from long-form alert results)."""
-    return results.groupBy("company").agg(
-        *[F.max(F.when(F.col("alert") == name, F.col("status"))).alias(col) for col, name in STATUS_COLUMNS]
-    )
+    return results.groupBy("company").agg(*_status_columns())
+
+
+def _status_columns() -> list[Column]:
+    return [F.max(F.when(F.col("alert") == name, F.col("status"))).alias(col) for col, name in STATUS_COLUMNS]
 
 
 def attach_statuses(shipments: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -107,6 +114,18 @@ def period_extracts(shipments: DataFrame, periods: DataFrame, lifespan: DataFram
     return tagged.select(*EXTRACT_COLUMNS)
 
 
+def write_extracts(extracts: DataFrame, path: str) -> None:
+    """One Parquet extract per alert and period (``alert=.../period=...``), an empty one where a period has no rows."""
+    spark = extracts.sparkSession
+    extracts.write.mode("overwrite").partitionBy("alert", "period").parquet(path)
+    written = spark.read.schema(extracts.schema).parquet(path).select("alert", "period").distinct().collect()  # ten rows at most
+    empty = spark.createDataFrame([], extracts.drop("alert", "period").schema)
+    for alert in P.COMPARISONS_BY_NAME:
+        for period in ("recent", "previous"):
+            if (alert, period) not in {tuple(r) for r in written}:
+                empty.write.parquet(os.path.join(path, f"alert={alert}", f"period={period}"))
+
+
 def company_alert_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None,
                          sort_output: bool = False) -> DataFrame:
     """The whole alert job at ``as_of``.
@@ -127,26 +146,67 @@ def company_alert_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     write_csv(report.orderBy("company") if sort_output else report, report_path)
     write_csv(periods.drop("as_of"), os.path.join(output_dir, "date_intervals"), single_file=True)
     extracts = period_extracts(ship, periods, rollup.select("company", "first_date", "last_date"))
-    extracts.write.mode("overwrite").partitionBy("alert", "period").parquet(os.path.join(output_dir, "period_extracts"))
+    write_extracts(extracts, os.path.join(output_dir, "period_extracts"))
     return report
 
 
+def reports_from_totals(totals: DataFrame, reps: DataFrame, run_dates: list) -> DataFrame:
+    """The report of every run date (``run_date``) in one plan, from totals of shipments by day of loading."""
+    runs = sorted(set(map(as_date, run_dates)))
+    rows = P.period_rows(runs)
+    periods = P.rows_frame(totals.sparkSession, rows, P.PERIOD_TABLE_SCHEMA)
+    rollup = checkpointed(T.rollups_at(totals, runs))
+    grid = rollup.select("as_of", "company", "first_date", "last_date").join(F.broadcast(periods), "as_of")
+    results = ops.tested(grid, T.tagged_days_at(totals, periods, runs))
+    statuses = results.groupBy("as_of", "company").agg(*_status_columns())
+    ranked = R.volume_rank_per_run(rollup.select("as_of", "company", "shipment_count")).drop("shipment_count")
+    report = rollup.join(statuses, ["as_of", "company"], "left").join(ranked, ["as_of", "company"], "left").join(reps, "company", "left")
+    return report.withColumn("sales_rep", F.coalesce("sales_rep", F.lit(D.UNASSIGNED))).select(F.col("as_of").alias("run_date"), *REPORT_COLUMNS)
+
+
+def save_reports(reports: DataFrame, path: str, run_dates: list) -> None:
+    """Replace the reports of these run dates in the table at ``path``; the old ones are readable until the new ones are complete."""
+    commit_version(reports.sparkSession, path, write_version(reports, path), list(map(as_date, run_dates)))
+
+
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The reports of all run dates kept at ``path``."""
+    return read_versions(spark, path, REPORT_SCHEMA).select("run_date", *REPORT_COLUMNS)
+
+
 def customer_alert_history(spark: SparkSession, data_dir: str, run_dates=HISTORY_DATES, output_path: str | None = None) -> DataFrame:
     """The alert report of every run date, each made only from rows loaded before that date.
 
-    The table at ``output_path`` (default: a new run folder under the session's checkpoint folder) is
-    partitioned by run date.  Running a date again replaces its rows and leaves the other dates.
-    Directory, rep fixes and alias rules are used as they are now.  Returns the whole table.
+    The history is read once for all dates.  The table at ``output_path`` (default: a new run folder under
+    the session's checkpoint folder) is partitioned by run date.  Running a date again replaces its rows and
+    leaves the other dates; a stop leaves the table as it was.  Directory, rep fixes and alias rules are used
+    as they are now.  Returns the whole table.
     """
     output_path = output_path or run_folder(spark, "alert-history")
-    ship, reps = tables.shipments(spark, data_dir), checkpointed(_sales_reps(spark, data_dir))
-    for run in map(as_date, run_dates):
-        rows = P.period_rows([run])
-        known = ship.where(F.col("loaded_at") < V.ts_literal(run))
-        report = build_alert_report(known, reps, P.rows_frame(spark, rows, P.PERIOD_TABLE_SCHEMA), rows)
-        report.write.mode("overwrite").parquet(os.path.join(output_path, f"run_date={run}"))
-    history = spark.read.option("basePath", output_path).parquet(output_path)
-    return history.select(F.col("run_date").cast("date").alias("run_date"), *REPORT_COLUMNS)
+    totals = checkpointed(T.shipment_totals(tables.shipments(spark, data_dir)))
+    save_reports(reports_from_totals(totals, _sales_reps(spark, data_dir), run_dates), output_path, run_dates)
+    return read_reports(spark, output_path)
+
+
+def refresh_alert_report(spark: SparkSession, feed: DataFrame, data_dir: str, folder: str, run_date) -> None:
+    """The scheduled alert job: load new export files, then renew the report from stored totals.
+
+    ``folder`` keeps the shipment table (``shipments``), the totals of each of its loads (``totals``) and the
+    reports (``reports``).  Files loaded before are skipped, and only loads without totals are read.  A run
+    can be repeated, also after a stop at any point: it loads and counts nothing twice, and the last complete
+    report of a date stays readable until the new one is.
+    """
+    shipped, kept = os.path.join(folder, "shipments"), os.path.join(folder, "totals")
+    FL.load_feed(spark, feed, shipped)
+    done = FL.registry(spark, kept).select(F.col("file_name").alias("load_id"))
+    new = FL.registry(spark, shipped).select("load_id").distinct().join(done, "load_id", "left_anti")
+    loads = [r["load_id"] for r in new.collect()]  # a load or two since the last run
+    if loads:
+        rows = FL.read_loads(spark, shipped, loads)
+        names = spark.createDataFrame([(load, None) for load in loads], "file_name string, received_at timestamp_ntz")
+        FL.append_load(spark, kept, T.shipment_totals(rows), names)
+    totals = FL.read_loaded(spark, kept, T.TOTALS_SCHEMA, ["*"]).drop("load_id")
+    save_reports(reports_from_totals(totals, _sales_reps(spark, data_dir), [run_date]), os.path.join(folder, "reports"), [run_date])
 
 
 def account_review_list(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_path: str | None = None) -> DataFrame:
@@ -183,7 +243,7 @@ def alert_period_extracts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     ship = tables.shipments(spark, data_dir)
     out = period_extracts(ship, periods, V.company_lifespan(ship))
     output_dir = output_dir or run_folder(spark, "alert-period-extracts")
-    out.write.mode("overwrite").partitionBy("alert", "period").parquet(output_dir)
+    write_extracts(out, output_dir)
     return spark.read.schema(out.schema).parquet(output_dir).select(*EXTRACT_COLUMNS)
 
 

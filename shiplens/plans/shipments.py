@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from shiplens.functions.dates import as_date, calendar_day, iso_week, iso_week_year
-from shiplens.functions.text import mode_key
+from shiplens.functions.text import mode_key, name_key
 from shiplens.operators import ranking as R
 from shiplens.operators import volume as V
 from shiplens.operators.materialize import checkpointed
@@ -202,3 +202,19 @@ def unassigned_active_companies_from(shipments: DataFrame, assigned: DataFrame,
     return active.join(named, on="company", how="left_anti").join(lifetime, on="company").select(
         "company", "recent_count", "shipment_count"
     )
+
+
+def silent_customers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Customers silent for longer than their longest pause within the last 365 days.
+
+    Spellings that differ only in case or white space are one customer.  At most 365 days are gathered for each.
+    """
+    run = as_date(as_of)
+    rows = V.within_days(tables.shipments(spark, data_dir), run - _dt.timedelta(days=365), run - _dt.timedelta(days=1))
+    named = rows.where("company is not null and bol is not null").groupBy("company", calendar_day(F.col("date_generated")).alias("day")).agg(F.lit(1))
+    days = named.groupBy(name_key(F.col("company")).alias("name_key")).agg(F.array_sort(F.collect_set("day")).alias("days"))
+    gaps = F.zip_with(F.slice("days", 2, F.size("days")), F.slice("days", 1, F.size("days") - 1), F.datediff)
+    found = days.where(F.size("days") > 1).select(
+        "name_key", F.element_at("days", -1).alias("last_day"), F.datediff(F.lit(run), F.element_at("days", -1)).alias("days_silent"),
+        F.array_max(gaps).alias("longest_gap"), F.size("days").alias("shipping_days"))
+    return found.where("days_silent > longest_gap")

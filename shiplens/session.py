@@ -33,6 +33,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "shiplens-runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers look for this package where the session found it, for the few jobs that run Python there."""
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    spark.sparkContext.environment.setdefault("PYTHONPATH", package)
+
+
 def build_session(app_name: str = "shiplens", master: str | None = None) -> SparkSession:
     """A session with adaptive execution on (the default settings the jobs are tuned for)."""
     b = SparkSession.builder.appName(app_name)

@@ -26,6 +26,7 @@ ACCOUNTS_SCHEMA = (
     "company string, account_id bigint, active_months double, margin double, region string, "
     "annual_revenue double, source_file string"
 )
+CRM_CUSTOMERS_SCHEMA = "crm_id bigint, company string, region string, created_at timestamp_ntz"
 ACCOUNT_COLUMNS = [
     "company", "account_id", "active_months", "margin", "region", "annual_revenue", "source_file",
 ]
@@ -37,6 +38,7 @@ SCHEMAS = {
     "company_aliases": COMPANY_ALIASES_SCHEMA,
     "rep_name_fixes": REP_NAME_FIXES_SCHEMA,
     "accounts": ACCOUNTS_SCHEMA,
+    "crm_customers": CRM_CUSTOMERS_SCHEMA,
 }
 
 
@@ -75,3 +77,7 @@ def rep_name_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "accounts")
+
+
+def crm_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "crm_customers")

@@ -8,7 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from shiplens.plans import directory, feed, flags, matching, report, shipments
+from shiplens.plans import feed_load as FL
 from shiplens.sources import tables
+from shiplens.sources.versions import commit_version, write_version
 from tests.helpers import ship, write_tables
 
 T1, T2 = dt.datetime(2024, 6, 1, 9), dt.datetime(2024, 6, 3, 9)
@@ -17,7 +19,8 @@ HEAD = "Company,Bill of Lading,Mode,Charge,Date Generated,Week Num,Cleaned Carri
 
 
 def rows(df):
-    return sorted(map(repr, df.collect()))
+    """All rows as text; sums of charges depend on the order of rows beyond the sixth place."""
+    return sorted(repr([round(v, 6) if isinstance(v, float) else v for v in r]) for r in df.collect())
 
 
 def test_history_sees_only_rows_loaded_by_each_date(spark, odd_dir, tmp_path):
@@ -33,6 +36,33 @@ def test_history_sees_only_rows_loaded_by_each_date(spark, odd_dir, tmp_path):
     assert rows(report.customer_alert_history(spark, odd_dir, dates[:1], out)) == before
 
 
+def test_a_stopped_rerun_leaves_the_old_reports(spark, sf0001, tmp_path):
+    out, dates = str(tmp_path / "history"), [dt.date(2024, 3, 1), dt.date(2023, 9, 1)]
+    before = rows(report.customer_alert_history(spark, sf0001, dates, out))
+    changed = report.read_reports(spark, out).where(F.col("run_date") == dates[0]).withColumn("shipment_count", F.lit(-1).cast("long"))
+    version = write_version(changed, out)  # stopped before the record
+    assert rows(report.read_reports(spark, out)) == before
+    commit_version(spark, out, version, dates[:1])
+    counts = {r.run_date: r.n for r in report.read_reports(spark, out).groupBy("run_date").agg(F.min("shipment_count").alias("n")).collect()}
+    assert counts[dates[0]] == -1 and counts[dates[1]] >= 0
+    commit_version(spark, out, version, dates[1:])  # a version without rows for a date empties it
+    assert report.read_reports(spark, out).where(F.col("run_date") == dates[1]).isEmpty()
+
+
+def test_refreshed_reports_equal_full_ones(spark, sf0001, tmp_path):
+    """Each load is added up once; the report sees late rows from the next run on, also after a repeated run."""
+    folder, feed_lines = str(tmp_path / "job"), tables.shipment_feed(spark, sf0001)
+    FL.append_rows(spark, os.path.join(folder, "shipments"), tables.shipments(spark, sf0001))
+    dates = [dt.date(2024, 7, 1), dt.date(2024, 7, 22), dt.date(2024, 7, 22)]
+    for date in dates:
+        report.refresh_alert_report(spark, feed_lines.where(F.col("received_at") < F.lit(date).cast("timestamp_ntz")), sf0001, folder, date)
+    assert FL.registry(spark, os.path.join(folder, "totals")).count() == FL.registry(spark, os.path.join(folder, "shipments")).select("load_id").distinct().count()
+    names = [t for t in tables.SCHEMAS if t != "shipments"]
+    loaded = FL.read_table(spark, os.path.join(folder, "shipments"))
+    then = write_tables(spark, str(tmp_path / "then"), shipments=loaded, **{t: tables.read_table(spark, sf0001, t) for t in names})
+    assert rows(report.read_reports(spark, os.path.join(folder, "reports"))) == rows(report.customer_alert_history(spark, then, dates[:2]))
+
+
 def test_review_list_keeps_every_flagged_account(spark, sf0001):
     got = report.account_review_list(spark, sf0001).collect()
     flagged = flags.account_flag_report(spark, sf0001).collect()

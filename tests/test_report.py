@@ -42,5 +42,12 @@ def test_reports_keep_names_that_csv_would_change(spark, tmp_path):
     assert spark.read.option("header", "true").csv(out + "/margin_outliers").first()["outlier_count"] == "0"
 
 
-def test_extracts_of_a_date_without_shipments(spark, odd_dir):
-    assert report.alert_period_extracts(spark, odd_dir, as_of="1990-01-01").count() == 0
+def extracts(folder):
+    return {(a.name, p.name) for a in folder.glob("alert=*") for p in a.glob("period=*") if list(p.glob("*.parquet"))}
+
+
+def test_ten_extracts_also_for_periods_without_shipments(spark, sf0001, odd_dir, tmp_path):
+    assert report.alert_period_extracts(spark, odd_dir, "1990-01-01", str(tmp_path / "none")).count() == 0
+    assert len(extracts(tmp_path / "none")) == 10
+    some = report.alert_period_extracts(spark, sf0001, "2022-01-15", str(tmp_path / "some"))
+    assert 0 < some.select("alert", "period").distinct().count() < 10 == len(extracts(tmp_path / "some"))
