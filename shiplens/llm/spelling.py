@@ -16,13 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiplens.llm.acceptor import Acceptor
-from shiplens.llm.columns import written
+from shiplens.llm.columns import frees_memory, written
 from shiplens.operators.materialize import checkpointed
 
 #: Runs of Latin letters.
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
 _SMALL = {c: c + 32 for c in range(65, 91)}
-_HELD = 500_000  # different words that a task counts before it passes them on
+_HELD = 150_000  # different words that a task counts before it passes them on
+_TEXTS = 500  # texts read at a time
+
+
+def small_letters(word: str) -> str:
+    """A-Z as a-z, other letters as they are."""
+    return word.lower() if word.isascii() else word.translate(_SMALL)
 
 
 def count_words(docs: DataFrame, text: str = "text", least_letters: int = 6) -> DataFrame:
@@ -31,16 +37,18 @@ def count_words(docs: DataFrame, text: str = "text", least_letters: int = 6) ->
     Null and empty texts have no words; repeated rows count each time.
     """
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
 
         def counted() -> pa.RecordBatch:
-            words = [(w.translate(_SMALL), n) for w, n in seen.items() if len(w) >= least_letters]
+            words = [(small_letters(w), n) for w, n in seen.items() if len(w) >= least_letters]
             return pa.RecordBatch.from_arrays([pa.array([w for w, _ in words], pa.string()), pa.array([n for _, n in words], pa.int64())], ["word", "n"])
 
         for batch in batches:
-            for t in batch.column(0).to_pylist():
-                seen.update(WORD.findall(t))
+            for at in range(0, batch.num_rows, _TEXTS):
+                for t in batch.column(0)[at : at + _TEXTS].to_pylist():
+                    seen.update(WORD.findall(t))
                 if len(seen) > _HELD:
                     yield counted()
                     seen.clear()
