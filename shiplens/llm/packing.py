@@ -9,18 +9,16 @@ and the pieces are placed afterwards, where they are.
 from __future__ import annotations
 
 import json
-import os
-import re
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
-from tokenizers import Tokenizer
 
 from shiplens.llm.bin_groups import Packing, evolve, fitness, least_bins
 from shiplens.llm.columns import written
@@ -28,54 +26,27 @@ from shiplens.operators.joins import small_side
 
 ISLANDS = 6
 EPOCHS = 3
-#: A worker remembers at most this many parts of texts, of at most LONGEST characters, and begins anew beyond it.
-REMEMBERED = 400_000
-LONGEST = 64
-_TEXTS = 200  # texts whose new parts are encoded together
+#: How byte-level tokenizers split texts into pieces.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_TEXTS = 200  # texts cut before their pieces are passed on
 _RANKS = 45  # bits for a piece's number among those of its length
 
 
-class PartEncoder:
-    """Token ids of whole texts, put together from parts that are encoded once.
+def read_encoding(content: str) -> tiktoken.Encoding:
+    """The encoding of a byte-level BPE tokenizer's ``.json`` file, by the faster library.
 
-    For tokenizers with byte-level pieces, which may begin with a space but hold none between other
-    characters.  A text is cut before spaces between two such characters, or before every space where no
-    two white-space characters meet.
+    Both give the same ids where tokens are numbered in the order of their merges, which is checked.
     """
-
-    _meeting = re.compile(r"\s \s|\s \Z|\s  ")
-    _between = re.compile(r"(?<=\S) (?=\S)")
-
-    def __init__(self, content: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cluster's cores are shared out by Spark
-        self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def parts(self, text: str) -> list[str]:
-        """All but the first part have lost the space that begins them."""
-        if any(s in text for s in self.special):
-            return [text]
-        return self._between.split(text) if self._meeting.search(text) else text.split(" ")
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text, as little-endian 32-bit integers."""
-        for at in range(0, len(texts), _TEXTS):
-            split = [self.parts(t) for t in texts[at : at + _TEXTS]]
-            first = self._encoded([parts[0] for parts in split])
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            new = list({p for parts in split for p in parts[1:]}.difference(self.known))
-            self.known.update(zip(new, self._encoded([" " + p for p in new]), strict=True))
-            for head, parts in zip(first, split, strict=True):
-                yield head + b"".join(map(self.known.__getitem__, parts[1:]))
-            for part in [p for p in new if len(p) > LONGEST]:
-                del self.known[part]
+    parsed = json.loads(content)
+    model, added = parsed["model"], {t["content"]: t["id"] for t in parsed["added_tokens"]}
+    # Bytes that aren't printable stand as characters from 256 on, in their order.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)).difference(printable)))}
+    ranks = {bytes(map(letters.__getitem__, token)): n for token, n in model["vocab"].items() if token not in added}
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged) or len(set(merged)) + 256 != len(ranks) or min(merged) < 256:
+        raise ValueError("tokens aren't numbered in the order of their merges")
+    return tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, ids: bool) -> DataFrame:
@@ -86,13 +57,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, ids:
     last = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = PartEncoder(sent.value), TaskContext.get().partitionId(), [0] * (capacity + 1)
+        encoding, task, seen = read_encoding(sent.value), TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS):
                 some = batch.slice(at, _TEXTS)
                 owner, rows = [], []
-                for k, coded in enumerate(encoder.encode(some.column(1).fill_null("").to_pylist())):
-                    coded += last
+                for k, t in enumerate(some.column(1).fill_null("").to_pylist()):
+                    coded = encoding.encode_to_numpy(t, allowed_special="all").astype("<u4").tobytes() + last
                     n = len(coded) // 4
                     cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):

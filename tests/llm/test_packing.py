@@ -7,7 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from shiplens.llm.bin_groups import best_fit, evolve, free_space, least_bins
-from shiplens.llm.packing import PartEncoder, pack_documents
+from shiplens.llm.packing import pack_documents, read_encoding
 
 
 def test_pieces_hold_the_documents_ids_without_gaps(spark, texts, tokenizers):
@@ -30,14 +30,16 @@ def test_pieces_hold_the_documents_ids_without_gaps(spark, texts, tokenizers):
     assert pack_documents(texts([]), content).count() == 0
 
 
-def test_parts_are_encoded_as_in_the_whole_text(tokenizers):
+def test_ids_are_those_of_the_tokenizers_own_library(tokenizers):
     content = tokenizers("byte_bpe_50k.json").decode()
     draw = random.Random(2)
     values = ["".join(draw.choice(" \n\t\x1c\xa0ab'sé1.!") for _ in range(draw.randint(0, 25))) for _ in range(3000)]
     values += ["a  <|endoftext|>  b", " <|endoftext|> ", "x" * 5000 + " y", "  a", "a  b"]
     whole = Tokenizer.from_str(content)
-    for text, ids in zip(values, PartEncoder(content).encode(values), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+    values += ["".join(chr(draw.randint(0, 0x2FFF)) for _ in range(30)) for _ in range(2000)]
+    encoding = read_encoding(content)
+    for text in values:
+        assert encoding.encode(text, allowed_special="all") == whole.encode(text, add_special_tokens=False).ids, text
 
 
 def test_every_item_is_packed_once():
