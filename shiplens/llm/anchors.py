@@ -9,7 +9,7 @@ from xxhash import xxh3_64_intdigest
 
 #: Bytes that an anchor's hash covers.
 COVERED = 100
-_BLOCK = 1 << 21
+_BLOCK = 1 << 19  # a task holds a few arrays of so many numbers
 _PLACE = np.uint64(2 * _BLOCK - 1)
 _BASE = 0x9E3779B97F4A7C15
 

@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiplens.llm.columns import with_fields
+from shiplens.llm.columns import frees_memory, with_fields
 
 #: How texts are split into pieces, as published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -169,6 +169,7 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, text: str = "text", ids: bo
     columns |= {"token_ids": pa.list_(pa.int32())} if ids else {}
 
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string" + (", token_ids array<int>" if ids else ""))
+    @frees_memory
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(content.value)  # kept no longer than the task, whose worker may go on with other work
         for texts in batches:

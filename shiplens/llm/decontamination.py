@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiplens.llm.columns import byte_texts, free_name, with_fields
+from shiplens.llm.columns import byte_texts, free_name, frees_memory, with_fields
 from shiplens.operators.materialize import checkpointed
 
 #: Letters and digits of a word: 0-9, a-z and every byte of a non-ASCII character; A-Z become a-z.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shiplens.llm.columns import byte_texts, free_name, text_digest, with_fields
+from shiplens.llm.columns import byte_texts, free_name, frees_memory, text_digest, with_fields
 from shiplens.llm.local_groups import merge_groups
 from shiplens.operators.components import connected_components
 from shiplens.operators.materialize import checkpointed
@@ -104,6 +104,7 @@ def _stars(radius: int):
         moved = np.flatnonzero(label != np.arange(len(label)))
         return pa.RecordBatch.from_arrays([pa.array(prints[moved]), pa.array(prints[label[moved]])], ["a", "b"])
 
+    @frees_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets, prints = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
@@ -155,6 +156,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
 
     @F.arrow_udf("long")
+    @frees_memory
     def prints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array([fingerprint(t, shingle) for t in byte_texts(texts)], pa.int64())

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shiplens.llm.anchors import COVERED, find_anchors, window_hashes
-from shiplens.llm.columns import byte_texts, free_name, text_digest, with_fields, written
+from shiplens.llm.columns import byte_texts, free_name, frees_memory, text_digest, with_fields, written
 from shiplens.llm.suffix_array import repeated_starts
 from shiplens.operators.materialize import checkpointed
 
@@ -40,6 +40,7 @@ def _runs(starts: np.ndarray, length: int) -> list[int]:
 
 
 def _anchors(length: int):
+    @frees_memory
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS):
@@ -67,6 +68,7 @@ def _sorted_repeats(length: int):
         return pa.RecordBatch.from_arrays([rows["anchor"].combine_chunks(), rows["around"].combine_chunks(), pa.array(spans, pa.list_(pa.int64()))],
                                           ["anchor", "around", "spans"])
 
+    @frees_memory
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left = None
         for batch in batches:
@@ -96,6 +98,7 @@ def _divide(length: int):
     """
     names = [field.split()[0] for field in _PIECES.split(", ")]
 
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -175,6 +178,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     moved = F.transform("spans", lambda x: x + F.col("first"))
 
     @F.arrow_udf("array<long>")
+    @frees_memory
     def merged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             out = []
@@ -208,6 +212,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
     joined = docs.withColumn(key, digest).join(spans.toDF(key, own), key, "left").drop(key)
 
     @F.arrow_udf("kept_text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    @frees_memory
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, removed in batches:
             rows = []

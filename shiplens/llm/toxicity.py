@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiplens.llm.code_table import CodeTable
-from shiplens.llm.columns import byte_blocks, byte_texts, with_fields
+from shiplens.llm.columns import byte_blocks, byte_texts, frees_memory, with_fields
 from shiplens.llm.labels import sampled_labels
 from shiplens.operators.materialize import checkpointed
 
@@ -63,6 +63,7 @@ def _added(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def count_sequences(docs: DataFrame) -> DataFrame:
     """``code``, and how often it occurs in texts of label 1, of label 0 and of any other (``text``, ``label``)."""
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts = np.zeros(0, np.int64), np.zeros((0, 3), np.int64)
         for batch in batches:
@@ -170,6 +171,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     uncalibrated = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<double>")
+    @frees_memory
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for t in batches:
             yield pa.array([list(x) for at in range(0, len(t), _BATCH) for x in uncalibrated.value.features(byte_texts(t[at : at + _BATCH]))],
@@ -184,6 +186,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     final = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
+    @frees_memory
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = final.value
         for t in batches:
