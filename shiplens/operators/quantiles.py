@@ -4,14 +4,18 @@ Exact quantiles use linear interpolation at position ``(n - 1) * q`` of the sort
 rule of pandas and of Spark's ``percentile``).  Spark's ``percentile`` keeps every distinct
 value of a group in one aggregation buffer; here the ranks are computed instead:
 
-1. collapse repeated values: ``groupBy(group, value).count()`` (combined map-side);
-2. range-partition the distinct values by (group, value), so one large group is spread over
+1. a mergeable sketch gives each quantile a bracket: two values that surely enclose it;
+2. values inside a bracket are counted one by one, all others as one row for each gap between
+   brackets (combined map-side), so ranks stay exact and most distinct values are never sorted;
+3. range-partition the counted values by (group, value), so one large group is spread over
    many partitions, and take running counts inside each partition;
-3. per-partition totals give each partition's rank offset (a table of at most partitions x
+4. per-partition totals give each partition's rank offset (a table of at most partitions x
    groups rows), joined back on (partition, group);
-4. the value at rank ``r`` is the smallest value whose running count exceeds ``r``: one grouped
+5. the value at rank ``r`` is the smallest value whose running count exceeds ``r``: one grouped
    aggregation of conditional minimums picks all wanted ranks.
 
+The values are read twice, for the sketch and for the counts; save an expensive input first.
+
 Quantiles are given as exact fractions ``(num, den)``: the interpolation weight is then the
 rational ``rem / den``, and :func:`at_or_above` compares integer counts with a cut point
 without rounding.
@@ -25,8 +29,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from shiplens.operators.joins import small_side
 from shiplens.operators.materialize import checkpointed
 
+#: The sketch misplaces a value by at most one rank in this many; groups of no more values need no brackets.
+SKETCH_ACCURACY = 1000
+_MARGIN = 4  # brackets reach this many times the sketch's error to both sides
+
 
 def _fraction(q) -> tuple[int, int]:
     if isinstance(q, tuple):
@@ -42,11 +51,11 @@ def _valid(value: Column) -> Column:
 def _pick(ranked: DataFrame, g: list[str], fracs: dict, n_col: str, cum_col: str) -> DataFrame:
     """Value at each wanted rank: the smallest value whose running count passes the rank.
 
-    ``ranked`` holds one row per distinct (group, value) with ``_c`` (its count), ``cum_col``
-    (count of values up to and including it) and ``n_col`` (the group's count).  One grouped
-    aggregation with conditional minimums, combined map-side, picks every rank.
+    ``ranked`` holds the rows of :func:`_bracketed_counts` with ``cum_col`` (count of values up to
+    and including the row's) and ``n_col`` (the group's count).  One grouped aggregation with
+    conditional minimums, combined map-side, picks every rank.
     """
-    n = F.col(n_col)
+    n, at = F.col(n_col), F.struct("_gap", "_v")
     aggs = [F.max(n).alias("n")]
     for name, (num, den) in fracs.items():
         pos = (n - 1) * num
@@ -54,14 +63,44 @@ def _pick(ranked: DataFrame, g: list[str], fracs: dict, n_col: str, cum_col: str
         rem = pos % den
         hi_rank = lo_rank + F.when(rem > 0, 1).otherwise(0)
         aggs += [
-            F.min(F.when(F.col(cum_col) > lo_rank, F.col("_v"))).alias(f"{name}_lo"),
-            F.min(F.when(F.col(cum_col) > hi_rank, F.col("_v"))).alias(f"{name}_hi"),
+            F.min(F.when(F.col(cum_col) > lo_rank, at)).alias(f"{name}_lo"),
+            F.min(F.when(F.col(cum_col) > hi_rank, at)).alias(f"{name}_hi"),
             F.max(rem).alias(f"{name}_rem"),
         ]
     return ranked.groupBy(*g).agg(*aggs)
 
 
-def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict, group_cols=(), partitions: int | None = None) -> DataFrame:
+def _bracketed_counts(values: DataFrame, g: list[str], fracs: dict, accuracy: int) -> DataFrame:
+    """Counts ``_c`` of the values near a wanted quantile, in order of ``_gap`` and ``_v``.
+
+    ``_gap`` is the number of bracket ends below a value, so it never falls as values grow.  All values
+    between two brackets share one row without ``_v``.
+    """
+    margin = Fraction(_MARGIN, accuracy)
+    ends = [float(min(max(Fraction(num, den) + d, 0), 1)) for num, den in fracs.values() for d in (-margin, margin)]
+    sketch = F.when(F.count(F.lit(1)) > accuracy, F.percentile_approx("_v", ends, accuracy)).alias("_ends")
+    if g:
+        joined = values.join(small_side(values.groupBy(*g).agg(sketch)), g)
+    else:
+        joined = values.select("*", scalar_row(values.agg(sketch))["_ends"].alias("_ends"))
+    v, end = F.col("_v"), F.col("_ends")
+    brackets = [(end[2 * k], end[2 * k + 1]) for k in range(len(fracs))]
+    gap, near = F.lit(0), F.lit(False)
+    for low, high in brackets:
+        gap += (v >= low).cast("int") + (v > high).cast("int")
+        near |= (v >= low) & (v <= high)
+    near = end.isNull() | near
+    return joined.select(*g, F.coalesce(gap, F.lit(0)).alias("_gap"), F.when(near, v).alias("_v")).groupBy(*g, "_gap", "_v").agg(F.count(F.lit(1)).alias("_c"))
+
+
+def _inside(picked: Column) -> Column:
+    """The value at a rank, which fails rather than be wrong if the sketch broke its error bound."""
+    missed = picked.isNotNull() & picked["_v"].isNull()
+    return F.when(missed, F.raise_error(F.lit("a quantile lies outside its bracket"))).otherwise(picked["_v"])
+
+
+def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict, group_cols=(), partitions: int | None = None,
+                    accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value_col``, ignoring nulls and NaN.
 
     ``quantiles`` maps an output name to a fraction, e.g. ``{"q1": (1, 4), "q3": (3, 4)}``.
@@ -70,18 +109,19 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict, group_cols=(
     the exact parts ``name_lo``, ``name_hi``, ``name_rem``, ``name_den`` such that
     ``value = lo + rem / den * (hi - lo)``.
 
-    The distinct values are range-partitioned, so no group has to fit in one task.
+    The counted values are range-partitioned, so no group has to fit in one task.  A higher ``accuracy``
+    leaves fewer of them and takes a larger sketch.
     """
     spark = df.sparkSession
     g = list(group_cols)
     v = F.col(value_col).cast("double")
     vals = df.select(*g, v.alias("_v")).where(_valid(F.col("_v")))
-    freq = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
     fracs = {name: _fraction(q) for name, q in quantiles.items()}
+    freq = _bracketed_counts(vals, g, fracs, accuracy)
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Saved, so that the running counts and the totals read the same partitions.
-    ranged = checkpointed(freq.repartitionByRange(nparts, *g, "_v").withColumn("_pid", F.spark_partition_id()))
-    in_part = Window.partitionBy("_pid", *g).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = checkpointed(freq.repartitionByRange(nparts, *g, "_gap", "_v").withColumn("_pid", F.spark_partition_id()))
+    in_part = Window.partitionBy("_pid", *g).orderBy("_gap", "_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_cum", F.sum("_c").over(in_part))
     part_tot = ranged.groupBy("_pid", *g).agg(F.sum("_c").alias("_tot"))
     across = Window.partitionBy(*g).orderBy("_pid")
@@ -92,12 +132,12 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict, group_cols=(
     )
     # offsets has at most (partitions x groups) rows; the join is on (partition, group).
     placed = local.join(offsets, on=["_pid", *g]).select(
-        *g, "_v", "_c", (F.col("_off") + F.col("_cum")).alias("_gcum"), "_n"
+        *g, "_gap", "_v", (F.col("_off") + F.col("_cum")).alias("_gcum"), "_n"
     )
     picked = _pick(placed, g, fracs, "_n", "_gcum")
     cols = [*g, F.col("n").cast("bigint").alias("n")]
     for name, (num, den) in fracs.items():
-        lo, hi, rem = F.col(f"{name}_lo"), F.col(f"{name}_hi"), F.col(f"{name}_rem")
+        lo, hi, rem = _inside(F.col(f"{name}_lo")), _inside(F.col(f"{name}_hi")), F.col(f"{name}_rem")
         cols += [
             (lo + (rem.cast("double") / F.lit(float(den))) * (hi - lo)).alias(name),
             lo.alias(f"{name}_lo"), hi.alias(f"{name}_hi"), rem.cast("bigint").alias(f"{name}_rem"),

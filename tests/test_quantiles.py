@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shiplens.operators.quantiles import approx_quantiles, exact_quantiles
+from shiplens.operators.quantiles import _bracketed_counts, approx_quantiles, exact_quantiles
 
 FRACTIONS = {"q0": (0, 1), "q1_3": (1, 3), "q1": (1, 4), "half": (1, 2), "q2_3": (2, 3), "q3": (3, 4), "top": (1, 1)}
 
@@ -15,10 +15,10 @@ rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(),
 
 
 @settings(max_examples=15, deadline=None)
-@given(rows, st.booleans(), st.integers(1, 9))
-def test_exact_quantiles_match_numpy(spark, data, grouped, parts):
+@given(rows, st.booleans(), st.integers(1, 9), st.sampled_from([20, 1000]))
+def test_exact_quantiles_match_numpy(spark, data, grouped, parts, accuracy):
     df = spark.createDataFrame(data, "g string, v double")
-    out = exact_quantiles(df, "v", FRACTIONS, ["g"] if grouped else [], partitions=parts).collect()
+    out = exact_quantiles(df, "v", FRACTIONS, ["g"] if grouped else [], partitions=parts, accuracy=accuracy).collect()
     for row in out:
         xs = np.array([v for g, v in data if (not grouped or g == row["g"]) and v is not None and v == v])
         if len(xs) == 0:
@@ -29,6 +29,19 @@ def test_exact_quantiles_match_numpy(spark, data, grouped, parts):
             assert row[name] == pytest.approx(float(np.quantile(xs, a / b)), rel=1e-12, abs=1e-9)
 
 
+def test_only_values_near_the_quantiles_are_ranked(spark):
+    """Distinct values, one of which holds a third of all rows, in two groups of different size."""
+    df = spark.range(60_000).selectExpr("if(id % 5 = 0, 'small', 'large') as g", "if(id % 3 = 0, 7e8, cast((id * 7919) % 59999 as double) * 12345.5) as _v")
+    cuts = {"q1": (1, 4), "q3": (3, 4)}
+    counted = _bracketed_counts(df, ["g"], cuts, 1000)
+    assert counted.agg({"_c": "sum"}).first()[0] == 60_000
+    assert counted.count() < 0.05 * df.distinct().count()
+    xs = df.toPandas()
+    for row in exact_quantiles(df, "_v", cuts, ["g"]).collect():
+        want = np.quantile(xs[xs.g == row["g"]]._v, [0.25, 0.75])
+        assert (row["q1"], row["q3"]) == pytest.approx(tuple(want), rel=1e-12)
+
+
 def test_quantiles_do_not_depend_on_exchange_reuse(spark):
     df = spark.range(5000).selectExpr("cast((id * 7919) % 1009 as double) / 7 as v")
     spark.conf.set("spark.sql.exchange.reuse", "false")
