@@ -90,7 +90,7 @@ def trend_label(fitted: DataFrame, alpha: float = 0.01) -> DataFrame:
 
 
 # Pseudo-count that shrinks last year's month-over-month change toward "no change".
-SEASONAL_SHRINK = 50.0
+SEASONAL_SHRINK = 500.0
 
 
 def forecast(shipments: DataFrame, as_of, horizon_days: int = 30, n_days: int = 365) -> DataFrame:
@@ -98,7 +98,7 @@ def forecast(shipments: DataFrame, as_of, horizon_days: int = 30, n_days: int =
 
     The forecast is the recent level (the last ``horizon_days``) scaled by last year's change
     from the same days to the days that followed them, shrunk toward no change:
-    ``recent * (last_year_ahead + k) / (last_year_recent + k)`` with ``k = 50``.  The trend-line total
+    ``recent * (last_year_ahead + k) / (last_year_recent + k)`` with ``k = 500``.  The trend-line total
     is kept as ``trend_forecast``.  Companies that have not shipped lately have a forecast of 0.
     """
     run, h = as_date(as_of), horizon_days

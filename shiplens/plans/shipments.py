@@ -82,7 +82,7 @@ def approx_volume_rank(spark: SparkSession, data_dir: str, accuracy: int = 10_00
 
 def shipment_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact minimum, 1/3, 2/3 and maximum of lifetime shipment counts across companies."""
-    return R.count_quantiles(V.lifetime_counts(tables.shipments(spark, data_dir)))
+    return R.count_quantiles(checkpointed(V.lifetime_counts(tables.shipments(spark, data_dir))))
 
 
 def bill_of_lading_records(spark: SparkSession, data_dir: str) -> DataFrame:

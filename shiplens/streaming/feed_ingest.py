@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiplens.sources import feed as FD
 from shiplens.sources.feed import new_deliveries
-from shiplens.streaming.sinks import read_batches, write_batch
+from shiplens.streaming.sinks import read_batches, read_once, write_batch
 
 ROWS_SCHEMA = (
     "file_name string, line_no bigint, received_at timestamp_ntz, company string, bol string, mode string, "
@@ -37,11 +37,11 @@ def start(stream: DataFrame, out_root: str, checkpoint_path: str, available_now:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         registry = read_batches(spark, p["registry"], REGISTRY_SCHEMA, before=batch_id)
-        lines = new_deliveries(batch, registry)
-        checked = FD.checked_lines(lines, spark)
-        write_batch(FD.ingest_rows(checked), batch_id, p["rows"])
-        write_batch(FD.reject_rows(checked), batch_id, p["rejects"])
-        write_batch(lines.select("file_name", "received_at").distinct(), batch_id, p["registry"])
+        with read_once(batch) as received, read_once(new_deliveries(received, registry)) as lines:
+            with read_once(FD.checked_lines(lines, spark)) as checked:
+                write_batch(FD.ingest_rows(checked), batch_id, p["rows"])
+                write_batch(FD.reject_rows(checked), batch_id, p["rejects"])
+            write_batch(lines.select("file_name", "received_at").distinct(), batch_id, p["registry"])
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -2,7 +2,7 @@
 
 The state holds one row per company (a dimension, not the fact stream); each micro-batch emits
 the companies it changed (update mode) and the sink keeps them by batch.  Reading takes the
-minimum and maximum over the emitted rows.
+minimum and maximum over the emitted rows, which ``compact`` reduces to one per company.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiplens.streaming.sinks import read_batches, write_batch
+from shiplens.streaming import sinks
+from shiplens.streaming.sinks import write_batch
 
 LIFESPAN_SCHEMA = "company string, first_date timestamp_ntz, last_date timestamp_ntz"
 
@@ -36,6 +37,14 @@ def start(stream: DataFrame, table_path: str, checkpoint_path: str, available_no
     return writer.start()
 
 
-def read_lifespan(spark: SparkSession, table_path: str) -> DataFrame:
-    rows = read_batches(spark, table_path, LIFESPAN_SCHEMA)
+def _extremes(rows: DataFrame) -> DataFrame:
     return rows.groupBy("company").agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+
+
+def compact(spark: SparkSession, table_path: str, upto: int) -> None:
+    """Fold the rows of batches up to ``upto``, a committed one, into one row per company."""
+    sinks.compact(spark, table_path, LIFESPAN_SCHEMA, _extremes, upto)
+
+
+def read_lifespan(spark: SparkSession, table_path: str) -> DataFrame:
+    return sinks.read_combined(spark, table_path, LIFESPAN_SCHEMA, _extremes)

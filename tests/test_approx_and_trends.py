@@ -113,14 +113,13 @@ def test_trend_matches_numpy_least_squares(spark, sf001):
             assert got[c].r2 == pytest.approx(np.corrcoef(x, y)[0, 1] ** 2, abs=1e-9)
 
 
-@pytest.mark.parametrize("which", ["sf001"])
-def test_forecast_on_held_out_months(spark, request, which):
-    """Forecast three months from the data before each and compare with what shipped."""
-    folder = request.getfixturevalue(which)
+def test_forecast_beats_repeating_the_last_month(spark, sf001):
+    """Forecast five months from the data before each and compare with what shipped."""
+    folder = sf001
     ship = [(r.company, r.date_generated.date()) for r in tables.shipments(spark, folder).collect()
             if r.company is not None and r.bol is not None and r.date_generated is not None]
     model = naive = zero = 0.0
-    for as_of in (dt.date(2023, 12, 1), dt.date(2024, 4, 1), dt.date(2024, 6, 1)):
+    for as_of in (dt.date(2023, 10, 1), dt.date(2023, 12, 1), dt.date(2024, 2, 1), dt.date(2024, 4, 1), dt.date(2024, 6, 1)):
         fc = {r.company: r.forecast for r in T.company_volume_forecast(spark, folder, as_of=as_of).collect()}
         actual, last = {}, {}
         for c, d in ship:
@@ -131,7 +130,7 @@ def test_forecast_on_held_out_months(spark, request, which):
         model += sum(abs(fc[c] - actual.get(c, 0)) for c in fc)
         naive += sum(abs(last.get(c, 0) - actual.get(c, 0)) for c in fc)
         zero += sum(actual.get(c, 0) for c in fc)
-    assert model <= 1.05 * naive
+    assert model < naive
     assert model < 0.5 * zero
 
 

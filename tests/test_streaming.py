@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shiplens.operators import volume as V
@@ -56,6 +57,23 @@ def test_daily_volume_and_quarantine(spark, sf001, tmp_path):
     assert late.where((F.col("reason") == "too_late") & (F.col("delay_days") <= 7)).count() == 0
 
 
+@pytest.mark.parametrize("job", ["volume", "feed"])
+def test_source_of_a_batch_is_read_once(spark, sf0001, tmp_path, job):
+    src, out, other, ckpt = (str(tmp_path / x) for x in ("src", "out", "other", "ckpt"))
+    rows, column = (tables.shipments(spark, sf0001), "bol") if job == "volume" else (tables.shipment_feed(spark, sf0001), "file_name")
+    rows.write.parquet(src)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(value):
+        read.add(1)
+        return value
+
+    stream = spark.readStream.schema(rows.schema).parquet(src).withColumn(column, seen(column))
+    _wait(DV.start(stream, out, other, ckpt) if job == "volume" else FI.start(stream, out, ckpt))
+    assert read.value == rows.count() > 0
+
+
 def _close(got, want):
     g = {(r.company, r.day): (r.shipment_count, r.total_charge) for r in got.collect()}
     w = {(r.company, r.day): (r.shipment_count, r.total_charge) for r in want.collect()}
@@ -81,7 +99,10 @@ def test_lifespan_stream_equals_batch(spark, sf001, tmp_path):
         _wait(LS.start(stream, out, ckpt))
 
     replay(ship, "loaded_at", src, 3, run_once)
-    assert _rows(LS.read_lifespan(spark, out)) == _rows(V.company_lifespan(ship))
+    want = _rows(V.company_lifespan(ship))
+    assert _rows(LS.read_lifespan(spark, out)) == want
+    LS.compact(spark, out, 1)
+    assert _rows(LS.read_lifespan(spark, out)) == want
 
 
 def test_feed_stream_equals_batch_ingest(spark, sf001, tmp_path):
