@@ -135,7 +135,7 @@ def _divided_repeats(rows: DataFrame, length: int) -> list[DataFrame]:
         pieces = written(rows.repartition("anchor", "around").mapInArrow(_divide(length), _PIECES), "pieces")
         kinds = pieces.groupBy("part", "hull").agg(F.sum("n").alias("n"), F.min(F.struct("anchor", "around", "place", "first", "low", "high", "zero", "bytes")).alias("one"))
         kinds = written(kinds, "kinds")
-        twice = pieces.join(kinds.where("n > 1").select("part", "hull"), ["part", "hull"])
+        twice = pieces.join(kinds.where("n > 1"), ["part", "hull"], "left_semi")
         found.append(twice.select("anchor", "around", F.array("first", F.col("first") + F.octet_length("bytes")).alias("spans")))
         mixed = kinds.groupBy("part").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
         unclear = kinds.join(mixed.select("part", "kinds"), "part")
