@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiplens.llm.columns import byte_texts, free_name, with_fields
-from shiplens.operators.materialize import checkpointed
+from shiplens.llm.columns import byte_texts, free_name, text_digest, with_fields
+from shiplens.session import run_folder
 
 #: Letters and digits of a word: 0-9, a-z and every byte of a non-ASCII character; A-Z become a-z.
 _WORD_BYTES = bytes(
@@ -24,6 +24,7 @@ WINDOW_WORDS = 13
 #: Test items are searched for in blocks of at most about this many bytes of text.
 BLOCK_BYTES = 2_000_000
 _HITS = "n_words long, spans array<long>, items array<string>"
+_NONE = '{"n_words": 0, "spans": [], "items": []}'
 
 
 def words(text: bytes) -> list[bytes]:
@@ -116,6 +117,23 @@ def _search(items: list[tuple[str | None, str | None]], window: int):
     return search
 
 
+def _found_in_texts(docs: DataFrame, text: str, blocks: Iterator[list[tuple[str | None, str | None]]], window: int,
+                    key: str, hits: str) -> DataFrame:
+    """What the blocks of items have in common with each text: its digest as ``key``, occurrences as ``hits``.
+
+    Each block reads the texts once and leaves a row per different text that it occurs in, so nothing else is stored.
+    """
+    path = run_folder(docs.sparkSession, "passages")
+    texts = docs.select(text_digest(F.col(text)).alias("digest"), F.col(text).alias("text"))
+    for block in blocks:
+        search = _search(block, window).asNondeterministic()  # else the filter below would search a second time
+        found = texts.select("digest", search("text", F.from_json(F.lit(_NONE), _HITS)).alias("found")).where(F.size("found.spans") > 0)
+        found.select("digest", "found.spans", "found.items").distinct().write.mode("append").parquet(path)
+    whole = docs.sparkSession.read.schema("digest binary, spans array<long>, items array<string>").parquet(path).groupBy("digest").agg(
+        F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items"))
+    return whole.select(F.col("digest").alias(key), F.struct(F.lit(0).cast("long").alias("n_words"), "spans", "items").alias(hits))
+
+
 def mark_contamination(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
                        item_text: str = "text", window: int = WINDOW_WORDS, least_share: float = 0.05,
                        block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -127,7 +145,7 @@ def mark_contamination(docs: DataFrame, items: DataFrame, text: str = "text", it
     at least ``least_share`` of them are).
 
     The items are sent to the tasks in blocks of bounded size, one after another, so a test suite of
-    any size fits in memory; documents are never shuffled.  An item with fewer words is one window, an
+    any size fits in memory.  One block needs no shuffle; with more, what the others find is joined to the documents.  An item with fewer words is one window, an
     item without words none.  Items with the same id count once; an item without an id marks words
     but isn't listed.  A null or empty document has no words and is clean.  Repeated documents are
     judged one by one.  Other columns are kept, except those with the name of a result.
@@ -135,14 +153,18 @@ def mark_contamination(docs: DataFrame, items: DataFrame, text: str = "text", it
     items = items.select(F.col(item_id).cast("string"), F.col(item_text))
     size = items.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
-    hits = free_name(docs, "hits")
-    none = F.from_json(F.lit('{"n_words": 0, "spans": [], "items": []}'), _HITS)
+
+    def block(b: int) -> list[tuple[str | None, str | None]]:
+        rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == b) if blocks > 1 else items
+        return [tuple(r) for r in rows.collect()]
+
+    hits, key = free_name(docs, "hits"), free_name(docs, "digest")
+    none = F.from_json(F.lit(_NONE), _HITS)
     found = docs.withColumn(hits, none)
-    for b in range(blocks):
-        if b:
-            found = checkpointed(found)
-        block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == b) if blocks > 1 else items
-        found = found.withColumn(hits, _search([tuple(r) for r in block.collect()], window)(text, hits))
+    if blocks > 1:
+        others = _found_in_texts(docs, text, map(block, range(1, blocks)), window, key, hits)
+        found = docs.withColumn(key, text_digest(F.col(text))).join(others, key, "left").withColumn(hits, F.coalesce(hits, none)).drop(key)
+    found = found.withColumn(hits, _search(block(0), window)(text, hits))
     h = F.col(hits)
     n_hit = F.aggregate(F.transform(h["spans"], lambda x, i: F.when(i % 2 == 0, -x).otherwise(x)), F.lit(0).cast("long"),
                         lambda a, x: a + x)

@@ -22,6 +22,7 @@ def test_agrees_with_comparing_every_window(spark, texts):
     prose = lambda n: " ".join(draw.choice("a b c Dé 4") for _ in range(n))
     items = [(i % 7 or None, prose(draw.randint(0, 9))) for i in range(12)] + [(50, None), (51, "..."), (1, "zz")]
     values = [prose(draw.randint(0, 60)) for _ in range(60)] + [None, "", "!!", "ZZ", "zz zz"]
+    values += values[:3] * 2  # repeated documents
     docs = texts(values, clash="n_hit")
     table = spark.createDataFrame(items, "item_id long, text string")
     for block in (2_000_000, 60):  # at once, and in several blocks of items
