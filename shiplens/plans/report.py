@@ -29,7 +29,7 @@ from shiplens.plans.flags import account_flag_report
 from shiplens.plans.shipments import unassigned_active_companies_from
 from shiplens.sources import tables
 from shiplens.session import run_folder
-from shiplens.sources.files import write_csv
+from shiplens.sources.files import in_place_of, write_csv
 from shiplens.sources.versions import commit_version, read_versions, write_version
 
 # Report column of each alert's status, in report order.
@@ -117,13 +117,14 @@ def period_extracts(shipments: DataFrame, periods: DataFrame, lifespan: DataFram
 def write_extracts(extracts: DataFrame, path: str) -> None:
     """One Parquet extract per alert and period (``alert=.../period=...``), an empty one where a period has no rows."""
     spark = extracts.sparkSession
-    extracts.write.mode("overwrite").partitionBy("alert", "period").parquet(path)
-    written = spark.read.schema(extracts.schema).parquet(path).select("alert", "period").distinct().collect()  # ten rows at most
     empty = spark.createDataFrame([], extracts.drop("alert", "period").schema)
-    for alert in P.COMPARISONS_BY_NAME:
-        for period in ("recent", "previous"):
-            if (alert, period) not in {tuple(r) for r in written}:
-                empty.write.parquet(os.path.join(path, f"alert={alert}", f"period={period}"))
+    with in_place_of(spark, path) as new:
+        extracts.write.partitionBy("alert", "period").parquet(new)
+        written = spark.read.schema(extracts.schema).parquet(new).select("alert", "period").distinct().collect()  # ten rows at most
+        for alert in P.COMPARISONS_BY_NAME:
+            for period in ("recent", "previous"):
+                if (alert, period) not in {tuple(r) for r in written}:
+                    empty.write.parquet(os.path.join(new, f"alert={alert}", f"period={period}"))
 
 
 def company_alert_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None,
@@ -228,7 +229,8 @@ def account_review_list(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     out = flagged.join(small_side(known), "company", "left").select(
         "company", "account_id", "region", "active_months", "margin", "flagged_tier", "margin_outlier", "shipment_company", *state)
     output_path = output_path or run_folder(spark, "account-review")
-    out.write.mode("overwrite").parquet(output_path)
+    with in_place_of(spark, output_path) as new:
+        out.write.parquet(new)
     return spark.read.schema(out.schema).parquet(output_path)
 
 

@@ -7,6 +7,10 @@ group is read with its own column names, then the groups are unioned by name.
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -80,20 +84,43 @@ def _first_lines(spark: SparkSession, glob: str) -> list[tuple[str, str]]:
     return [(unquote(r["path"]), r["header"]) for r in first.collect()]
 
 
+@contextmanager
+def in_place_of(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write to, which takes the place of ``path`` once everything is written.
+
+    A stop while writing leaves ``path`` as it was.  Nothing is deleted: what ``path`` held moves to a folder
+    beside it named ``_replaced-...``, which Spark's readers pass over, until an operator removes it.
+    """
+    folder, name = os.path.split(path.rstrip("/"))
+    run = uuid.uuid4().hex[:12]
+    new = os.path.join(folder, f"_new-{run}-{name}")
+    yield new
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    target = as_path(path.rstrip("/"))
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    moves = [(as_path(new), target)]
+    if store.exists(target):
+        moves.insert(0, (target, as_path(os.path.join(folder, f"_replaced-{run}-{name}"))))
+    for source, goal in moves:
+        if not store.rename(source, goal):
+            raise OSError(f"can't move {source} to {goal}")
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, partition_by=None) -> None:
-    """Write ``df`` as CSV with a header, replacing ``path``.
+    """Write ``df`` as CSV with a header, in place of what ``path`` holds (see :func:`in_place_of`).
 
     ``single_file`` coalesces to one part file; use it only for small reports.  ``partition_by``
     writes one sub-folder per value combination.
     """
     out = df.coalesce(1) if single_file else df
     w = (
-        out.write.mode("overwrite").options(header="true", quote='"', escape='"')
+        out.write.options(header="true", quote='"', escape='"')
         .options(**TIMESTAMP_FORMATS).options(**KEEP_WHITESPACE)
     )
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.csv(path)
+    with in_place_of(df.sparkSession, path) as new:
+        w.csv(new)
 
 
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
