@@ -21,6 +21,8 @@ from shiplens.llm.toxicity import score_toxicity
 from shiplens.session import run_folder
 
 
+#: Bytes of a passage that is removed when it occurs again: about 50 words of prose, where shorter ones may be stock phrases.
+PASSAGE = 250
 _USED = ("doc_id", "text")
 
 
@@ -58,14 +60,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the passages that occur more than once; all occurrences go.
+    """All documents, without the passages of ``PASSAGE`` bytes or more that occur more than once; all occurrences go.
 
     ``n_chars`` follows the text where something was removed.  Null texts stay null, and repeated rows lose what
     they have in common.  An empty table stays empty.
     """
     find_package(spark)
     kept = F.col("kept_text")
-    left = remove_repeats(_kept_apart(docs))
+    left = remove_repeats(_kept_apart(docs), length=PASSAGE)
     n_chars = F.when(F.col("n_removed") > 0, F.char_length(kept)).otherwise(F.col("others")[f"c{docs.columns.index('n_chars')}"])
     return _restored(left, docs, text=F.when(F.col("text").isNotNull(), kept), n_chars=n_chars.cast("long"))
 

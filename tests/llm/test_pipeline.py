@@ -55,3 +55,10 @@ def test_repeated_and_contaminated_texts_go(spark, odd_dir):
     item = spark.read.parquet(os.path.join(odd_dir, "benchmark.parquet")).where("length(text) > 200").first()["text"]
     docs = spark.createDataFrame(rows_of([item, item, "three"]), SCHEMA)
     assert [r["text"] for r in corpus_pipeline.drop_contaminated(spark, docs, odd_dir).collect()] == ["three"]
+
+
+def test_passages_of_fifty_words_go(spark, odd_dir):
+    passage = " ".join(f"no{k:03}" for k in range(52))
+    docs = spark.createDataFrame(rows_of([f"One begins.{passage}", f"{passage} Two ends.", "three"]), SCHEMA)
+    left = corpus_pipeline.remove_repeated_passages(spark, docs, odd_dir).orderBy("doc_id").collect()
+    assert [r["text"] for r in left] == ["One begins.", " Two ends.", "three"]
