@@ -31,3 +31,7 @@ def test_alert_scan_reads_few_columns_and_only_the_period_days(spark, sf001):
     assert "GreaterThanOrEqual(date_generated,2024-05-02T00:00)" in plan
     assert "LessThan(date_generated,2024-07-01T00:00)" in plan
     assert "ReadSchema: struct<company:string,bol:string,date_generated:timestamp_ntz>" in plan
+
+
+def test_only_rows_that_may_have_copies_are_grouped_whole(spark, sf001):
+    assert "LeftSemi" in _plan(quality.shipment_duplicate_report(spark, sf001))
