@@ -114,17 +114,17 @@ def period_extracts(shipments: DataFrame, periods: DataFrame, lifespan: DataFram
     return tagged.select(*EXTRACT_COLUMNS)
 
 
-def write_extracts(extracts: DataFrame, path: str) -> None:
-    """One Parquet extract per alert and period (``alert=.../period=...``), an empty one where a period has no rows."""
-    spark = extracts.sparkSession
-    empty = spark.createDataFrame([], extracts.drop("alert", "period").schema)
-    with in_place_of(spark, path) as new:
-        extracts.write.partitionBy("alert", "period").parquet(new)
-        written = spark.read.schema(extracts.schema).parquet(new).select("alert", "period").distinct().collect()  # ten rows at most
-        for alert in P.COMPARISONS_BY_NAME:
-            for period in ("recent", "previous"):
-                if (alert, period) not in {tuple(r) for r in written}:
-                    empty.write.parquet(os.path.join(new, f"alert={alert}", f"period={period}"))
+def write_extracts(extracts: DataFrame, period_rows: list[tuple], path: str) -> None:
+    """One Parquet extract per alert and period (``alert=.../period=...``), an empty one where a period has no rows.
+
+    Each is written on its own, from the days of its period only: writing all at once would sort every task's rows
+    by extract, which takes memory for several copies of the task's input.
+    """
+    with in_place_of(extracts.sparkSession, path) as new:
+        for _, alert, _, _, _, *bounds in period_rows:
+            for period, first, last in (("recent", *bounds[:2]), ("previous", *bounds[2:])):
+                rows = V.within_days(extracts.where((F.col("alert") == alert) & (F.col("period") == period)), first, last)
+                rows.drop("alert", "period").write.parquet(os.path.join(new, f"alert={alert}", f"period={period}"))
 
 
 def company_alert_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None,
@@ -147,7 +147,7 @@ def company_alert_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     write_csv(report.orderBy("company") if sort_output else report, report_path)
     write_csv(periods.drop("as_of"), os.path.join(output_dir, "date_intervals"), single_file=True)
     extracts = period_extracts(ship, periods, rollup.select("company", "first_date", "last_date"))
-    write_extracts(extracts, os.path.join(output_dir, "period_extracts"))
+    write_extracts(extracts, rows, os.path.join(output_dir, "period_extracts"))
     return report
 
 
@@ -245,7 +245,7 @@ def alert_period_extracts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     ship = tables.shipments(spark, data_dir)
     out = period_extracts(ship, periods, V.company_lifespan(ship))
     output_dir = output_dir or run_folder(spark, "alert-period-extracts")
-    write_extracts(out, output_dir)
+    write_extracts(out, rows, output_dir)
     return spark.read.schema(out.schema).parquet(output_dir).select(*EXTRACT_COLUMNS)
 
 

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import DataFrameWriter
+
 from shiplens.plans import comparisons, directory, flags, report, shipments
 from tests.helpers import ship, write_tables
 
@@ -51,3 +53,9 @@ def test_ten_extracts_also_for_periods_without_shipments(spark, sf0001, odd_dir,
     assert len(extracts(tmp_path / "none")) == 10
     some = report.alert_period_extracts(spark, sf0001, "2022-01-15", str(tmp_path / "some"))
     assert 0 < some.select("alert", "period").distinct().count() < 10 == len(extracts(tmp_path / "some"))
+
+
+def test_extracts_are_written_without_sorting(spark, sf0001, tmp_path, monkeypatch):
+    """Writing by partition columns sorts all rows of a task, which needs memory for several copies of them."""
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", None)
+    assert report.alert_period_extracts(spark, sf0001, output_dir=str(tmp_path / "out")).count() > 0
