@@ -3,18 +3,21 @@
 One plan serves all five comparisons (and any number of run dates):
 
 1. aggregate shipments to (company, day) once, reading only the days some period covers;
-2. equi-join the days to the broadcast period calendar (one row per day of each period);
-3. group by (run, alert, company, day offset) to pair previous and recent counts;
-4. group by (run, alert, company) to the two sums of the differences, from which t and p
+2. bring the days of a company together and add to each the counts of the days it can be paired
+   with, which lie a fixed number of days earlier for every alert;
+3. equi-join the days to the broadcast period calendar (one row per day of each period) and add up,
+   in the same task, the two sums of the differences per (run, alert, company), from which t and p
    are column expressions (``shiplens.functions.stats``).
 
-No step collects a customer's rows: every shuffle carries partial aggregates.
+A day belongs to several periods of every run.  These many rows are added up where they arise; every
+shuffle carries aggregates, one row per company and day at most.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from shiplens.functions.stats import paired_t_from_sums, with_student_t_p
 from shiplens.operators.periods import RECENCY_DAYS, period_calendar, with_periods
@@ -68,15 +71,27 @@ def paired_differences(tagged: DataFrame) -> DataFrame:
     )
 
 
-def difference_sums(pairs: DataFrame) -> DataFrame:
-    """S1 = sum of (previous - recent) and S2 = sum of its squares, exact, per run, alert and company."""
-    d = (F.col("previous_count") - F.col("recent_count")).cast("decimal(38,0)")
-    return pairs.groupBy(*RUN_KEYS).agg(
-        F.sum("recent_count").alias("recent_count"),
-        F.sum("previous_count").alias("previous_count"),
-        F.sum(d).alias("sum_d"),
-        F.sum(d * d).alias("sum_d2"),
+def difference_sums(daily: DataFrame, periods: DataFrame, lags: set[int], runs: list | None = None, within_day: bool = False) -> DataFrame:
+    """S1 = sum of (previous - recent) and S2 = sum of its squares, exact, per run, alert and company.
+
+    ``daily`` has one row per ``company`` and ``day`` with ``counts``: the day's count as each of ``runs`` sees it,
+    or a single one that holds for all.  ``lags`` are the lags of ``periods``, in days.  The squares are added up as
+    those of both counts less twice their product, so a pair needs no row of its own.
+    """
+    company = Window.partitionBy("company").orderBy(F.unix_date("day"))
+    days = daily.select("*", *[F.first("counts").over(company.rangeBetween(-lag, -lag)).alias(f"before_{lag}") for lag in sorted(lags)])
+    at = F.array_position(F.array(*map(F.lit, runs)), F.col("as_of")).cast("int") - 1 if runs else F.lit(0)
+    calendar = period_calendar(periods, keep=["lag_days"]).where(F.col("day_offset") >= int(within_day)).select(
+        "as_of", "alert", "lag_days", "day", (F.col("period") == "recent").alias("recent"), at.alias("at"))
+    before = F.coalesce(*[F.when(F.col("lag_days") == lag, F.get(f"before_{lag}", F.col("at"))) for lag in sorted(lags)], F.lit(0))
+    tagged = days.join(F.broadcast(calendar), on="day").select(*RUN_KEYS, "recent", F.get("counts", F.col("at")).alias("n"), before.alias("before")).where("n > 0")
+    n, both = F.col("n").cast("decimal(19,0)"), F.col("before").cast("decimal(19,0)") * 2
+    sums = tagged.groupBy(*RUN_KEYS).agg(
+        F.sum(F.when(F.col("recent"), F.col("n")).otherwise(0)).alias("recent_count"),
+        F.sum(F.when(~F.col("recent"), F.col("n")).otherwise(0)).alias("previous_count"),
+        F.sum((n * F.when(F.col("recent"), n - both).otherwise(n)).cast("decimal(38,0)")).alias("sum_d2"),
     )
+    return sums.withColumn("sum_d", (F.col("previous_count") - F.col("recent_count")).cast("decimal(38,0)"))
 
 
 def alert_results(shipments: DataFrame, periods: DataFrame, period_rows: list[tuple], lifespan: DataFrame | None = None,
@@ -92,15 +107,14 @@ def alert_results(shipments: DataFrame, periods: DataFrame, period_rows: list[tu
     """
     if lifespan is None:
         lifespan = company_lifespan(shipments)
-    tagged = tagged_days(shipments, periods, _span(period_rows))
-    if within_day:
-        tagged = tagged.where("day_offset > 0")
-    return tested(with_periods(lifespan, period_rows), tagged, within_day)
+    daily = daily_volume(shipments, *_span(period_rows)).select("company", "day", F.array("shipment_count").alias("counts"))
+    sums = difference_sums(daily, periods, {r[3] for r in period_rows}, within_day=within_day)
+    return tested(with_periods(lifespan, period_rows), sums, within_day)
 
 
-def tested(grid: DataFrame, tagged: DataFrame, within_day: bool = False) -> DataFrame:
-    """The results of :func:`alert_results` for a grid of companies with lifespan and periods, from tagged days."""
-    joined = grid.join(difference_sums(paired_differences(tagged)), on=RUN_KEYS, how="left")
+def tested(grid: DataFrame, sums: DataFrame, within_day: bool = False) -> DataFrame:
+    """The results of :func:`alert_results` for a grid of companies with lifespan and periods, from :func:`difference_sums`."""
+    joined = grid.join(sums, on=RUN_KEYS, how="left")
     zero = F.lit(0).cast("decimal(38,0)")
     sum_d = F.coalesce(F.col("sum_d"), zero)
     sum_d2 = F.coalesce(F.col("sum_d2"), zero)

@@ -56,8 +56,10 @@ def rollups_at(totals: DataFrame, run_dates: list[_dt.date]) -> DataFrame:
     return merged.select("as_of", "company", "shipment_count", "total_charge", "first_date", "last_date", F.col("first_mode.mode").alias("mode"), "last_week.week_num")
 
 
-def tagged_days_at(totals: DataFrame, periods: DataFrame, run_dates: list[_dt.date]) -> DataFrame:
-    """Daily counts of each company, tagged with every run that sees them and the alert periods that hold the day."""
+def daily_counts_at(totals: DataFrame, run_dates: list[_dt.date]) -> DataFrame:
+    """Per company and day of any alert period, ``counts``: the day's shipments as each run sees them, in the order of ``run_dates``."""
     first, last = P.date_span(run_dates)
-    daily = totals.where(F.col("day").between(F.lit(first), F.lit(last))).groupBy("company", "day", _first_run(run_dates)).agg(F.sum("shipment_count").alias("shipment_count"))
-    return daily.join(F.broadcast(P.period_calendar(periods)), "day").where(F.col("seen") <= F.col("as_of"))
+    seen = [F.coalesce(F.sum(F.when(F.col("loaded_day") < F.lit(run), F.col("shipment_count"))), F.lit(0)) for run in run_dates]
+    days = totals.where(F.col("day").between(F.lit(first), F.lit(last))).select("company", "day", "loaded_day", "shipment_count")
+    # Totals are few for each company, and later steps need its days together.
+    return days.repartition("company").groupBy("company", "day").agg(F.array(*seen).alias("counts"))

@@ -158,7 +158,7 @@ def reports_from_totals(totals: DataFrame, reps: DataFrame, run_dates: list) ->
     periods = P.rows_frame(totals.sparkSession, rows, P.PERIOD_TABLE_SCHEMA)
     rollup = checkpointed(T.rollups_at(totals, runs))
     grid = rollup.select("as_of", "company", "first_date", "last_date").join(F.broadcast(periods), "as_of")
-    results = ops.tested(grid, T.tagged_days_at(totals, periods, runs))
+    results = ops.tested(grid, ops.difference_sums(T.daily_counts_at(totals, runs), periods, {r[3] for r in rows}, runs))
     statuses = results.groupBy("as_of", "company").agg(*_status_columns())
     ranked = R.volume_rank_per_run(rollup.select("as_of", "company", "shipment_count")).drop("shipment_count")
     report = rollup.join(statuses, ["as_of", "company"], "left").join(ranked, ["as_of", "company"], "left").join(reps, "company", "left")

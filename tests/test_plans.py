@@ -2,10 +2,13 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from shiplens.operators.totals import shipment_totals
 from shiplens.plans import comparisons, flags, quality, report, shipments
+from shiplens.sources import tables
 
 
 def _plan(df) -> str:
@@ -35,3 +38,14 @@ def test_alert_scan_reads_few_columns_and_only_the_period_days(spark, sf001):
 
 def test_only_rows_that_may_have_copies_are_grouped_whole(spark, sf001):
     assert "LeftSemi" in _plan(quality.shipment_duplicate_report(spark, sf001))
+
+
+def _shuffled_by(plan: str) -> list[str]:
+    return re.findall(r"hashpartitioning\((.*?)\)", plan)
+
+
+def test_a_history_shuffles_no_row_per_run_and_day(spark, sf001):
+    """A day belongs to several periods of every run; shuffling it once for each takes many times the table's size."""
+    reps = spark.createDataFrame([], "company string, sales_rep string")
+    keys = _shuffled_by(_plan(report.reports_from_totals(shipment_totals(tables.shipments(spark, sf001)), reps, report.HISTORY_DATES)))
+    assert keys and not [k for k in keys if "as_of" in k and "day" in k]
