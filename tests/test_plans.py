@@ -44,8 +44,13 @@ def _shuffled_by(plan: str) -> list[str]:
     return re.findall(r"hashpartitioning\((.*?)\)", plan)
 
 
-def test_a_history_shuffles_no_row_per_run_and_day(spark, sf001):
+def test_a_replay_shuffles_no_row_per_run_and_day(spark, sf001):
     """A day belongs to several periods of every run; shuffling it once for each takes many times the table's size."""
+    keys = _shuffled_by(_plan(comparisons.alert_backtest(spark, sf001)))
+    assert keys and not [k for k in keys if "as_of" in k and "day" in k]
+
+
+def test_a_history_shuffles_no_row_per_run_and_day(spark, sf001):
     reps = spark.createDataFrame([], "company string, sales_rep string")
     keys = _shuffled_by(_plan(report.reports_from_totals(shipment_totals(tables.shipments(spark, sf001)), reps, report.HISTORY_DATES)))
     assert keys and not [k for k in keys if "as_of" in k and "day" in k]
