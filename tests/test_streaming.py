@@ -13,6 +13,7 @@ from shiplens.streaming import daily_volume as DV
 from shiplens.streaming import feed_ingest as FI
 from shiplens.streaming import lifespan as LS
 from shiplens.streaming.sinks import write_batch
+from tests.helpers import ship, shipments_df
 
 
 def replay(df, order_col, source, chunks, run_once):
@@ -74,6 +75,19 @@ def test_source_of_a_batch_is_read_once(spark, sf0001, tmp_path, job):
     assert read.value == rows.count() > 0
 
 
+def test_a_batch_keeps_only_late_rows_whole(spark, monkeypatch, tmp_path):
+    day, kept = dt.date(2024, 1, 1), []
+    rows = [ship("A", day), ship("A", day, bol=None), ship("B", day, loaded=dt.datetime(2024, 2, 1)), ship("C", None, bol=None)]
+    read_once = DV.read_once
+    monkeypatch.setattr(DV, "read_once", lambda df: kept.extend(df.collect()) or read_once(df))
+    src, vol, quar, ckpt = (str(tmp_path / x) for x in ("src", "vol", "quar", "ckpt"))
+    shipments_df(spark, rows).write.parquet(src)
+    _wait(DV.start(spark.readStream.schema(SHIPMENTS_SCHEMA).parquet(src), vol, quar, ckpt))
+    assert {(r.company, r.cleaned_carrier) for r in kept} == {("A", None), ("B", "C"), ("C", "C")}
+    assert [tuple(r) for r in DV.read_volume(spark, vol).collect()] == [("A", day, 1, 2.0)]
+    assert sorted(tuple(r)[:9] for r in DV.read_quarantine(spark, quar).collect()) == rows[2:]
+
+
 def _close(got, want):
     g = {(r.company, r.day): (r.shipment_count, r.total_charge) for r in got.collect()}
     w = {(r.company, r.day): (r.shipment_count, r.total_charge) for r in want.collect()}
