@@ -8,6 +8,7 @@ import numpy as np
 import tiktoken
 from sentencepiece import SentencePieceProcessor
 
+from shiplens.llm import byte_bpe
 from shiplens.llm.byte_bpe import PATTERN, Encoder, encode_texts, read_ranks
 from shiplens.llm.token_counts import count_tokens
 
@@ -62,3 +63,14 @@ def test_large_vocabularies(tokenizers):
     coded = [np.frombuffer(ids, "<u4").tolist() for ids, _ in Encoder(content).encode(values)]
     assert max(map(max, coded)) > 65_536
     assert coded == [library.encode_ordinary(t) for t in values]
+
+
+def test_common_words_stay_remembered(tokenizers, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 40)
+    encoder, encoded = Encoder(tokenizers("byte_bpe_multi_50k.tiktoken")), []
+    encode_pieces = encoder.encode_pieces
+    monkeypatch.setattr(encoder, "encode_pieces", lambda pieces: encoded.extend(pieces) or encode_pieces(pieces))
+    for k in range(30):
+        list(encoder.encode(["x common " + " ".join(chr(97 + k % 26) * (k + 2) + chr(97 + j) for j in range(9))]))
+    assert encoded.count(" common") == 1
+    assert len(encoder.known) + len(encoder.known.older) < 80
