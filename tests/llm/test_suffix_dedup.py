@@ -1,10 +1,11 @@
+import hashlib
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from shiplens.llm import suffix_dedup
+from shiplens.llm import queries, suffix_dedup
 from shiplens.llm.suffix_array import suffix_array
 
 LENGTH = 120
@@ -44,3 +45,12 @@ def test_removes_exactly_what_repeats(texts, monkeypatch, together):
 
 def test_no_documents(texts):
     assert suffix_dedup.remove_repeats(texts([])).count() == 0
+
+
+def test_the_text_left_is_returned_beside_its_digest(spark, texts, tmp_path):
+    passage = " ".join(f"word{i:03}" for i in range(60))
+    values = [f"One begins. {passage} One ends.", f"Another begins; {passage}, another ends.", f"{passage[:300]} is too short to go.", None]
+    texts(values).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [r["kept_text"] for r in rows] == ["One begins. One ends.", "Another begins;, another ends.", values[2], ""]
+    assert [r["kept_sha256"] for r in rows] == [hashlib.sha256(r["kept_text"].encode()).hexdigest() for r in rows]
